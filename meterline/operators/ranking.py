@@ -32,3 +32,84 @@ def top_k_per_group(df: DataFrame, k: int, group: list[str], order: list[Column]
     window = Window.partitionBy(*group).orderBy(*order)
     ranked = df.withColumn(rank_col, F.row_number().over(window))
     return ranked.filter(F.col(rank_col) <= k)
+
+
+# Deepest level of the dyadic decomposition: blocks of up to 2**40 steps.
+_MAX_LEVEL = 40
+
+
+def _pow2(level: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), level)
+
+
+def _shr(value: Column, bits: Column) -> Column:
+    return F.call_function("shiftright", value, bits)
+
+
+def _dyadic_cover(start: Column, end: Column) -> Column:
+    """Maximal aligned blocks ``[i * 2**l, (i + 1) * 2**l)`` inside ``[start, end)``.
+
+    Returns an array of ``struct(level, node)``. Blocks are aligned at step 0, so two
+    intervals share a block only if both contain it; each level contributes at most its
+    first and last inside block, so an interval yields O(log(length)) blocks.
+    """
+    length = end - start
+    levels = F.filter(F.sequence(F.lit(0), F.lit(_MAX_LEVEL)),
+                      lambda lv: _pow2(lv) <= length)
+
+    def blocks(lv: Column) -> Column:
+        size = _pow2(lv)
+        first = F.floor((start + size - 1) / size).cast("long")
+        last = (F.floor(end / size) - 1).cast("long")
+
+        def maximal(i: Column) -> Column:
+            parent_start = _shr(i, F.lit(1)) * size * 2
+            parent_inside = (parent_start >= start) & (parent_start + size * 2 <= end)
+            return (first <= last) & ~parent_inside
+
+        pair = F.array_distinct(F.array(first, last))
+        kept = F.filter(pair, maximal)
+        return F.transform(kept, lambda i: F.struct(lv.alias("level"), i.alias("node")))
+
+    return F.flatten(F.transform(levels, blocks))
+
+
+def top_k_timeline(changes: DataFrame, key: str, step_from: int, step_to: int, k: int,
+                   base: DataFrame | None = None, rank_col: str = "rank") -> DataFrame:
+    """Top ``k`` keys by running value at every integer step in ``[step_from, step_to]``.
+
+    ``changes`` holds ``key, step, delta``: the key's value grows by ``delta`` at ``step``
+    and stays until its next change. ``base`` (``key, value``) gives values already in
+    effect before ``step_from``. Ties break by key. Returns ``step, rank, key, value``.
+
+    Each key's value is a step function: one interval per change. Every interval is cut
+    into its maximal dyadic blocks, and each block keeps only its ``k`` best intervals
+    (a per-group limit applied before the shuffle). A step's leaderboard is the best
+    ``k`` among the blocks on its path to the root, which hold every key's value there
+    exactly once. Work is linear in the number of changes times the log of the span,
+    never keys x steps.
+    """
+    deltas = changes.select(key, F.col("step").cast("long").alias("step"),
+                            F.col("delta").cast("long").alias("delta"))
+    if base is not None:
+        deltas = deltas.unionByName(base.select(key, F.lit(step_from).cast("long").alias("step"),
+                                                F.col("value").cast("long").alias("delta")))
+    per_step = deltas.groupBy(key, "step").agg(F.sum("delta").alias("delta"))
+    by_key = Window.partitionBy(key).orderBy("step")
+    intervals = per_step.select(
+        key,
+        F.col("step").alias("start"),
+        F.lead("step", 1, step_to + 1).over(by_key).alias("end"),
+        F.sum("delta").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).alias("value"),
+    )
+    blocks = intervals.select(key, "value", F.explode(_dyadic_cover(F.col("start"), F.col("end")))
+                              .alias("block"))
+    blocks = blocks.select(key, "value", "block.level", "block.node")
+    best_blocks = top_k_per_group(blocks, k, ["level", "node"],
+                                  [F.desc("value"), F.asc(key)], rank_col="_r").drop("_r")
+    steps = changes.sparkSession.range(step_from, step_to + 1).select(F.col("id").alias("step"))
+    paths = steps.select("step", F.explode(F.sequence(F.lit(0), F.lit(_MAX_LEVEL))).alias("level"))
+    paths = paths.select("step", "level", _shr(F.col("step"), F.col("level")).alias("node"))
+    candidates = paths.join(best_blocks, ["level", "node"], "inner")
+    ranked = top_k_per_group(candidates, k, ["step"], [F.desc("value"), F.asc(key)], rank_col)
+    return ranked.select("step", F.col(rank_col).cast("int").alias(rank_col), key, "value")

@@ -141,3 +141,16 @@ def read_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
         return _read(spark, path, CORPUS_LINES_SCHEMA)
     numbered = _number_text_lines(spark.read.text(path), "line")
     return numbered.select("line_id", F.col("source_file").alias("file_name"), "line")
+
+
+def stream_source_path(path: str) -> str:
+    """Path for a file stream source that may name a single file or a folder.
+
+    The file source only accepts a single file when the path is a glob, so the last
+    path element is wrapped in a one-alternative ``{...}`` pattern, which matches
+    exactly the same file or folder. Paths that already hold glob characters pass as given.
+    """
+    if any(ch in path for ch in "{}[]*?"):
+        return path
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/{{{name}}}" if parent else f"{{{name}}}"

@@ -1,0 +1,90 @@
+"""A keyed table updated once per micro-batch, idempotently, with plain Parquet files.
+
+Each merge writes a complete new version of the table into a fresh folder, then records
+a commit marker naming the batch and that folder. Readers use the newest committed
+version. A batch whose id is already committed is skipped, so replaying it after a
+failure changes nothing; a version folder left behind by a failed attempt is simply
+never committed. Nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class SnapshotTable:
+    """Versioned table at ``path`` keyed by ``key`` with one numeric ``value`` column."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, value: str,
+                 key_type: str = "string", value_type: str = "bigint"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.value = value
+        self.value_type = value_type
+        self.schema = f"{key} {key_type}, {value} {value_type}"
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            raw = self.spark.read.text(f"{self.path}/_commits/*")
+        except AnalysisException:
+            return None
+        parts = F.split("value", "\t")
+        return raw.select(F.get(parts, 0).cast("long").alias("batch_id"),
+                          F.get(parts, 1).alias("version"), F.get(parts, 2).alias("meta"))
+
+    def commits(self) -> list[tuple[int, str, str]]:
+        """All commits as ``(batch_id, version, meta)``, oldest first (one row per batch)."""
+        commits = self._commits()
+        if commits is None:
+            return []
+        return [(int(r["batch_id"]), r["version"], r["meta"] or "")
+                for r in commits.orderBy("batch_id").collect()]
+
+    def last_commit(self) -> tuple[int, str, str] | None:
+        """``(batch_id, version folder, meta)`` of the newest commit, or None."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        row = commits.orderBy(F.desc("batch_id")).first()
+        return None if row is None else (int(row["batch_id"]), row["version"], row["meta"] or "")
+
+    def read(self) -> DataFrame:
+        """The newest committed version (empty before the first commit)."""
+        last = self.last_commit()
+        if last is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{last[1]}")
+
+    def merge(self, updates: DataFrame, batch_id: int, mode: str = "add", meta: str = "") -> bool:
+        """Merge ``updates`` (``key, value``) as batch ``batch_id``; False if already merged.
+
+        ``mode='add'`` adds each update to the current value (new keys are inserted);
+        ``mode='replace'`` overwrites the value of each updated key. ``meta`` is a short
+        text stored with the commit (for example where a batch's side outputs went).
+        """
+        last = self.last_commit()
+        if last is not None and batch_id <= last[0]:
+            return False
+        current = self.read()
+        sums = updates.groupBy(self.key).agg(F.sum(self.value).alias("_u"))
+        joined = current.join(sums, self.key, "full_outer")
+        if mode == "add":
+            value = F.coalesce(F.col(self.value), F.lit(0)) + F.coalesce(F.col("_u"), F.lit(0))
+        elif mode == "replace":
+            value = F.coalesce(F.col("_u"), F.col(self.value))
+        else:
+            raise ValueError("mode must be 'add' or 'replace'")
+        merged = joined.select(self.key, value.cast(self.value_type)
+                               .alias(self.value))
+        version = f"v{batch_id:020d}-{uuid.uuid4().hex[:8]}"
+        merged.write.mode("errorifexists").parquet(f"{self.path}/{version}")
+        marker = self.spark.createDataFrame([(f"{batch_id}\t{version}\t{meta}",)],
+                                            "value string")
+        marker.coalesce(1).write.mode("errorifexists").text(
+            f"{self.path}/_commits/{batch_id:020d}-{uuid.uuid4().hex[:8]}")
+        return True
