@@ -77,20 +77,24 @@ def parse_zero_fill(lines: DataFrame) -> DataFrame:
     rows = _data_lines(lines).select("line_id", fields_without_trailing_empties(F.col("line"))
                                      .alias("f"))
     f = F.col("f")
-    parsed = {i: parse_number(field(f, i)) for i in ZERO_FILL_ORDER}
-    values = {}
-    ok_so_far = F.lit(True)
-    for i in ZERO_FILL_ORDER:
-        ok_so_far = ok_so_far & parsed[i].isNotNull()
-        values[i] = F.when(ok_so_far, parsed[i]).otherwise(F.lit(0.0))
-    return rows.select(
+    # Parse each number once; the zero-fill step then only refers to the parsed columns,
+    # which keeps the generated code small.
+    parsed = rows.select(
         "line_id",
         F.size(f).cast("int").alias("n_fields"),
         field(f, 0).alias("medallion"),
         field(f, 1).alias("hack_license"),
         parse_timestamp(field(f, 2)).alias("pickup_datetime"),
-        *[values[i].alias(TRIP_FIELD_NAMES[i]) for i in ZERO_FILL_ORDER],
+        *[parse_number(field(f, i)).alias(f"_v{i}") for i in ZERO_FILL_ORDER],
     )
+    values = []
+    ok_so_far = F.lit(True)
+    for i in ZERO_FILL_ORDER:
+        ok_so_far = ok_so_far & F.col(f"_v{i}").isNotNull()
+        values.append(F.when(ok_so_far, F.col(f"_v{i}")).otherwise(F.lit(0.0))
+                      .alias(TRIP_FIELD_NAMES[i]))
+    return parsed.select("line_id", "n_fields", "medallion", "hack_license", "pickup_datetime",
+                         *values)
 
 
 def parse_amount(text: Column) -> Column:
