@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.numbers import round_half_up, shortest_text
 from meterline.operators.cleaning import located_dropoffs
-from meterline.operators.ranking import top_k
+from meterline.operators.ranking import top_k, top_k_per_group
 
 CELL_KEYS = ["cell_lat", "cell_lon"]
 
@@ -139,15 +139,15 @@ def _surge_order() -> list[Column]:
 def dropoff_surges(cell_hours: DataFrame, k: int = 20, baseline: str = "date_hour") -> DataFrame:
     """The ``k`` cell-hours with the highest count relative to a baseline mean.
 
-    ``baseline='date_hour'``: mean over the active cells of the same date and hour. The
-    baseline is aggregated to one row per date-hour and joined back, so no single task
-    holds all cells of an hour. ``baseline='cell_day'``: mean over the same cell's active
-    hours that day (at most 24 rows per group), returned as ``cell_day_avg``.
+    ``baseline='date_hour'``: mean over the active cells of the same date and hour.
+    ``baseline='cell_day'``: mean over the same cell's active hours that day, returned as
+    ``cell_day_avg``. Both means are window aggregates over the already aggregated
+    cell-hours, so the trips are scanned once. A date-hour group holds at most one row per
+    POI cell and a cell-day group at most 24 rows, whatever the number of trips.
     """
     if baseline == "date_hour":
-        base = hourly_baseline(cell_hours)
-        rated = cell_hours.join(base, ["dropoff_date", "hour"], "inner")
-        rated = rated.withColumn("ratio", F.col("n") / F.col("avg_n"))
+        hour_group = Window.partitionBy("dropoff_date", "hour")
+        rated = cell_hours.withColumn("ratio", F.col("n") / F.avg("n").over(hour_group))
         best = top_k(rated, k, _surge_order())
         return best.select("rank", "grid_cell", "hour", "dropoff_date", "ratio", "n", "pois")
     if baseline == "cell_day":
@@ -200,6 +200,24 @@ def hotspots(trips: DataFrame, pois_index: DataFrame, sunday: bool = True, at: s
     raise ValueError("count must be 'pairs' or 'trips'")
 
 
+def weekly_hotspots(trips: DataFrame, pois_index: DataFrame, at: str = "11:30", clock: int = 12,
+                    k: int = 20) -> DataFrame:
+    """Sunday and Monday-to-Saturday hotspots from one scan of the trips.
+
+    Trips at the clock minute are counted per (day group, cell), joined to the POI index
+    and ranked within each group; the per-group limit runs before the shuffle. Returns
+    ``day_group`` (``Sunday`` or ``Weekday``), ``rank``, ``grid_cell``, ``n``, ``pois``.
+    """
+    hour, minute = (int(part) for part in at.split(":"))
+    ts = F.col("dropoff_datetime")
+    chosen = trips.filter(at_clock_minute(ts, hour, minute, clock))
+    group = F.when(F.dayofweek(ts) == SUNDAY, F.lit("Sunday")).otherwise(F.lit("Weekday"))
+    per_cell = cell_trip_counts(chosen, pois_index, {"day_group": group})
+    ranked = top_k_per_group(per_cell, k, ["day_group"], [F.desc("n"), F.asc("grid_cell")])
+    return ranked.select("day_group", F.col("rank").cast("int").alias("rank"), "grid_cell", "n",
+                         "pois")
+
+
 def poi_list_text(pois: Column) -> Column:
     """``[a, b]``: names unquoted and unchanged, joined by a comma and a space."""
     return F.concat(F.lit("["), F.array_join(pois, ", "), F.lit("]"))
@@ -211,12 +229,9 @@ def hotspot_line(df: DataFrame) -> Column:
                        poi_list_text(F.col("pois")))
 
 
-def hotspot_report_lines(sunday: DataFrame, weekday: DataFrame) -> DataFrame:
-    """Report lines of both hotspot lists, tagged ``Sunday`` or ``Weekday``."""
-    a = sunday.select(F.lit("Sunday").alias("day_group"), "rank", hotspot_line(sunday).alias("line"))
-    b = weekday.select(F.lit("Weekday").alias("day_group"), "rank",
-                       hotspot_line(weekday).alias("line"))
-    return a.unionByName(b)
+def hotspot_report_lines(weekly: DataFrame) -> DataFrame:
+    """Report lines of the :func:`weekly_hotspots` rows: ``day_group, rank, line``."""
+    return weekly.select("day_group", "rank", hotspot_line(weekly).alias("line"))
 
 
 def surge_report_lines(surges: DataFrame) -> DataFrame:

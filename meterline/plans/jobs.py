@@ -88,11 +88,7 @@ def weekly_hotspots(spark: SparkSession, lines_path: str, poi_path: str, out_dir
     ``Weekday/``, the ranked cells in ``table/``."""
     trips = _located_trips(spark, lines_path)
     index = geo.poi_cell_index(read_poi_places(spark, poi_path))
-    sunday = geo.hotspots(trips, index, sunday=True, k=k)
-    weekday = geo.hotspots(trips, index, sunday=False, k=k)
-    both = (sunday.select(F.lit("Sunday").alias("day_group"), "*")
-            .unionByName(weekday.select(F.lit("Weekday").alias("day_group"), "*")))
-    write_table(both, f"{out_dir}/table")
+    write_table(geo.weekly_hotspots(trips, index, k=k), f"{out_dir}/table")
     saved = spark.read.parquet(f"{out_dir}/table")
     for group in ("Sunday", "Weekday"):
         rows = saved.filter(F.col("day_group") == group)

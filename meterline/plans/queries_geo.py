@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators import geo
 from meterline.session import new_run_dir
-from meterline.sources.sinks import write_lines
+from meterline.sources.sinks import write_lines, write_table
 from meterline.sources.tables import read_poi_places, read_taxi_trips, table_path
 
 
@@ -102,12 +102,12 @@ def hotspots_sunday_24h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotspot report lines, written to ``Sunday/`` and ``Weekday/`` and returned."""
-    trips, index = _trips(spark, data_dir), _index(spark, data_dir)
-    lines = geo.hotspot_report_lines(geo.hotspots(trips, index, sunday=True),
-                                     geo.hotspots(trips, index, sunday=False))
     out = new_run_dir(spark, "hotspot-report")
-    write_lines(lines.filter(F.col("day_group") == "Sunday"), "line", f"{out}/Sunday")
-    write_lines(lines.filter(F.col("day_group") == "Weekday"), "line", f"{out}/Weekday")
+    write_table(geo.weekly_hotspots(_trips(spark, data_dir), _index(spark, data_dir)),
+                f"{out}/table")
+    lines = geo.hotspot_report_lines(spark.read.parquet(f"{out}/table"))
+    for group in ("Sunday", "Weekday"):
+        write_lines(lines.filter(F.col("day_group") == group), "line", f"{out}/{group}")
     return lines
 
 
