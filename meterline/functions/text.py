@@ -32,9 +32,12 @@ def word_tokens(text: Column) -> Column:
     that is not an ASCII letter and is upper-cased; empty results are dropped. So
     ``time-again`` gives ``TIMEAGAIN``, ``café`` gives ``CAF`` and ``42`` vanishes.
     """
-    pieces = split_ascii_space(java_trim(text))
-    letters = F.transform(pieces, lambda p: F.upper(F.regexp_replace(p, "[^A-Za-z]", "")))
-    return F.filter(letters, lambda w: F.length(w) > 0)
+    # Deleting every character that is neither an ASCII letter nor ASCII white space from
+    # the whole line, then splitting, gives the same tokens as trimming, splitting and
+    # cleaning each piece (trimmed edge characters are non-letters too), with one regex
+    # pass per line instead of one per token.
+    letters = F.upper(F.regexp_replace(text, "[^A-Za-z \\t\\n\\x0B\\f\\r]+", ""))
+    return F.filter(split_ascii_space(letters), lambda w: F.length(w) > 0)
 
 
 def clean_page(piece: Column) -> Column:

@@ -19,9 +19,12 @@ from meterline.operators.ranking import top_k
 
 def gps_errors_by_hour(trips: DataFrame) -> DataFrame:
     """GPS failures of moving trips per pickup hour of day; hours without any are absent."""
-    counted = trips.filter(moving_flag() & gps_error_flag() & F.col("pickup_datetime").isNotNull())
-    return (counted.groupBy(F.hour("pickup_datetime").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("n_errors")))
+    # The flags are counted inside the aggregate rather than filtered first: a filter would
+    # be pushed below the projections that compute the coordinates and inline them.
+    timed = trips.filter(F.col("pickup_datetime").isNotNull())
+    per_hour = timed.groupBy(F.hour("pickup_datetime").alias("hour")).agg(
+        F.count_if(moving_flag() & gps_error_flag()).alias("n_errors"))
+    return per_hour.filter(F.col("n_errors") > 0)
 
 
 def _error_pct(errors: str, total: str):
