@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 # hexadecimal and letter suffixes such as `1d` do not match.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
-_EDGE_SPACE = r"^\s+|\s+$"
 
 
 def parse_number(text: Column) -> Column:
-    """Parse ``text`` as a finite double; null when it is absent or not a plain number."""
-    value = F.regexp_replace(text, _EDGE_SPACE, "").try_cast("double")
-    finite = (~F.isnan(value)) & (F.abs(value) < F.lit(float("inf")))
-    return F.when(text.rlike(NUMBER_PATTERN) & finite, value)
+    """Parse ``text`` as a finite double; null when it is absent or not a plain number.
+
+    One regular-expression test per value: the cast trims the surrounding white space
+    itself, and the pattern rules out NaN, so only overflow (``1e999``) is left to check.
+    """
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def round_half_even_2(value: Column) -> Column:

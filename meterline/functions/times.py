@@ -16,7 +16,10 @@ def parse_timestamp(text: Column) -> Column:
 
     30 February, hour 24 and second 60 are rejected (null), as are other layouts.
     """
-    part = [F.regexp_extract(text, TIMESTAMP_PATTERN, i).try_cast("int") for i in range(1, 7)]
+    # Once the pattern matched, every part sits at a fixed offset: cut them with substring
+    # rather than running the regular expression again per part.
+    part = [F.substring(text, start, length).try_cast("int")
+            for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     year, month, day, hour, minute, second = part
     valid = text.rlike(TIMESTAMP_PATTERN) & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))

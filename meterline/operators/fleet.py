@@ -18,12 +18,17 @@ from meterline.operators.ranking import top_k
 
 
 def gps_errors_by_hour(trips: DataFrame) -> DataFrame:
-    """GPS failures of moving trips per pickup hour of day; hours without any are absent."""
-    # The flags are counted inside the aggregate rather than filtered first: a filter would
-    # be pushed below the projections that compute the coordinates and inline them.
-    timed = trips.filter(F.col("pickup_datetime").isNotNull())
-    per_hour = timed.groupBy(F.hour("pickup_datetime").alias("hour")).agg(
-        F.count_if(moving_flag() & gps_error_flag()).alias("n_errors"))
+    """GPS failures of moving trips per pickup hour of day; hours without any are absent.
+
+    Trips without a pickup time are left out.
+    """
+    # Every condition is counted inside the aggregate rather than filtered first, and the
+    # null hour drops out through its zero count: a filter on the input or on the grouping
+    # key would be pushed below the projections that parse raw lines, inlining the parsing
+    # once per use.
+    timed = F.col("pickup_datetime").isNotNull()
+    per_hour = trips.groupBy(F.hour("pickup_datetime").alias("hour")).agg(
+        F.count_if(timed & moving_flag() & gps_error_flag()).alias("n_errors"))
     return per_hour.filter(F.col("n_errors") > 0)
 
 

@@ -29,7 +29,7 @@ def hourly_gps_errors(spark: SparkSession, lines_path: str, out_dir: str) -> Dat
     Lines are parsed the zero-fill way; lines without a valid pickup time are dropped.
     """
     rows = trip_lines.parse_zero_fill(read_trip_lines(spark, lines_path))
-    counts = fleet.gps_errors_by_hour(rows.filter(F.col("pickup_datetime").isNotNull()))
+    counts = fleet.gps_errors_by_hour(rows)
     write_tsv(counts, "hour", F.col("n_errors").cast("string"), out_dir)
     back = read_scores(spark, out_dir, "hour", "n_errors")
     return back.select(F.col("hour").cast("int"), F.col("n_errors").cast("long"))
