@@ -48,13 +48,30 @@ def is_blank(line: Column) -> Column:
 
 def is_header(line: Column) -> Column:
     """The first field, trimmed, is the header name of the first column."""
-    return java_trim(F.get(all_fields(line), 0)) == F.lit(HEADER_FIRST_FIELD)
+    return fields_are_header(all_fields(line))
+
+
+def fields_are_header(fields: Column) -> Column:
+    """:func:`is_header` on a line already split at every comma."""
+    return java_trim(F.get(fields, 0)) == F.lit(HEADER_FIRST_FIELD)
 
 
 def field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
+def with_fields(lines: DataFrame, name: str = "f") -> DataFrame:
+    """``lines`` plus the array column ``name`` of the line's fields, split once per line.
+
+    The array comes from a one-row ``inline`` generator rather than a projection. Catalyst
+    pushes a filter through a projection by substituting the projected expression into
+    it, and a filter gets no common-subexpression elimination, so a filter reading eight
+    fields would split the line eight times. A filter above a generator reads the
+    generated column instead; the generator stays inside whole-stage code generation.
+    """
+    return lines.select("*", F.inline(F.array(F.struct(all_fields(F.col("line")).alias(name)))))
+
+
 def trip_line_field_counts(lines: DataFrame) -> DataFrame:
     """How many lines have each number of comma-separated fields, and how many are headers."""
     counted = lines.select(F.size(all_fields(F.col("line"))).cast("int").alias("n_fields"),
@@ -128,12 +145,15 @@ def _dropoff_number(fields: Column, i: int) -> Column:
     return parse_number(field(fields, i))
 
 
-def rejection_reason(line: Column) -> Column:
-    """Why the geo jobs reject a line (first reason that applies), or null if accepted."""
-    f = all_fields(line)
+def rejection_reason(line: Column, fields: Column | None = None) -> Column:
+    """Why the geo jobs reject a line (first reason that applies), or null if accepted.
+
+    ``fields`` is the line split at every comma, when already at hand.
+    """
+    f = all_fields(line) if fields is None else fields
     lon, lat = _dropoff_number(f, 8), _dropoff_number(f, 9)
     return (F.when(is_blank(line), F.lit("blank"))
-            .when(is_header(line), F.lit("header"))
+            .when(fields_are_header(f), F.lit("header"))
             .when(F.size(f) != FIELD_COUNT, F.lit("field_count"))
             .when(lon.isNull() | lat.isNull(), F.lit("bad_dropoff"))
             .when((lon == 0.0) | (lat == 0.0), F.lit("zero_dropoff")))
@@ -141,15 +161,16 @@ def rejection_reason(line: Column) -> Column:
 
 def trip_line_quarantine(lines: DataFrame) -> DataFrame:
     """Rejected lines with the first applicable reason."""
-    tagged = lines.select("line_id", "source_file", "line_no",
-                          rejection_reason(F.col("line")).alias("reason"))
+    split = with_fields(lines)
+    tagged = split.select("line_id", "source_file", "line_no",
+                          rejection_reason(F.col("line"), F.col("f")).alias("reason"))
     return tagged.filter(F.col("reason").isNotNull())
 
 
 def located_trip_lines(lines: DataFrame) -> DataFrame:
     """Lines the hotspot and surge jobs accept, with their drop-off time and position."""
-    accepted = lines.filter(rejection_reason(F.col("line")).isNull())
-    f = all_fields(F.col("line"))
+    f = F.col("f")
+    accepted = with_fields(lines).filter(rejection_reason(F.col("line"), f).isNull())
     return accepted.select(
         "line_id", field(f, 0).alias("medallion"), field(f, 1).alias("hack_license"),
         parse_timestamp(field(f, 3)).alias("dropoff_datetime"),
@@ -160,7 +181,7 @@ def located_trip_lines(lines: DataFrame) -> DataFrame:
 
 def complete_trip_lines(lines: DataFrame) -> DataFrame:
     """Non-header lines with exactly 17 fields: ``line_id, medallion, hack_license`` as written."""
-    f = all_fields(F.col("line"))
-    kept = lines.filter(~F.coalesce(is_header(F.col("line")), F.lit(False))
-                        & (F.size(f) == FIELD_COUNT))
+    f = F.col("f")
+    kept = with_fields(lines).filter(~F.coalesce(fields_are_header(f), F.lit(False))
+                                     & (F.size(f) == FIELD_COUNT))
     return kept.select("line_id", field(f, 0).alias("medallion"), field(f, 1).alias("hack_license"))
