@@ -135,3 +135,27 @@ def taxi_quality_profile(trips: DataFrame) -> DataFrame:
 def rate_lines(rates: DataFrame, key: str, value: str) -> DataFrame:
     """``key TAB value`` lines, the value with at most two decimals and no trailing zeros."""
     return rates.select(F.concat(F.col(key), F.lit("\t"), decimal_text(F.col(value))).alias("line"))
+
+
+def repeat_rows_per_taxi(trips: DataFrame) -> DataFrame:
+    """Per taxi: rows, distinct rows, rows that repeat an earlier identical row, and their
+    share as a percentage rounded like the failure rates.
+
+    Rows are identical when every column is equal, nulls matching nulls. Identical rows
+    are grouped first, keyed by the whole row, which spreads a hot taxi over the reducers
+    by its distinct trips; the per-taxi step then sums one small row per distinct trip.
+    """
+    copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_taxi = copies.groupBy("medallion").agg(
+        F.sum("copies").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct_rows"),
+    )
+    repeats = F.col("n_rows") - F.col("n_distinct_rows")
+    return per_taxi.select(
+        "medallion",
+        F.col("n_rows").cast("long").alias("n_rows"),
+        F.col("n_distinct_rows").cast("long").alias("n_distinct_rows"),
+        repeats.cast("long").alias("n_repeats"),
+        round_half_even_2((repeats / F.col("n_rows")) * F.lit(100.0)).alias("repeat_pct"),
+    )
+

@@ -103,3 +103,28 @@ def parse_post_lines(lines: DataFrame) -> DataFrame:
     parsed = exploded.select("seq", "received_at", F.get(halves, 0).alias("screen_name"),
                              count.alias("followers"))
     return parsed.filter(F.col("followers").isNotNull())
+
+
+def follower_drift(posts: DataFrame) -> DataFrame:
+    """Per author, how the follower count reported with their posts moves.
+
+    Returns ``screen_name, n_posts, min_followers, max_followers, spread`` (max - min),
+    the counts of the first and last post by arrival (``received_at``, then ``msg_id``)
+    and ``drift`` (last - first). Every aggregate combines map-side, so a prolific
+    author costs one partial row per task.
+    """
+    order = F.struct("received_at", "msg_id")
+    per_author = posts.groupBy("screen_name").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.min("followers").alias("min_followers"),
+        F.max("followers").alias("max_followers"),
+        F.min_by("followers", order).alias("first_followers"),
+        F.max_by("followers", order).alias("last_followers"),
+    )
+    return per_author.select(
+        "screen_name", "n_posts", "min_followers", "max_followers",
+        (F.col("max_followers") - F.col("min_followers")).alias("spread"),
+        "first_followers", "last_followers",
+        (F.col("last_followers") - F.col("first_followers")).alias("drift"),
+    )
+

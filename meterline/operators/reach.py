@@ -153,3 +153,35 @@ def leaderboard_history(records: DataFrame, k: int = 20, length_s: int = WINDOW_
     return boards.select(
         from_epoch_micros(F.col("step") * F.lit(slide_s * MICROS)).alias("slide_end"),
         "rank", "screen_name", F.col("value").alias("total"))
+
+
+def leaderboard_churn(boards: DataFrame, slide_s: int = SLIDE_SECONDS) -> DataFrame:
+    """Per published slide, the authors who entered and left the board since the slide before.
+
+    ``boards`` holds ``slide_end, screen_name`` rows of consecutive published boards (as
+    :func:`leaderboard_history` returns them). The first slide compares against an empty
+    board. Returns ``slide_end, n_entered, n_exited, entered, exited`` with sorted name lists.
+    Each board is tagged once as "now" at its slide and once as "before" at the next
+    slide; one aggregate per (slide, author) and one per slide compare them, with no join.
+    """
+    step = F.lit(slide_s * MICROS)
+    now = boards.select("slide_end", "screen_name", F.lit(True).alias("now"),
+                        F.lit(False).alias("before"))
+    before = boards.select(
+        from_epoch_micros(epoch_micros(F.col("slide_end")) + step).alias("slide_end"),
+        "screen_name", F.lit(False).alias("now"), F.lit(True).alias("before"))
+    tagged = now.unionByName(before).groupBy("slide_end", "screen_name").agg(
+        F.max("now").alias("now"), F.max("before").alias("before"))
+    entered = F.col("now") & ~F.col("before")
+    exited = F.col("before") & ~F.col("now")
+    per_slide = tagged.groupBy("slide_end").agg(
+        F.max("now").alias("published"),
+        F.count_if(entered).alias("n_entered"),
+        F.count_if(exited).alias("n_exited"),
+        F.array_sort(F.collect_list(F.when(entered, F.col("screen_name")))).alias("entered"),
+        F.array_sort(F.collect_list(F.when(exited, F.col("screen_name")))).alias("exited"),
+    )
+    # The slide after the last board holds only "before" rows: it was never published.
+    return per_slide.filter("published").select("slide_end", "n_entered", "n_exited", "entered",
+                                                 "exited")
+

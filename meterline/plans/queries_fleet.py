@@ -98,3 +98,9 @@ def earnings_rate_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = fleet.rate_lines(fleet.driver_earnings_rate(_trips(spark, data_dir)),
                              "hack_license", "per_minute")
     return _write_and_read_lines(spark, lines, "earnings-rate-tsv")
+
+
+def taxi_repeat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly repeated trip rows per taxi and their share of its rows."""
+    return fleet.repeat_rows_per_taxi(_trips(spark, data_dir))
+

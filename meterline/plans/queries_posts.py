@@ -83,3 +83,14 @@ def keyword_reach_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = posts.track_keywords(posts.extract_posts(_feed(spark, data_dir)), ["data"])
     records = kept.select("screen_name", "followers", F.col("received_at"))
     return reach.reach_leaderboard(reach.running_reach(records), 20)
+
+
+def author_follower_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread and drift of each author's reported follower count across their posts."""
+    return posts.follower_drift(posts.extract_posts(_feed(spark, data_dir)))
+
+
+def reach_leaderboard_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors entering and leaving the top 20 at every published slide."""
+    return reach.leaderboard_churn(reach.leaderboard_history(_records(spark, data_dir), 20))
+

@@ -205,3 +205,40 @@ def test_leaderboard_history_equals_brute_force(records):
         totals = as_dict(reach.running_reach_as_of(records, slide), "screen_name", "total")
         expected = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))
         assert sorted(board) == [(i + 1, n, t) for i, (n, t) in enumerate(expected)]
+
+
+def test_leaderboard_churn(spark):
+    # Made-up boards of two seats over four slides: cy enters at the second slide and
+    # pushes bo out; the fourth slide repeats the third.
+    at = lambda s: START + dt.timedelta(seconds=s)
+    boards = spark.createDataFrame(
+        [(at(20), "ann"), (at(20), "bo"), (at(40), "ann"), (at(40), "cy"),
+         (at(60), "cy"), (at(60), "bo"), (at(80), "cy"), (at(80), "bo")],
+        "slide_end timestamp_ntz, screen_name string")
+    rows = {r["slide_end"]: (r["n_entered"], r["n_exited"], r["entered"], r["exited"])
+            for r in reach.leaderboard_churn(boards).collect()}
+    assert rows == {
+        at(20): (2, 0, ["ann", "bo"], []),
+        at(40): (1, 1, ["cy"], ["bo"]),
+        at(60): (1, 1, ["bo"], ["ann"]),
+        at(80): (0, 0, [], []),
+    }
+
+
+def test_repeat_rows_and_follower_drift(spark):
+    # Made-up rows: one trip stored three times, nulls matching nulls.
+    trips = spark.createDataFrame(
+        [("M1", "H1", None), ("M1", "H1", None), ("M1", "H1", None), ("M1", "H2", 1.0),
+         ("M2", "H3", 2.0)], "medallion string, hack_license string, trip_distance double")
+    got = {r["medallion"]: tuple(r)[1:] for r in fleet.repeat_rows_per_taxi(trips).collect()}
+    assert got == {"M1": (4, 2, 2, 50.0), "M2": (1, 1, 0, 0.0)}
+    posted = spark.createDataFrame(
+        [(3, at_s(5), "ann", 120), (1, at_s(5), "ann", 100), (2, at_s(9), "ann", 90),
+         (4, at_s(1), "bo", 7)],
+        "msg_id bigint, received_at timestamp_ntz, screen_name string, followers bigint")
+    drift = {r["screen_name"]: tuple(r)[1:] for r in posts.follower_drift(posted).collect()}
+    assert drift == {"ann": (3, 90, 120, 30, 100, 90, -10), "bo": (1, 7, 7, 0, 7, 7, 0)}
+
+
+def at_s(seconds):
+    return START + dt.timedelta(seconds=seconds)
