@@ -125,22 +125,26 @@ def parse_null_policy(lines: DataFrame) -> DataFrame:
     """The 17 typed trip columns, each field cast on its own; failures are null."""
     rows = _data_lines(lines).select("line_id", all_fields(F.col("line")).alias("f"))
     f = F.col("f")
-    columns = []
-    for i, spec in enumerate(TAXI_TRIPS_SCHEMA.fields):
-        text = field(f, i)
-        kind = spec.dataType.simpleString()
-        if kind == "string":
-            value = text
-        elif kind == "timestamp_ntz":
-            value = parse_timestamp(text)
-        elif kind == "double":
-            value = parse_number(text)
-        else:
-            value = parse_amount(text)
-        columns.append(value.cast(spec.dataType).alias(spec.name))
+    columns = [_null_policy_value(field(f, i), i).alias(spec.name)
+               for i, spec in enumerate(TAXI_TRIPS_SCHEMA.fields)]
     return rows.select("line_id", F.size(f).cast("int").alias("n_fields"), *columns)
 
 
+def _null_policy_value(text: Column, position: int) -> Column:
+    """Field ``position`` cast on its own to its typed column; null when it does not parse."""
+    spec = TAXI_TRIPS_SCHEMA.fields[position]
+    kind = spec.dataType.simpleString()
+    if kind == "string":
+        value = text
+    elif kind == "timestamp_ntz":
+        value = parse_timestamp(text)
+    elif kind == "double":
+        value = parse_number(text)
+    else:
+        value = parse_amount(text)
+    return value.cast(spec.dataType)
+
+
 def _dropoff_number(fields: Column, i: int) -> Column:
     return parse_number(field(fields, i))
 
@@ -185,3 +189,43 @@ def complete_trip_lines(lines: DataFrame) -> DataFrame:
     kept = with_fields(lines).filter(~F.coalesce(fields_are_header(f), F.lit(False))
                                      & (F.size(f) == FIELD_COUNT))
     return kept.select("line_id", field(f, 0).alias("medallion"), field(f, 1).alias("hack_license"))
+
+
+def parse_agreement(lines: DataFrame) -> DataFrame:
+    """Per numeric field of the zero-fill order, how the two parse policies compare.
+
+    Over the data lines (not blank, not a header), returns ``field, position, n_lines,
+    n_differ, n_null, n_zeroed``: lines where the zero-fill value differs from the
+    null-policy value (amounts compared as doubles), lines where the null policy leaves
+    the field null, and lines where zero-fill reads 0 although the null policy reads a
+    non-zero value, the cost of zeroing everything after the first failure.
+
+    Both parses come from one split of each line: a trailing empty field parses to null
+    under either split. One global aggregate, combined map-side, counts every field at
+    once; its single row is then turned into one row per field.
+    """
+    rows = with_fields(_data_lines(lines))
+    f = F.col("f")
+    own = rows.select(*[parse_number(field(f, i)).alias(f"_z{i}") for i in ZERO_FILL_ORDER],
+                      *[_null_policy_value(field(f, i), i).cast("double").alias(f"_n{i}")
+                        for i in ZERO_FILL_ORDER])
+    counts = [F.count(F.lit(1)).alias("n_lines")]
+    ok_so_far = F.lit(True)
+    for i in ZERO_FILL_ORDER:
+        ok_so_far = ok_so_far & F.col(f"_z{i}").isNotNull()
+        zero_fill = F.when(ok_so_far, F.col(f"_z{i}")).otherwise(F.lit(0.0))
+        null_policy = F.col(f"_n{i}")
+        counts += [
+            F.count_if(~zero_fill.eqNullSafe(null_policy)).alias(f"differ{i}"),
+            F.count_if(null_policy.isNull()).alias(f"null{i}"),
+            F.count_if((zero_fill == 0.0) & (null_policy != 0.0)).alias(f"zeroed{i}"),
+        ]
+    totals = own.agg(*counts)
+    per_field = F.array(*[
+        F.struct(F.lit(TRIP_FIELD_NAMES[i]).alias("field"), F.lit(i).alias("position"),
+                 F.col(f"differ{i}").alias("n_differ"), F.col(f"null{i}").alias("n_null"),
+                 F.col(f"zeroed{i}").alias("n_zeroed"))
+        for i in ZERO_FILL_ORDER])
+    return totals.select("n_lines", F.inline(per_field)).select(
+        "field", "position", "n_lines", "n_differ", "n_null", "n_zeroed")
+

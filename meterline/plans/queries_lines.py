@@ -46,3 +46,9 @@ def complete_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def located_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the geo jobs accept, with drop-off time and position."""
     return trip_lines.located_trip_lines(_lines(spark, data_dir))
+
+
+def trip_line_parse_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric field, how often the zero-fill and null-policy parses of a line disagree."""
+    return trip_lines.parse_agreement(_lines(spark, data_dir))
+
