@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
         capture_keyword_posts(spark, ns.post_feed, ns.out).show()
     elif ns.job == "reach-leaderboard":
         from meterline.streaming.reach import reach_leaderboard_stream
-        reach_leaderboard_stream(spark, ns.relay_lines, ns.out).show()
+        reach_leaderboard_stream(spark, ns.relay_lines, ns.out, show=True).show()
 
 
 if __name__ == "__main__":

@@ -13,6 +13,7 @@ from meterline.sources.tables import (
     read_relay_lines,
     read_taxi_trips,
     read_trip_lines,
+    register_views,
     table_path,
 )
 
@@ -29,5 +30,6 @@ __all__ = [
     "read_relay_lines",
     "read_taxi_trips",
     "read_trip_lines",
+    "register_views",
     "table_path",
 ]

@@ -154,3 +154,34 @@ def stream_source_path(path: str) -> str:
         return path
     parent, _, name = path.rstrip("/").rpartition("/")
     return f"{parent}/{{{name}}}" if parent else f"{{{name}}}"
+
+
+# Table name -> reader, for folders holding the six tables as ``<name>.parquet``.
+READERS = {
+    "taxi_trips": read_taxi_trips,
+    "trip_lines": read_trip_lines,
+    "poi_places": read_poi_places,
+    "post_feed": read_post_feed,
+    "relay_lines": read_relay_lines,
+    "corpus_lines": read_corpus_lines,
+}
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None,
+                   **frames: DataFrame) -> list[str]:
+    """Register tables as temporary views so they can be queried with ``spark.sql``.
+
+    Each named table of ``data_dir`` (all six by default) becomes a view under its name,
+    read with its declared schema; ``frames`` adds views of any other DataFrames (for
+    example an operator's result) under the given names. SQL over the views goes through
+    the same optimizer as the DataFrame queries. Returns the registered names.
+    """
+    registered = []
+    for name in names if names is not None else list(READERS):
+        READERS[name](spark, table_path(data_dir, name)).createOrReplaceTempView(name)
+        registered.append(name)
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
+

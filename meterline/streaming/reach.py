@@ -141,13 +141,15 @@ def totals_table(spark: SparkSession, out_dir: str) -> SnapshotTable:
 
 
 def merge_window_batch(spark: SparkSession, out_dir: str, windows: DataFrame, batch_id: int,
-                       k: int = 20, slide_s: int = SLIDE_SECONDS, publish: bool = True) -> bool:
+                       k: int = 20, slide_s: int = SLIDE_SECONDS, publish: bool = True,
+                       show: bool = False) -> bool:
     """Merge one batch of closed windows into the totals; publish the slides it covers.
 
     For every slide from just after the previous batch's last window end to this batch's
     last window end, the top ``k`` of the totals as they stand after the windows ending
     at or before that slide is written under ``out_dir/leaderboards``. The batch commit
     records where those boards went, so readers only see boards of committed batches.
+    With ``show``, the board of the batch's last slide is printed (at most ``k`` rows).
     Returns False when the batch was already merged.
     """
     totals = totals_table(spark, out_dir)
@@ -171,21 +173,28 @@ def merge_window_batch(spark: SparkSession, out_dir: str, windows: DataFrame, ba
         boards.select(from_epoch_micros(F.col("step") * F.lit(slide_s * MICROS)).alias("slide_end"),
                       "rank", "screen_name", F.col("value").alias("total")) \
             .write.mode("errorifexists").parquet(f"{out_dir}/leaderboards/{board_dir}")
+        if show:
+            latest = from_epoch_micros(F.lit(step_to * slide_s * MICROS))
+            spark.read.schema(BOARD_SCHEMA).parquet(f"{out_dir}/leaderboards/{board_dir}") \
+                .filter(F.col("slide_end") == latest).orderBy("rank").show(k, truncate=False)
     updates = changes.select("screen_name", F.col("delta").alias("total"))
     return totals.merge(updates, batch_id, "add", meta=f"{step_to},{board_dir}")
 
 
 def start_totals_stream(spark: SparkSession, out_dir: str, k: int = 20,
                         available_now: bool = True, publish: bool = True,
-                        processing_time: str = "20 seconds", max_files: int | None = None):
-    """Stream ``out_dir/windows`` into the running totals (and leaderboards)."""
+                        processing_time: str = "20 seconds", max_files: int | None = None,
+                        show: bool = False):
+    """Stream ``out_dir/windows`` into the running totals (and leaderboards); with
+    ``show``, print the newest top ``k`` after every micro-batch."""
     reader = spark.readStream.schema(WINDOW_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     windows = reader.parquet(f"{out_dir}/windows")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_window_batch(spark, out_dir, batch, batch_id, k, publish=publish)
+        merge_window_batch(spark, out_dir, batch, batch_id, k, publish=publish,
+                           show=show and publish)
 
     writer = (windows.writeStream.foreachBatch(apply)
               .option("checkpointLocation", f"{out_dir}/_checkpoints/totals"))
@@ -227,9 +236,12 @@ def run_totals(spark: SparkSession, relay_path: str, out_dir: str, publish: bool
 
 
 def reach_leaderboard_stream(spark: SparkSession, relay_path: str, out_dir: str, k: int = 20,
-                             final: bool = True, max_files: int | None = None) -> DataFrame:
+                             final: bool = True, max_files: int | None = None,
+                             show: bool = False) -> DataFrame:
     """The live leaderboard job over the available input: publishes the top ``k`` at every
-    slide under ``out_dir/leaderboards`` and returns the top ``k`` of the final totals."""
+    slide under ``out_dir/leaderboards`` (printing the newest one per batch with ``show``)
+    and returns the top ``k`` of the final totals."""
     run_windows(spark, relay_path, out_dir, final, max_files)
-    start_totals_stream(spark, out_dir, k, publish=True, max_files=max_files).awaitTermination()
+    start_totals_stream(spark, out_dir, k, publish=True, max_files=max_files,
+                        show=show).awaitTermination()
     return reach_leaderboard(read_totals(spark, out_dir), k)

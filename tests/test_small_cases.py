@@ -242,3 +242,19 @@ def test_repeat_rows_and_follower_drift(spark):
 
 def at_s(seconds):
     return START + dt.timedelta(seconds=seconds)
+
+
+def test_views_answer_spark_sql(spark, data_root):
+    from meterline.operators import cleaning
+    from meterline.sources.tables import read_taxi_trips, register_views, table_path
+
+    data_dir = f"{data_root}/sf0.001"
+    trips = read_taxi_trips(spark, table_path(data_dir, "taxi_trips"))
+    register_views(spark, data_dir, ["taxi_trips"], located=cleaning.located_dropoffs(trips))
+    by_sql = spark.sql(
+        "SELECT medallion, count(*) AS n FROM located WHERE dayofweek(dropoff_datetime) = 1 "
+        "GROUP BY medallion").collect()
+    by_frame = (cleaning.located_dropoffs(trips)
+                .filter(F.dayofweek("dropoff_datetime") == 1).groupBy("medallion").count())
+    assert sorted(map(tuple, by_sql)) == sorted(map(tuple, by_frame.collect()))
+    assert spark.sql("SELECT count(*) FROM taxi_trips").first()[0] == trips.count()

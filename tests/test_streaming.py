@@ -57,3 +57,20 @@ def test_snapshot_merge_repeated_batch_is_a_no_op(spark, scratch):
     assert not table.merge(batch1, 1)
     assert not table.merge(batch0, 0)
     assert {r["screen_name"]: r["total"] for r in table.read().collect()} == {"a": 7, "b": 1, "c": 4}
+
+
+def test_totals_batch_prints_newest_board(spark, scratch, capsys):
+    import datetime as dt
+    # Made-up closed windows: two ending at the first slide, one at the next.
+    end = dt.datetime(2019, 10, 7, 12, 0, 0)
+    windows = spark.createDataFrame(
+        [(end - dt.timedelta(seconds=300), end, "ann", 5),
+         (end - dt.timedelta(seconds=300), end, "bo", 9),
+         (end - dt.timedelta(seconds=280), end + dt.timedelta(seconds=20), "ann", 7)],
+        reach_streams.WINDOW_SCHEMA)
+    assert reach_streams.merge_window_batch(spark, scratch, windows, 0, k=2, show=True)
+    printed = capsys.readouterr().out
+    assert "2019-10-07 12:00:20" in printed and "12:00:00" not in printed
+    assert printed.index("ann") < printed.index("bo")
+    totals = {r["screen_name"]: r["total"] for r in reach_streams.read_totals(spark, scratch).collect()}
+    assert totals == {"ann": 12, "bo": 9}
