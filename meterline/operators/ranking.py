@@ -89,8 +89,10 @@ def top_k_timeline(changes: DataFrame, key: str, step_from: int, step_to: int, k
     exactly once. Work is linear in the number of changes times the log of the span,
     never keys x steps.
     """
-    deltas = changes.select(key, F.col("step").cast("long").alias("step"),
-                            F.col("delta").cast("long").alias("delta"))
+    # A change before the span is in effect at its start; one after it changes nothing there.
+    deltas = changes.select(key, F.greatest(F.col("step").cast("long"), F.lit(step_from))
+                            .alias("step"), F.col("delta").cast("long").alias("delta"))
+    deltas = deltas.filter(F.col("step") <= step_to)
     if base is not None:
         deltas = deltas.unionByName(base.select(key, F.lit(step_from).cast("long").alias("step"),
                                                 F.col("value").cast("long").alias("delta")))
@@ -107,8 +109,12 @@ def top_k_timeline(changes: DataFrame, key: str, step_from: int, step_to: int, k
     blocks = blocks.select(key, "value", "block.level", "block.node")
     best_blocks = top_k_per_group(blocks, k, ["level", "node"],
                                   [F.desc("value"), F.asc(key)], rank_col="_r").drop("_r")
+    # A block lies inside one interval, hence inside the span: no level above the span's
+    # length can hold one. Stopping there also keeps the upper levels, where every step
+    # shares one node, from sending all steps to one reducer for nothing.
+    top_level = min(_MAX_LEVEL, max(step_to + 1 - step_from, 1).bit_length() - 1)
     steps = changes.sparkSession.range(step_from, step_to + 1).select(F.col("id").alias("step"))
-    paths = steps.select("step", F.explode(F.sequence(F.lit(0), F.lit(_MAX_LEVEL))).alias("level"))
+    paths = steps.select("step", F.explode(F.sequence(F.lit(0), F.lit(top_level))).alias("level"))
     paths = paths.select("step", "level", _shr(F.col("step"), F.col("level")).alias("node"))
     candidates = paths.join(best_blocks, ["level", "node"], "inner")
     ranked = top_k_per_group(candidates, k, ["step"], [F.desc("value"), F.asc(key)], rank_col)
