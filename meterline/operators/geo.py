@@ -160,6 +160,31 @@ def dropoff_surges(cell_hours: DataFrame, k: int = 20, baseline: str = "date_hou
     raise ValueError("baseline must be 'date_hour' or 'cell_day'")
 
 
+def cell_hour_gaps(cell_hours: DataFrame) -> DataFrame:
+    """Runs of hours without a drop-off inside each cell's active span.
+
+    ``cell_hours`` holds ``grid_cell, dropoff_date, hour`` rows of active cell-hours (as
+    :func:`cell_hour_dropoffs` returns them). Between a cell's first and last active hour,
+    every maximal run of idle hours becomes ``grid_cell, gap_start, gap_end, n_hours``
+    with ``gap_end`` the next active hour. A short run is a quiet spell; a long one
+    points at missing data. Each active hour is compared with the cell's previous one,
+    so no idle hour is generated and a cell's window holds at most one row per hour of
+    the covered period, whatever the number of trips.
+    """
+    hour_start = F.timestamp_add("HOUR", F.col("hour"), F.col("dropoff_date").cast("timestamp_ntz"))
+    active = cell_hours.select("grid_cell", hour_start.alias("active_hour")).distinct()
+    previous = F.lag("active_hour").over(Window.partitionBy("grid_cell").orderBy("active_hour"))
+    steps = active.select("grid_cell", "active_hour", previous.alias("previous_hour"))
+    n_hours = F.timestamp_diff("HOUR", F.col("previous_hour"), F.col("active_hour")) - 1
+    gaps = steps.select(
+        "grid_cell",
+        F.timestamp_add("HOUR", F.lit(1), F.col("previous_hour")).alias("gap_start"),
+        F.col("active_hour").alias("gap_end"),
+        n_hours.alias("n_hours"),
+    )
+    return gaps.filter(F.col("n_hours") > 0)
+
+
 def busiest_cell_hours(cell_hours: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` cell-hours with the largest raw counts."""
     order = [F.desc("n"), F.asc("grid_cell"), F.asc("dropoff_date"), F.asc("hour")]

@@ -116,3 +116,9 @@ def surge_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = geo.surge_report_lines(dropoff_surges(spark, data_dir))
     write_lines(lines, "line", new_run_dir(spark, "surge-report"))
     return lines
+
+
+def cell_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Idle-hour runs inside each POI cell's active span of drop-offs."""
+    return geo.cell_hour_gaps(geo.cell_hour_dropoffs(_trips(spark, data_dir), _index(spark, data_dir)))
+
