@@ -96,14 +96,16 @@ def top_k_timeline(changes: DataFrame, key: str, step_from: int, step_to: int, k
     if base is not None:
         deltas = deltas.unionByName(base.select(key, F.lit(step_from).cast("long").alias("step"),
                                                 F.col("value").cast("long").alias("delta")))
-    per_step = deltas.groupBy(key, "step").agg(F.sum("delta").alias("delta"))
+    # Several changes of one key at one step need no pre-sum (and no shuffle for it): the
+    # range frame sums all of them into the value at that step, and all but the last of
+    # them get a zero-length interval, which yields no block.
     by_key = Window.partitionBy(key).orderBy("step")
-    intervals = per_step.select(
+    intervals = deltas.select(
         key,
         F.col("step").alias("start"),
         F.lead("step", 1, step_to + 1).over(by_key).alias("end"),
-        F.sum("delta").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).alias("value"),
-    )
+        F.sum("delta").over(by_key.rangeBetween(Window.unboundedPreceding, 0)).alias("value"),
+    ).filter(F.col("end") > F.col("start"))
     blocks = intervals.select(key, "value", F.explode(_dyadic_cover(F.col("start"), F.col("end")))
                               .alias("block"))
     blocks = blocks.select(key, "value", "block.level", "block.node")

@@ -258,3 +258,29 @@ def test_views_answer_spark_sql(spark, data_root):
                 .filter(F.dayofweek("dropoff_datetime") == 1).groupBy("medallion").count())
     assert sorted(map(tuple, by_sql)) == sorted(map(tuple, by_frame.collect()))
     assert spark.sql("SELECT count(*) FROM taxi_trips").first()[0] == trips.count()
+
+
+def test_top_k_timeline_equals_brute_force(spark):
+    import random
+
+    from meterline.operators.ranking import top_k_timeline
+
+    # Made-up changes: repeated steps per key, negative deltas, steps before the span and
+    # after it, and values already in effect at its start.
+    rng = random.Random(7)
+    keys = [f"k{i}" for i in range(9)]
+    changes = [(rng.choice(keys), rng.randint(-3, 45), rng.randint(-5, 9)) for _ in range(120)]
+    base = [(k, rng.randint(0, 6)) for k in keys[:4]]
+    step_from, step_to, k = 3, 40, 4
+    got = {}
+    frame = spark.createDataFrame(changes, "key string, step long, delta long")
+    base_frame = spark.createDataFrame(base, "key string, value long")
+    for r in top_k_timeline(frame, "key", step_from, step_to, k, base=base_frame).collect():
+        got.setdefault(r["step"], []).append((r["rank"], r["key"], r["value"]))
+    for step in range(step_from, step_to + 1):
+        totals = dict(base)
+        for key, at, delta in changes:
+            if at <= step:
+                totals[key] = totals.get(key, 0) + delta
+        best = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        assert sorted(got.get(step, [])) == [(i + 1, key, v) for i, (key, v) in enumerate(best)]
