@@ -23,6 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from meterline.functions.times import epoch_micros, from_epoch_micros
 from meterline.operators.posts import parse_post_lines
@@ -207,13 +208,21 @@ def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_leaderboards(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every leaderboard published by committed batches."""
-    folders = [meta.split(",", 1)[1] for _, _, meta in totals_table(spark, out_dir).commits()
-               if "," in meta and meta.split(",", 1)[1]]
-    if not folders:
+    """Every leaderboard published by committed batches.
+
+    Board folders of attempts that failed before their commit are left out by a semi-join
+    of each board row's folder name with the commit log, so the log (one row per batch)
+    never passes through the driver.
+    """
+    committed = totals_table(spark, out_dir).commit_log().select(
+        F.get(F.split(F.col("meta"), ","), 1).alias("board_dir"))
+    try:
+        boards = spark.read.schema(BOARD_SCHEMA).parquet(f"{out_dir}/leaderboards/*")
+    except AnalysisException:
         return spark.createDataFrame([], BOARD_SCHEMA)
-    return spark.read.schema(BOARD_SCHEMA).parquet(
-        *[f"{out_dir}/leaderboards/{name}" for name in folders])
+    folder = F.element_at(F.split(F.input_file_name(), "/"), -2)
+    tagged = boards.withColumn("board_dir", folder)
+    return tagged.join(committed, "board_dir", "left_semi").select(*boards.columns)
 
 
 def run_windows(spark: SparkSession, relay_path: str, out_dir: str, final: bool = True,

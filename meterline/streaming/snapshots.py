@@ -37,13 +37,16 @@ class SnapshotTable:
         return raw.select(F.get(parts, 0).cast("long").alias("batch_id"),
                           F.get(parts, 1).alias("version"), F.get(parts, 2).alias("meta"))
 
-    def commits(self) -> list[tuple[int, str, str]]:
-        """All commits as ``(batch_id, version, meta)``, oldest first (one row per batch)."""
+    def commit_log(self) -> DataFrame:
+        """All commits as rows ``batch_id, version, meta`` (one per batch), as a DataFrame.
+
+        The log grows by one row per micro-batch for the life of a stream, so it is read
+        as a distributed table rather than collected.
+        """
         commits = self._commits()
         if commits is None:
-            return []
-        return [(int(r["batch_id"]), r["version"], r["meta"] or "")
-                for r in commits.orderBy("batch_id").collect()]
+            return self.spark.createDataFrame([], "batch_id bigint, version string, meta string")
+        return commits
 
     def last_commit(self) -> tuple[int, str, str] | None:
         """``(batch_id, version folder, meta)`` of the newest commit, or None."""

@@ -74,3 +74,17 @@ def test_totals_batch_prints_newest_board(spark, scratch, capsys):
     assert printed.index("ann") < printed.index("bo")
     totals = {r["screen_name"]: r["total"] for r in reach_streams.read_totals(spark, scratch).collect()}
     assert totals == {"ann": 12, "bo": 9}
+
+
+def test_boards_of_uncommitted_attempts_are_not_read(spark, scratch):
+    import datetime as dt
+    # Made-up closed windows, then a board folder left behind by an attempt that never
+    # committed.
+    end = dt.datetime(2019, 10, 7, 12, 0, 0)
+    windows = spark.createDataFrame([(end - dt.timedelta(seconds=300), end, "ann", 5)],
+                                    reach_streams.WINDOW_SCHEMA)
+    assert reach_streams.merge_window_batch(spark, scratch, windows, 0, k=2)
+    stray = spark.createDataFrame([(end, 1, "ghost", 99)], reach_streams.BOARD_SCHEMA)
+    stray.write.parquet(f"{scratch}/leaderboards/b00000000000000000001-deadbeef")
+    rows = [tuple(r) for r in reach_streams.read_leaderboards(spark, scratch).collect()]
+    assert rows == [(end, 1, "ann", 5)]
