@@ -185,6 +185,47 @@ def cell_hour_gaps(cell_hours: DataFrame) -> DataFrame:
     return gaps.filter(F.col("n_hours") > 0)
 
 
+def surge_persistence(cell_hours: DataFrame, k: int = 20) -> DataFrame:
+    """How long each of the ``k`` top date-hour surges lasts in its cell.
+
+    For every surge of :func:`dropoff_surges` (date-hour baseline), ``n_following_hours``
+    counts the clock hours right after it in which the same cell stays above its own
+    date-hour mean without a break, and ``run_end`` is the start of the last hour of
+    that run (the surge hour itself when the next hour is not above the mean; an idle
+    hour never is). Returns the surge columns plus those two.
+
+    Runs are found as islands of consecutive above-mean hours (hour index minus its row
+    number within the cell), computed only for the ``k`` surge cells: the cell list is
+    broadcast, its size bounded by ``k``. The ratio stage is shared by both uses, so the
+    trips are aggregated once.
+    """
+    hour_group = Window.partitionBy("dropoff_date", "hour")
+    rated = cell_hours.withColumn("ratio", F.col("n") / F.avg("n").over(hour_group))
+    best = top_k(rated, k, _surge_order()).select("rank", "grid_cell", "hour", "dropoff_date",
+                                                  "ratio", "n", "pois")
+    hour_start = F.timestamp_add("HOUR", F.col("hour"),
+                                 F.col("dropoff_date").cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    above = (rated.filter(F.col("ratio") > 1)
+             .join(F.broadcast(best.select("grid_cell").distinct()), "grid_cell", "left_semi")
+             .select("grid_cell", "dropoff_date", "hour",
+                     F.timestamp_diff("HOUR", epoch, hour_start).alias("hour_no")))
+    in_cell = Window.partitionBy("grid_cell").orderBy("hour_no")
+    islands = above.withColumn("island", F.col("hour_no") - F.row_number().over(in_cell))
+    runs = islands.withColumn(
+        "last_no", F.max("hour_no").over(Window.partitionBy("grid_cell", "island")))
+    runs = runs.select("grid_cell", "dropoff_date", "hour",
+                       (F.col("last_no") - F.col("hour_no")).alias("n_following_hours"),
+                       F.timestamp_add("HOUR", F.col("last_no"), epoch).alias("run_end"))
+    joined = best.join(runs, ["grid_cell", "dropoff_date", "hour"], "left")
+    own_hour = F.timestamp_add("HOUR", F.col("hour"), F.col("dropoff_date").cast("timestamp_ntz"))
+    return joined.select(
+        "rank", "grid_cell", "hour", "dropoff_date", "ratio", "n",
+        F.coalesce(F.col("n_following_hours"), F.lit(0)).cast("long").alias("n_following_hours"),
+        F.coalesce(F.col("run_end"), own_hour).alias("run_end"),
+    )
+
+
 def busiest_cell_hours(cell_hours: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` cell-hours with the largest raw counts."""
     order = [F.desc("n"), F.asc("grid_cell"), F.asc("dropoff_date"), F.asc("hour")]

@@ -122,3 +122,9 @@ def cell_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Idle-hour runs inside each POI cell's active span of drop-offs."""
     return geo.cell_hour_gaps(geo.cell_hour_dropoffs(_trips(spark, data_dir), _index(spark, data_dir)))
 
+
+def surge_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours each of the 20 top surges stays above its date-hour mean."""
+    return geo.surge_persistence(
+        geo.cell_hour_dropoffs(_trips(spark, data_dir), _index(spark, data_dir)), 20)
+
