@@ -154,7 +154,7 @@ def merge_window_batch(spark: SparkSession, out_dir: str, windows: DataFrame, ba
     Returns False when the batch was already merged.
     """
     totals = totals_table(spark, out_dir)
-    last = totals.last_commit()
+    last = totals.writer_last_commit()
     if last is not None and batch_id <= last[0]:
         return False
     step = (epoch_micros(F.col("window_end")) / F.lit(slide_s * MICROS)).cast("long")
@@ -167,7 +167,7 @@ def merge_window_batch(spark: SparkSession, out_dir: str, windows: DataFrame, ba
     step_to = max(int(span["hi"]), step_from)
     board_dir = ""
     if publish:
-        base = totals.read().select("screen_name", F.col("total").alias("value"))
+        base = totals.read(last).select("screen_name", F.col("total").alias("value"))
         clamped = changes.withColumn("step", F.greatest(F.col("step"), F.lit(step_from)))
         boards = top_k_timeline(clamped, "screen_name", step_from, step_to, k, base=base)
         board_dir = f"b{batch_id:020d}-{uuid.uuid4().hex[:8]}"

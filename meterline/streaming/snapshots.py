@@ -5,6 +5,11 @@ a commit marker naming the batch and that folder. Readers use the newest committ
 version. A batch whose id is already committed is skipped, so replaying it after a
 failure changes nothing; a version folder left behind by a failed attempt is simply
 never committed. Nothing is deleted.
+
+Only the process running a table's stream merges into it. That writer reads the commit
+markers once, when it first merges in a process, and from then on knows the newest
+commit from its own merges, so a micro-batch does not re-read a log that grows by one
+marker per batch. Readers always read the markers afresh.
 """
 
 from __future__ import annotations
@@ -16,6 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+# Newest commit per table path, as known to the writer in this process.
+_WRITER_NEWEST: dict[str, tuple[int, str, str] | None] = {}
+
+
 class SnapshotTable:
     """Versioned table at ``path`` keyed by ``key`` with one numeric ``value`` column."""
 
@@ -56,9 +65,17 @@ class SnapshotTable:
         row = commits.orderBy(F.desc("batch_id")).first()
         return None if row is None else (int(row["batch_id"]), row["version"], row["meta"] or "")
 
-    def read(self) -> DataFrame:
-        """The newest committed version (empty before the first commit)."""
-        last = self.last_commit()
+    def writer_last_commit(self) -> tuple[int, str, str] | None:
+        """:meth:`last_commit` for the process that merges into the table: the markers are
+        read on the first call only; later merges by this process keep it current."""
+        if self.path not in _WRITER_NEWEST:
+            _WRITER_NEWEST[self.path] = self.last_commit()
+        return _WRITER_NEWEST[self.path]
+
+    def read(self, commit: tuple[int, str, str] | None = None) -> DataFrame:
+        """The newest committed version (empty before the first commit), or the version of
+        ``commit`` when the caller already knows it."""
+        last = commit if commit is not None else self.last_commit()
         if last is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{last[1]}")
@@ -70,10 +87,10 @@ class SnapshotTable:
         ``mode='replace'`` overwrites the value of each updated key. ``meta`` is a short
         text stored with the commit (for example where a batch's side outputs went).
         """
-        last = self.last_commit()
+        last = self.writer_last_commit()
         if last is not None and batch_id <= last[0]:
             return False
-        current = self.read()
+        current = self.read(last)
         sums = updates.groupBy(self.key).agg(F.sum(self.value).alias("_u"))
         joined = current.join(sums, self.key, "full_outer")
         if mode == "add":
@@ -90,4 +107,5 @@ class SnapshotTable:
                                             "value string")
         marker.coalesce(1).write.mode("errorifexists").text(
             f"{self.path}/_commits/{batch_id:020d}-{uuid.uuid4().hex[:8]}")
+        _WRITER_NEWEST[self.path] = (batch_id, version, meta)
         return True

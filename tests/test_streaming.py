@@ -10,6 +10,7 @@ from meterline.operators import posts, reach
 from meterline.sources.tables import read_post_feed, read_relay_lines, table_path
 from meterline.streaming import posts as post_streams
 from meterline.streaming import reach as reach_streams
+from meterline.streaming import snapshots
 from meterline.streaming.snapshots import SnapshotTable
 
 
@@ -56,6 +57,9 @@ def test_snapshot_merge_repeated_batch_is_a_no_op(spark, scratch):
     assert table.merge(batch1, 1)
     assert not table.merge(batch1, 1)
     assert not table.merge(batch0, 0)
+    # A restarted writer knows nothing yet and finds the commits in the markers.
+    snapshots._WRITER_NEWEST.clear()
+    assert not table.merge(batch1, 1)
     assert {r["screen_name"]: r["total"] for r in table.read().collect()} == {"a": 7, "b": 1, "c": 4}
 
 
