@@ -78,11 +78,19 @@ def leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.leaderboard_history(_records(spark, data_dir), 20)
 
 
+def _keyword_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    kept = posts.track_keywords(posts.extract_posts(_feed(spark, data_dir)), ["data"])
+    return kept.select("screen_name", "followers", F.col("received_at"))
+
+
 def keyword_reach_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 authors by running reach of keyword posts from raw post JSON."""
-    kept = posts.track_keywords(posts.extract_posts(_feed(spark, data_dir)), ["data"])
-    records = kept.select("screen_name", "followers", F.col("received_at"))
-    return reach.reach_leaderboard(reach.running_reach(records), 20)
+    return reach.reach_leaderboard(reach.running_reach(_keyword_records(spark, data_dir)), 20)
+
+
+def keyword_leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every top 20 of keyword-post reach, one per 20-second slide, from raw post JSON."""
+    return reach.leaderboard_history(_keyword_records(spark, data_dir), 20)
 
 
 def author_follower_drift(spark: SparkSession, data_dir: str) -> DataFrame:
