@@ -171,8 +171,7 @@ def cell_hour_gaps(cell_hours: DataFrame) -> DataFrame:
     so no idle hour is generated and a cell's window holds at most one row per hour of
     the covered period, whatever the number of trips.
     """
-    hour_start = F.timestamp_add("HOUR", F.col("hour"), F.col("dropoff_date").cast("timestamp_ntz"))
-    active = cell_hours.select("grid_cell", hour_start.alias("active_hour")).distinct()
+    active = cell_hours.select("grid_cell", _hour_start().alias("active_hour")).distinct()
     previous = F.lag("active_hour").over(Window.partitionBy("grid_cell").orderBy("active_hour"))
     steps = active.select("grid_cell", "active_hour", previous.alias("previous_hour"))
     n_hours = F.timestamp_diff("HOUR", F.col("previous_hour"), F.col("active_hour")) - 1
@@ -203,8 +202,7 @@ def surge_persistence(cell_hours: DataFrame, k: int = 20) -> DataFrame:
     rated = cell_hours.withColumn("ratio", F.col("n") / F.avg("n").over(hour_group))
     best = top_k(rated, k, _surge_order()).select("rank", "grid_cell", "hour", "dropoff_date",
                                                   "ratio", "n", "pois")
-    hour_start = F.timestamp_add("HOUR", F.col("hour"),
-                                 F.col("dropoff_date").cast("timestamp_ntz"))
+    hour_start = _hour_start()
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     above = (rated.filter(F.col("ratio") > 1)
              .join(F.broadcast(best.select("grid_cell").distinct()), "grid_cell", "left_semi")
@@ -218,14 +216,18 @@ def surge_persistence(cell_hours: DataFrame, k: int = 20) -> DataFrame:
                        (F.col("last_no") - F.col("hour_no")).alias("n_following_hours"),
                        F.timestamp_add("HOUR", F.col("last_no"), epoch).alias("run_end"))
     joined = best.join(runs, ["grid_cell", "dropoff_date", "hour"], "left")
-    own_hour = F.timestamp_add("HOUR", F.col("hour"), F.col("dropoff_date").cast("timestamp_ntz"))
     return joined.select(
         "rank", "grid_cell", "hour", "dropoff_date", "ratio", "n",
         F.coalesce(F.col("n_following_hours"), F.lit(0)).cast("long").alias("n_following_hours"),
-        F.coalesce(F.col("run_end"), own_hour).alias("run_end"),
+        F.coalesce(F.col("run_end"), _hour_start()).alias("run_end"),
     )
 
 
+def _hour_start() -> Column:
+    """Start of the clock hour ``hour`` of ``dropoff_date``, as ``timestamp_ntz``."""
+    return F.timestamp_add("HOUR", F.col("hour"), F.col("dropoff_date").cast("timestamp_ntz"))
+
+
 def busiest_cell_hours(cell_hours: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` cell-hours with the largest raw counts."""
     order = [F.desc("n"), F.asc("grid_cell"), F.asc("dropoff_date"), F.asc("hour")]
