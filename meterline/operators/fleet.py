@@ -159,3 +159,28 @@ def repeat_rows_per_taxi(trips: DataFrame) -> DataFrame:
         round_half_even_2((repeats / F.col("n_rows")) * F.lit(100.0)).alias("repeat_pct"),
     )
 
+
+def speed_outliers(trips: DataFrame, max_mph: float = 100.0) -> DataFrame:
+    """Per taxi, trips whose implied speed no city taxi reaches: a meter or GPS fault that
+    the all-zero position test does not catch.
+
+    The implied speed is ``trip_distance / (trip_time_in_secs / 3600)`` in miles per hour,
+    defined for trips with a positive metered time and a known distance (``n_timed``).
+    Returns ``medallion, n_trips, n_timed, n_too_fast`` (speed above ``max_mph``),
+    ``too_fast_pct`` (share of the timed trips, rounded like the failure rates; null when
+    none is timed) and ``max_mph`` (highest implied speed, null when none is timed).
+    Every aggregate combines map-side.
+    """
+    timed = (F.col("trip_time_in_secs") > 0) & F.col("trip_distance").isNotNull()
+    mph = F.col("trip_distance") / (F.col("trip_time_in_secs") / F.lit(3600.0))
+    per_taxi = trips.groupBy("medallion").agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.count_if(F.coalesce(timed, F.lit(False))).alias("n_timed"),
+        F.count_if(F.coalesce(timed & (mph > F.lit(max_mph)), F.lit(False))).alias("n_too_fast"),
+        F.max(F.when(timed, mph)).alias("max_mph"),
+    )
+    pct = F.when(F.col("n_timed") > 0,
+                 round_half_even_2((F.col("n_too_fast") / F.col("n_timed")) * F.lit(100.0)))
+    return per_taxi.select("medallion", "n_trips", "n_timed", "n_too_fast",
+                           pct.alias("too_fast_pct"), "max_mph")
+

@@ -104,3 +104,8 @@ def taxi_repeat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly repeated trip rows per taxi and their share of its rows."""
     return fleet.repeat_rows_per_taxi(_trips(spark, data_dir))
 
+
+def trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per taxi, trips faster than 100 mph by metered time and distance, and their share."""
+    return fleet.speed_outliers(_trips(spark, data_dir), 100.0)
+

@@ -284,3 +284,14 @@ def test_top_k_timeline_equals_brute_force(spark):
                 totals[key] = totals.get(key, 0) + delta
         best = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
         assert sorted(got.get(step, [])) == [(i + 1, key, v) for i, (key, v) in enumerate(best)]
+
+
+def test_speed_outliers(spark):
+    # Made-up trips: 10 miles in 3 minutes (200 mph), 2 miles in 10 minutes (12 mph), an
+    # untimed trip, one without a distance, and a taxi with no timed trip at all.
+    trips = spark.createDataFrame(
+        [("M1", 180.0, 10.0), ("M1", 600.0, 2.0), ("M1", 0.0, 5.0), ("M1", 60.0, None),
+         ("M2", 0.0, 1.0)],
+        "medallion string, trip_time_in_secs double, trip_distance double")
+    got = {r["medallion"]: tuple(r)[1:] for r in fleet.speed_outliers(trips, 100.0).collect()}
+    assert got == {"M1": (4, 2, 1, 50.0, 200.0), "M2": (1, 0, 0, None, None)}
