@@ -63,12 +63,12 @@ def occupied_cells(trips: DataFrame, precision: int = 2) -> DataFrame:
                            "cell_lon", "cell_lat")
 
 
-def _timed_dropoff_cells(trips: DataFrame) -> DataFrame:
+def _timed_dropoff_cells(trips: DataFrame, precision: int = 3) -> DataFrame:
     located = located_dropoffs(trips).filter(F.col("dropoff_datetime").isNotNull())
     return located.select(
         "dropoff_datetime",
-        round_half_up(F.col("dropoff_latitude"), 3).alias("cell_lat"),
-        round_half_up(F.col("dropoff_longitude"), 3).alias("cell_lon"),
+        round_half_up(F.col("dropoff_latitude"), precision).alias("cell_lat"),
+        round_half_up(F.col("dropoff_longitude"), precision).alias("cell_lon"),
     )
 
 
@@ -127,6 +127,27 @@ def cell_clock_dropoffs(trips: DataFrame, pois_index: DataFrame, grain: str = "h
     return rows.select("grid_cell", "dropoff_date", name, "n", "pois")
 
 
+def category_dropoffs(trips: DataFrame, pois: DataFrame, precision: int = 3) -> DataFrame:
+    """Drop-offs per POI category, calendar date and hour of day.
+
+    A located, timed drop-off counts once for every distinct category among the POI rows
+    of its grid cell (a null category is a category of its own). Returns ``category,
+    dropoff_date, hour, n_cells`` (cells of that category with a drop-off then) and
+    ``n_trips``. Trips are counted per cell and hour before they meet the (cell, category)
+    pairs, so the join sees one row per active cell-hour, never one per trip.
+    """
+    located = pois.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    categories = located.select(round_half_up(F.col("lat"), precision).alias("cell_lat"),
+                                round_half_up(F.col("lon"), precision).alias("cell_lon"),
+                                "category").distinct()
+    cells = _timed_dropoff_cells(trips, precision)
+    keys = [expr.alias(name) for name, expr in _day_hour_keys().items()]
+    counts = cells.groupBy(*CELL_KEYS, *keys).agg(F.count(F.lit(1)).alias("n_trips"))
+    joined = counts.join(categories, CELL_KEYS, "inner")
+    return joined.groupBy("category", "dropoff_date", "hour").agg(
+        F.count(F.lit(1)).alias("n_cells"), F.sum("n_trips").alias("n_trips"))
+
+
 def hourly_baseline(cell_hours: DataFrame) -> DataFrame:
     """Mean cell-hour count across the active POI cells of each date and hour."""
     return cell_hours.groupBy("dropoff_date", "hour").agg(F.avg("n").alias("avg_n"))

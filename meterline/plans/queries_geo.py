@@ -128,3 +128,9 @@ def surge_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.surge_persistence(
         geo.cell_hour_dropoffs(_trips(spark, data_dir), _index(spark, data_dir)), 20)
 
+
+def poi_category_dropoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-offs per POI category, date and hour, each trip once per category in its cell."""
+    pois = read_poi_places(spark, table_path(data_dir, "poi_places"))
+    return geo.category_dropoffs(_trips(spark, data_dir), pois)
+
