@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
+
 from meterline.operators import fleet, text
 from meterline.sources.tables import read_corpus_lines, read_taxi_trips, table_path
 
 
-def test_approx_drivers_per_taxi_within_five_percent(spark, data_root):
-    trips = read_taxi_trips(spark, table_path(os.path.join(data_root, "sf0.01"), "taxi_trips"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_drivers_per_taxi_within_five_percent(spark, data_root, folder):
+    trips = read_taxi_trips(spark, table_path(os.path.join(data_root, folder), "taxi_trips"))
     exact = {r["medallion"]: r["n_drivers"] for r in fleet.drivers_per_taxi(trips).collect()}
     est = {r["medallion"]: r["n_drivers_est"] for r in fleet.approx_drivers_per_taxi(trips).collect()}
     assert set(est) == set(exact)
@@ -36,8 +39,9 @@ def check_vocabulary(estimated, counts, k):
     assert [r["position"] for r in ordered] == list(range(len(rows)))
 
 
-def test_approx_vocabulary(spark, data_root):
-    lines = read_corpus_lines(spark, table_path(os.path.join(data_root, "sf0.01"), "corpus_lines"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_vocabulary(spark, data_root, folder):
+    lines = read_corpus_lines(spark, table_path(os.path.join(data_root, folder), "corpus_lines"))
     counts = text.word_counts(lines)
     check_vocabulary(text.approx_vocabulary(lines, 5000), counts, 5000)
 
