@@ -60,8 +60,9 @@ def field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
-def with_fields(lines: DataFrame, name: str = "f") -> DataFrame:
-    """``lines`` plus the array column ``name`` of the line's fields, split once per line.
+def with_fields(lines: DataFrame, name: str = "f", fields: Column | None = None) -> DataFrame:
+    """``lines`` plus the array column ``name`` of the line's fields, split once per line
+    (at every comma, or by the ``fields`` expression when given).
 
     The array comes from a one-row ``inline`` generator rather than a projection. Catalyst
     pushes a filter through a projection by substituting the projected expression into
@@ -69,7 +70,8 @@ def with_fields(lines: DataFrame, name: str = "f") -> DataFrame:
     fields would split the line eight times. A filter above a generator reads the
     generated column instead; the generator stays inside whole-stage code generation.
     """
-    return lines.select("*", F.inline(F.array(F.struct(all_fields(F.col("line")).alias(name)))))
+    split = all_fields(F.col("line")) if fields is None else fields
+    return lines.select("*", F.inline(F.array(F.struct(split.alias(name)))))
 
 
 def trip_line_field_counts(lines: DataFrame) -> DataFrame:
@@ -91,8 +93,8 @@ def parse_zero_fill(lines: DataFrame) -> DataFrame:
     Returns ``line_id, n_fields, medallion, hack_license, pickup_datetime`` and the seven
     numeric fields as doubles, zero-filled from the first parse failure on.
     """
-    rows = _data_lines(lines).select("line_id", fields_without_trailing_empties(F.col("line"))
-                                     .alias("f"))
+    rows = with_fields(_data_lines(lines), "f",
+                       fields_without_trailing_empties(F.col("line"))).select("line_id", "f")
     f = F.col("f")
     # Parse each number once; the zero-fill step then only refers to the parsed columns,
     # which keeps the generated code small.
