@@ -4,15 +4,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import language_id, packing, quality_rules, token_counts, toxicity
+from meterline.llm import (
+    fingerprints,
+    language_id,
+    mixing,
+    packing,
+    quality_rules,
+    token_counts,
+    toxicity,
+    web_archive,
+)
 from meterline.llm.texts import fold
+from meterline.session import new_run_dir
 from meterline.sources.tables import table_path
 
 
-def _table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+def _table(spark: SparkSession, data_dir: str, name: str, *columns: str | Column) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name)).select(*columns)
 
 
@@ -58,3 +68,35 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = token_counts.with_token_counts(docs, _tokenizer("byte_bpe_50k.json"))
     return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                           "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mixture of sources weighing 1, 2, 3, 1, ... takes of each document."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "source", "text")
+    return mixing.mix(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited text that ends as the next document
+    begins, with their likeness."""
+    docs = _table(spark, data_dir, "documents", "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = fingerprints.with_next(fingerprints.with_signature(docs, "text", "own"), "doc_id", ["text", "own"])
+    n = F.char_length("text")
+    edited = F.concat(F.substring("text", F.lit(1), n - F.floor(n / 2).cast("int")),
+                      F.substring("next_text", F.lit(1), F.floor(n / 2).cast("int")))
+    pairs = pairs.select("doc_id", n.cast("long").alias("n_chars"), "own", "next_own", edited.alias("edited"))
+    done = fingerprints.with_signature(pairs, "edited", "edited_own")
+    return done.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited"), 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("own")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_own")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("edited_own")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.col("next_own")).alias("near_next"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of every page, read back from an archive written for it."""
+    path = new_run_dir(spark, "web-archive")
+    web_archive.write_archive(_table(spark, data_dir, "pages", "page_id", "url", "html"), path)
+    return web_archive.read_archive(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
