@@ -11,6 +11,7 @@ from meterline.llm import (
     fingerprints,
     language_id,
     mixing,
+    near_duplicates,
     packing,
     quality_rules,
     token_counts,
@@ -100,3 +101,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     web_archive.write_archive(_table(spark, data_dir, "pages", "page_id", "url", "html"), path)
     return web_archive.read_archive(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-equal documents that each document belongs to, at a similarity of 0.85."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    return near_duplicates.near_duplicates(docs, percent=85)

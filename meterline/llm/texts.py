@@ -80,3 +80,34 @@ def letter_runs(texts: list[str]) -> LetterRuns:
     first = np.flatnonzero(~letters[at - 1])
     ends = np.cumsum([len(t) + 1 for t in lowered])
     return LetterRuns(points, at, first, np.searchsorted(ends, at[first], side="left"))
+
+
+@dataclass
+class WordRuns:
+    """Words of a list of texts: ``hashes`` (64 bits, A-Z lower-cased) and ``doc``, the text
+    each belongs to. Unlike Python's own hash they are the same in every process."""
+
+    hashes: np.ndarray
+    doc: np.ndarray
+
+
+def mix_bits(x: np.ndarray) -> np.ndarray:
+    """Spread each unsigned 64-bit number over all its bits."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def word_runs(texts: list[bytes]) -> WordRuns:
+    joined = np.frombuffer(b"\n".join(texts).lower() + b"\n", np.uint8)
+    inside = (joined != 0x20) & ((joined < 0x09) | (joined > 0x0D))
+    at = np.flatnonzero(inside)
+    if not len(at):
+        return WordRuns(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    first = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+    sizes = np.diff(first, append=len(at))
+    powers = np.cumprod(np.full(sizes.max(), 0x9E3779B97F4A7C15, np.uint64))
+    place = np.arange(len(at)) - np.repeat(first, sizes)
+    hashes = np.add.reduceat((joined[at].astype(np.uint64) + np.uint64(1)) * powers[place], first)
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    return WordRuns(mix_bits(hashes), np.searchsorted(ends, at[first], side="right"))
