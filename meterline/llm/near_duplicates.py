@@ -191,3 +191,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component = F.coalesce("_component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
                       F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies: that with the smallest id.
+
+    Rows that share an id are one document. A row without an id goes by its text."""
+    by_text = -1 - F.shiftrightunsigned(F.xxhash64(F.coalesce(text_col, F.lit(""))), 1)
+    keyed = docs.withColumn("_key", F.coalesce(F.col(id_col).cast("long"), by_text))
+    found = near_duplicates(keyed.select("_key", F.col(text_col).alias("_text")), "_key", "_text", percent)
+    kept = found.where("kept").select(F.col("doc_id").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterline.llm import (
     fingerprints,
     language_id,
+    language_model,
     mixing,
     near_duplicates,
     packing,
@@ -107,3 +108,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-equal documents that each document belongs to, at a similarity of 0.85."""
     docs = _table(spark, data_dir, "documents", "doc_id", "text")
     return near_duplicates.near_duplicates(docs, percent=85)
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of every document under a model learnt from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    scored = language_model.score(docs, docs.where(fold("doc_id", 7) != 2))
+    return scored.withColumn("held_out", fold("doc_id", 7) == 2)
