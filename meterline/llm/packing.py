@@ -28,6 +28,13 @@ PAIR_COST = 1 / 2048
 MAX_CACHED_WORDS = 1_000_000
 
 
+def split_stop(word: bytes) -> tuple[bytes, ...]:
+    """A word and the full stops or commas after its last ASCII letter or digit. They are
+    tokens of their own there, so the word needs encoding only once with and without."""
+    stem = word.rstrip(b".,")
+    return (stem, word[len(stem):]) if len(stem) < len(word) and stem[-1:].isalnum() else (word,)
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words.
 
@@ -46,9 +53,11 @@ class WordEncoder:
         words = [t.split() if ok else [] for t, ok in zip(lowered, plain, strict=True)]
         if len(self.known) > self.limit:
             self.known = {}
-        new = list({w for ws in words for w in ws if w not in self.known})
+        split = {w: split_stop(w) for ws in words for w in ws if w not in self.known}
+        new = list({part for parts in split.values() for part in parts if part not in self.known})
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+        self.known.update((w, self.known[parts[0]] + self.known[parts[1]]) for w, parts in split.items() if len(parts) == 2)
         look = self.known.__getitem__
         return [b"".join(map(look, ws)) if ok else self._whole(t)
                 for t, ws, ok in zip(texts, words, plain, strict=True)]
