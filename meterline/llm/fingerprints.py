@@ -10,6 +10,8 @@ sorted arrays of longs within its row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,12 +81,14 @@ def as_text(signature: Column) -> Column:
     return F.array_join(F.transform(signature, lambda x: F.lpad(F.hex(x), 8, "0")), "")
 
 
-def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, id_col: str, columns: list[str],
+              derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """``docs`` with ``next_<column>`` of the row that follows by ascending integer id, and
     of the first row after the last. Null ids come first; equal ids go by ``columns``.
 
     Ids are grouped by range. A copy of each group's first row goes to the group before
-    it, so the order is found group by group, without one task that sees all rows."""
+    it, so the order is found group by group, without one task that sees all rows. ``derive``
+    may add costly columns, also to ``columns``; it runs once a row, after the groups are known."""
     low, high = docs.agg(F.min(id_col), F.max(id_col)).first()
     low, high = low or 0, high or 0
     width = max(GROUP_IDS, -(-(high - low + 1) // MAX_GROUPS))
@@ -96,7 +100,7 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     heads = own.groupBy("_group").agg(first.alias("_f")).select(
         F.col("_f._first").alias("_first"), F.coalesce(F.lag("_group").over(everywhere), last).alias("_group"))
     guests = docs.join(F.broadcast(heads), F.col(id_col).eqNullSafe(F.col("_first"))).drop("_first")
-    both = own.unionByName(guests.withColumn("_guest", F.lit(1)))
+    both = derive(own.unionByName(guests.withColumn("_guest", F.lit(1))))
     order = Window.partitionBy("_group").orderBy("_guest", F.col(id_col).asc_nulls_first(), *columns)
     return both.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where(
         "_guest = 0").drop("_group", "_guest")

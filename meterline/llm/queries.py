@@ -82,7 +82,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited text that ends as the next document
     begins, with their likeness."""
     docs = _table(spark, data_dir, "documents", "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = fingerprints.with_next(fingerprints.with_signature(docs, "text", "own"), "doc_id", ["text", "own"])
+    pairs = fingerprints.with_next(docs, "doc_id", ["text", "own"],
+                                   lambda rows: fingerprints.with_signature(rows, "text", "own"))
     n = F.char_length("text")
     edited = F.concat(F.substring("text", F.lit(1), n - F.floor(n / 2).cast("int")),
                       F.substring("next_text", F.lit(1), F.floor(n / 2).cast("int")))
