@@ -99,12 +99,12 @@ def host_rates(measured: DataFrame, host_col: str) -> DataFrame:
     n, k = F.col("n_docs"), F.col("n_failed")
     sums = hosts.agg(F.sum(n).alias("n"), F.sum(k).alias("k"), F.count("*").alias("h"),
                      F.sum(k * k / n).alias("kk"), F.sum(n * n).cast("double").alias("nn"))
-    # Moments of the beta-binomial: rho is the correlation of documents of one host.
+    # Mean squares between and within hosts give rho, the correlation of documents of one host.
     mean = F.col("k") / F.col("n")
-    within = mean * (1 - mean)
-    between = F.col("kk") - F.col("n") * mean * mean - (F.col("h") - 1) * within
-    spread = within * (F.col("n") - F.col("nn") / F.col("n") - F.col("h") + 1)
-    rho = F.least(F.greatest(F.try_divide(between, spread), F.lit(1e-4)), F.lit(0.99))
+    between = F.try_divide(F.col("kk") - F.col("n") * mean * mean, F.col("h") - 1)
+    within = F.try_divide(F.col("k") - F.col("kk"), F.col("n") - F.col("h"))
+    size = F.try_divide(F.col("n") - F.col("nn") / F.col("n"), F.col("h") - 1)
+    rho = F.least(F.greatest(F.try_divide(between - within, between + (size - 1) * within), F.lit(1e-4)), F.lit(0.99))
     prior = sums.select(mean.alias("_mean"), F.coalesce(rho, F.lit(1e-4)).alias("_rho"))
     strength = (1 - F.col("_rho")) / F.col("_rho")
     # The prior is a single row.
