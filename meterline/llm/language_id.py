@@ -193,5 +193,6 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
                 [pa.array(best, pa.string()), pa.array(share, pa.float64()),
                  pa.array(spans, pa.list_(pa.struct(fields)))], ["lang_pred", "lang_score", "lang_spans"])
 
-    found = docs.withColumn("_l", predict(F.col(text_col)))
+    # Marked so that a filter on the language doesn't run it a second time.
+    found = docs.withColumn("_l", predict.asNondeterministic()(F.col(text_col)))
     return found.withColumns({c: F.col(f"_l.{c}") for c in ("lang_pred", "lang_score", "lang_spans")}).drop("_l")

@@ -73,6 +73,10 @@ def _measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([pa.array(c) for c in table.T], _MEASURES)
 
 
+#: Marked so that a filter on the verdict doesn't run it a second time.
+_measures = _measures.asNondeterministic()
+
+
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the five measures and two verdicts: ``base_failed`` (too few words, or
     too many repeated ones) and ``suspect`` (that, or dense symbols or repeated lines).
