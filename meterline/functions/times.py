@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly `yyyy-MM-dd HH:mm:ss`, ASCII digits only.
-TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -27,7 +27,9 @@ def parse_timestamp(text: Column) -> Column:
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``, independent of time zone."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts)
+    # A difference of timestamps would pass through the session's time zone; date and clock don't.
+    seconds = F.unix_date(F.to_date(ts)).cast("long") * 86_400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
 
 
 def from_epoch_micros(micros: Column) -> Column:

@@ -116,13 +116,17 @@ def cell_clock_dropoffs(trips: DataFrame, pois_index: DataFrame, grain: str = "h
     Morning and evening share a row: ``11`` covers 11:xx and 23:xx.
     """
     if grain == "hour":
-        name, pattern = "clock_hour", "hh"
+        name = "clock_hour"
     elif grain == "minute":
-        name, pattern = "clock_minute", "hh:mm"
+        name = "clock_minute"
     else:
         raise ValueError("grain must be 'hour' or 'minute'")
-    keys = {"dropoff_date": F.to_date("dropoff_datetime"),
-            name: F.date_format("dropoff_datetime", pattern)}
+    # Formatting a timestamp would pass through the session's time zone; its parts don't.
+    two_digits = lambda number: F.lpad(number.cast("string"), 2, "0")
+    label = two_digits((F.hour("dropoff_datetime") + 11) % 12 + 1)
+    if grain == "minute":
+        label = F.concat(label, F.lit(":"), two_digits(F.minute("dropoff_datetime")))
+    keys = {"dropoff_date": F.to_date("dropoff_datetime"), name: label}
     rows = cell_trip_counts(trips, pois_index, keys)
     return rows.select("grid_cell", "dropoff_date", name, "n", "pois")
 

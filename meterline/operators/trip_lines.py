@@ -37,7 +37,7 @@ def all_fields(line: Column) -> Column:
 
 def fields_without_trailing_empties(line: Column) -> Column:
     """Split at every comma, then drop trailing empty fields."""
-    stripped = F.regexp_replace(line, ",+$", "")
+    stripped = F.regexp_replace(line, r",+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, ",", -1))
 
 
@@ -120,7 +120,9 @@ def parse_amount(text: Column) -> Column:
     """A money amount: number syntax, at most two decimals, fits decimal(12,2)."""
     exact = F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("decimal(38,10)")
     two = exact.try_cast("decimal(12,2)")
-    return F.when(text.rlike(NUMBER_PATTERN) & (exact == two), two)
+    # The cast rounds to ten decimals, so further ones are looked for in the text.
+    finer = text.rlike(r"\.\d{2}\d*[1-9]") & ~text.rlike("[eE]")
+    return F.when(text.rlike(NUMBER_PATTERN) & (exact == two) & ~finer, two)
 
 
 def parse_null_policy(lines: DataFrame) -> DataFrame:

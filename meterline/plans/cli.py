@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
         p = sub.add_parser(name)
         for arg in args:
             p.add_argument(arg)
+        if name == "reach-leaderboard":
+            p.add_argument("--seconds", type=float, help="keep running for so long; without it, stop at the end of input")
     ns = parser.parse_args(argv)
     spark = build_session(master=ns.master)
     if ns.job == "hourly-gps-errors":
@@ -60,8 +62,11 @@ def main(argv: list[str] | None = None) -> None:
         from meterline.streaming.posts import capture_keyword_posts
         capture_keyword_posts(spark, ns.post_feed, ns.out).show()
     elif ns.job == "reach-leaderboard":
-        from meterline.streaming.reach import reach_leaderboard_stream
-        reach_leaderboard_stream(spark, ns.relay_lines, ns.out, show=True).show()
+        from meterline.streaming import reach
+        if ns.seconds:
+            reach.run_live(reach.relay_stream(spark, ns.relay_lines), ns.out, ns.seconds)
+        else:
+            reach.consume(spark, ns.relay_lines, ns.out, show=20)
 
 
 if __name__ == "__main__":

@@ -18,8 +18,9 @@ from meterline.sources.tables import read_corpus_lines, read_poi_places, read_tr
 
 def read_scores(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
     """Read ``key TAB value`` lines back; the key is everything before the last tab."""
-    raw = spark.read.text(path)
-    return raw.select(F.regexp_extract("value", r"^(.*)\t[^\t]*$", 1).alias(key),
+    # Ids may hold a carriage return, which would end a line by default.
+    raw = spark.read.option("lineSep", "\n").text(path)
+    return raw.select(F.regexp_extract("value", r"(?s)^(.*)\t[^\t]*\z", 1).alias(key),
                       F.substring_index("value", "\t", -1).try_cast("double").alias(value))
 
 
@@ -50,11 +51,12 @@ def taxi_gps_errors(spark: SparkSession, lines_path: str, out_dir: str, k: int =
 def driver_earnings(spark: SparkSession, lines_path: str, out_dir: str, k: int = 10) -> DataFrame:
     """Earnings per minute per driver written to ``rates/``; the ``k`` best to ``top/``.
 
-    Lines without a driver field are dropped. Parsed amounts are summed as exact decimals.
+    Lines without a driver field are dropped. Parsed amounts are summed as exact decimals;
+    one of 10^18 or more adds nothing.
     """
     rows = trip_lines.parse_zero_fill(read_trip_lines(spark, lines_path))
     rows = rows.filter(F.col("hack_license").isNotNull()).withColumn(
-        "total_amount", F.col("total_amount").cast("decimal(28,10)"))
+        "total_amount", F.col("total_amount").try_cast("decimal(28,10)"))
     rates = fleet.driver_earnings_rate(rows)
     write_tsv(rates, "hack_license", decimal_text(F.col("per_minute")), f"{out_dir}/rates")
     best = fleet.top_earning_drivers(read_scores(spark, f"{out_dir}/rates", "hack_license",

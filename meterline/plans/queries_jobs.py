@@ -29,7 +29,7 @@ def driver_earnings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drivers_per_taxi_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten taxis with the most drivers from complete raw trip lines."""
-    return jobs.top_taxis_by_drivers(spark, table_path(data_dir, "trip_lines"), show=False)
+    return jobs.top_taxis_by_drivers(spark, table_path(data_dir, "trip_lines"))
 
 
 def weekly_hotspot_job(spark: SparkSession, data_dir: str) -> DataFrame:

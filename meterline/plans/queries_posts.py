@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import posts, reach
+from meterline.session import new_run_dir
 from meterline.sources.tables import read_post_feed, read_relay_lines, table_path
 
 # The slide boundary at which the single-boundary leaderboard queries are published.
@@ -28,8 +29,11 @@ def extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skipped deliveries with the reason."""
-    return posts.malformed_posts(_feed(spark, data_dir))
+    """Skipped deliveries with the reason, written to a quarantine table and read from it."""
+    path = new_run_dir(spark, "malformed-posts")
+    found = posts.malformed_posts(_feed(spark, data_dir))
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 def track_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.operators.reach import reach_leaderboard
 from meterline.session import new_run_dir
 from meterline.sources.tables import table_path
 from meterline.streaming import posts as post_streams
@@ -29,25 +30,29 @@ def stream_parse_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                                          new_run_dir(spark, "relay-records"))
 
 
+def _consumed(spark: SparkSession, data_dir: str, name: str) -> str:
+    out_dir = new_run_dir(spark, name)
+    reach_streams.consume(spark, table_path(data_dir, "relay_lines"), out_dir)
+    return out_dir
+
+
 def stream_windowed_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed sliding windows from the relay stream, flushed at the end of input."""
-    return reach_streams.run_windows(spark, table_path(data_dir, "relay_lines"),
-                                     new_run_dir(spark, "relay-windows"))
+    """Closed sliding windows from the relay stream, all closed at the end of input."""
+    return reach_streams.close_windows(spark, _consumed(spark, data_dir, "relay-windows"))
 
 
 def stream_running_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-author running totals kept by the relay stream."""
-    return reach_streams.run_totals(spark, table_path(data_dir, "relay_lines"),
-                                    new_run_dir(spark, "relay-totals"))
+    return reach_streams.read_totals(spark, _consumed(spark, data_dir, "relay-totals"))
 
 
 def running_reach_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals table built by merging closed windows, a few window files per batch."""
-    return reach_streams.run_totals(spark, table_path(data_dir, "relay_lines"),
-                                    new_run_dir(spark, "relay-merge"), max_files=4)
+    """Totals table built by merging closed windows batch by batch, in order of their end."""
+    out_dir = _consumed(spark, data_dir, "relay-merge")
+    return reach_streams.merge_windows(spark, reach_streams.close_windows(spark, out_dir), out_dir)
 
 
 def reach_leaderboard_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final top 20 of the live leaderboard job over the relay stream."""
-    return reach_streams.reach_leaderboard_stream(spark, table_path(data_dir, "relay_lines"),
-                                                  new_run_dir(spark, "relay-leaderboard"))
+    """The top 20 authors of the live leaderboard job once all relay lines are in."""
+    out_dir = _consumed(spark, data_dir, "relay-leaderboard")
+    return reach_leaderboard(reach_streams.read_totals(spark, out_dir), 20)

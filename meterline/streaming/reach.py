@@ -1,256 +1,142 @@
-"""Streaming follower reach: relay lines in, closed windows, running totals and a live
-top-20 out.
-
-The pipeline is two queries, because a windowed aggregate followed by a per-author
-aggregate cannot run in one append-mode query:
-
-1. ``windows``: relay lines -> records -> 300 s windows sliding every 20 s on arrival
-   time, with a watermark. Append mode emits each window exactly once, after input time
-   has passed its end, into a file sink (exactly-once through its metadata log).
-2. ``totals``: streams the closed windows and, per micro-batch, publishes the top 20 at
-   every slide the batch covers and adds the batch's reach to a per-author totals
-   :class:`SnapshotTable`. A replayed batch is a no-op, so a restart never double counts.
-
-A finite input only closes its last windows when input time moves past them, so
-:func:`flush` appends a far-future sentinel record through a side control stream; it
-is meant for when the input is complete.
+"""Streaming follower reach: relay lines in, per-author sums in a table, and from them
+closed windows, running totals and leaderboards.
+
+One query sums followers per author and 20-second step. Spark's state store keeps the
+sums, and each micro-batch appends only those that changed, as absolute values with the
+batch's number. There is no watermark: a record counts however late it arrives, whatever
+the order of files, and also when a finished job runs again on more input. A repeated
+batch appends equal sums, so it changes nothing. A window is a run of whole steps, so all
+results follow exactly from the sums.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from meterline.functions.times import epoch_micros, from_epoch_micros
+from meterline.functions.times import from_epoch_micros
+from meterline.operators import reach
 from meterline.operators.posts import parse_post_lines
-from meterline.operators.ranking import top_k_timeline
-from meterline.operators.reach import MICROS, SLIDE_SECONDS, WINDOW_SECONDS, reach_leaderboard
 from meterline.sources.tables import RELAY_LINES_SCHEMA, stream_source_path
 from meterline.streaming.snapshots import SnapshotTable
 
 RECORD_SCHEMA = "seq bigint, received_at timestamp_ntz, screen_name string, followers bigint"
+SUM_SCHEMA = "screen_name string, bucket_us bigint, followers bigint, batch_id bigint"
 WINDOW_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, screen_name string, "
                  "reach bigint")
-BOARD_SCHEMA = "slide_end timestamp_ntz, rank int, screen_name string, total bigint"
-
-# Arrival time of the flush sentinel: far beyond any real record.
-FLUSH_TIME = dt.datetime(2200, 1, 1)
 
 
-def _relay_stream(spark: SparkSession, relay_path: str, max_files: int | None) -> DataFrame:
+def relay_stream(spark: SparkSession, relay_path: str, max_files: int | None = None) -> DataFrame:
+    """Relay lines of a folder as a stream; ``max_files`` bounds the files of a micro-batch."""
     reader = spark.readStream.schema(RELAY_LINES_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(stream_source_path(relay_path))
 
 
-def _trigger(writer, available_now: bool, processing_time: str):
-    return writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=processing_time)
-
-
-def start_record_stream(spark: SparkSession, relay_path: str, out_dir: str,
-                        available_now: bool = True, max_files: int | None = None,
-                        processing_time: str = "2 seconds"):
-    """Append parsed relay records to ``out_dir/records``; returns the query handle."""
-    records = parse_post_lines(_relay_stream(spark, relay_path, max_files))
-    writer = (records.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{out_dir}/records")
-              .option("checkpointLocation", f"{out_dir}/_checkpoints/records"))
-    return _trigger(writer, available_now, processing_time).start()
-
-
 def capture_records(spark: SparkSession, relay_path: str, out_dir: str,
                     max_files: int | None = None) -> DataFrame:
-    """Consume the available relay lines into the record table and return it."""
-    start_record_stream(spark, relay_path, out_dir, True, max_files).awaitTermination()
+    """Consume the available relay lines into the table ``out_dir/records`` and return it."""
+    records = parse_post_lines(relay_stream(spark, relay_path, max_files))
+    (records.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/records")
+     .option("checkpointLocation", f"{out_dir}/_checkpoints/records")
+     .trigger(availableNow=True).start().awaitTermination())
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{out_dir}/records")
 
 
-def _control_dir(out_dir: str) -> str:
-    return f"{out_dir}/_control"
-
-
-def _ensure_control(spark: SparkSession, out_dir: str) -> None:
-    marker = f"{_control_dir(out_dir)}/init"
-    try:
-        spark.read.schema(RECORD_SCHEMA).parquet(marker)
-    except Exception:
-        spark.createDataFrame([], RECORD_SCHEMA).write.mode("errorifexists").parquet(marker)
-
-
-def start_window_stream(spark: SparkSession, relay_path: str, out_dir: str,
-                        lateness: str = "10 minutes", length_s: int = WINDOW_SECONDS,
-                        slide_s: int = SLIDE_SECONDS, available_now: bool = True,
-                        max_files: int | None = None, processing_time: str = "20 seconds"):
-    """Append each closed window's per-author reach to ``out_dir/windows``.
-
-    ``lateness`` bounds how far behind the newest arrival a record may be and still
-    count; it also bounds the window state kept.
-    """
-    _ensure_control(spark, out_dir)
-    records = parse_post_lines(_relay_stream(spark, relay_path, max_files)).select(
-        "received_at", "screen_name", "followers", F.lit(False).alias("control"))
-    control = (spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
-               .option("maxFilesPerTrigger", 1)
-               .parquet(_control_dir(out_dir))
-               .select("received_at", "screen_name", "followers", F.lit(True).alias("control")))
-    events = records.unionByName(control).withColumn(
-        "event_time", F.timestamp_micros(epoch_micros(F.col("received_at"))))
-    windows = (events.withWatermark("event_time", lateness)
-               .groupBy(F.window("event_time", f"{length_s} seconds", f"{slide_s} seconds"),
-                        "screen_name")
-               .agg(F.sum("followers").alias("reach"), F.max("control").alias("control")))
-    # Sentinel windows are dropped by an aggregated flag: a filter on the grouping key
-    # would be pushed below the watermark and hide the sentinel from it.
-    closed = windows.filter(~F.col("control")).select(
-        from_epoch_micros(F.unix_micros(F.col("window.start"))).alias("window_start"),
-        from_epoch_micros(F.unix_micros(F.col("window.end"))).alias("window_end"),
-        "screen_name", F.col("reach").cast("long").alias("reach"))
-    writer = (closed.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{out_dir}/windows")
-              .option("checkpointLocation", f"{out_dir}/_checkpoints/windows"))
-    return _trigger(writer, available_now, processing_time).start()
-
-
-def flush(spark: SparkSession, out_dir: str) -> None:
-    """Append far-future sentinels so the window stream closes every open window.
+def start_reach_stream(lines: DataFrame, out_dir: str, available_now: bool = True,
+                       processing_time: str = "20 seconds", show: int = 0):
+    """Keep the sums of a stream of relay lines under ``out_dir``; returns the query handle.
 
-    The control source reads one file per micro-batch: the first sentinel moves the
-    watermark past every window, and the batch of the second one emits them. After a
-    flush, records older than the sentinel are late; flush only complete input.
+    ``lines`` comes from any streaming source with the columns of the relay table. With
+    ``show``, the best so many authors are printed after every micro-batch.
     """
-    sentinel = spark.createDataFrame([(None, FLUSH_TIME, None, 0)], RECORD_SCHEMA)
-    token = uuid.uuid4().hex
-    for part in ("a", "b"):
-        sentinel.coalesce(1).write.mode("errorifexists").parquet(
-            f"{_control_dir(out_dir)}/flush-{token}-{part}")
+    sums = reach.bucket_sums(parse_post_lines(lines))
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out_dir}/sums")
+        if show:
+            reach.reach_leaderboard(read_totals(batch.sparkSession, out_dir), show).orderBy("rank").show(show, truncate=False)
 
-def read_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The closed windows emitted so far."""
-    return spark.read.schema(WINDOW_SCHEMA).parquet(f"{out_dir}/windows")
-
+    writer = (sums.writeStream.outputMode("update").foreachBatch(append)
+              .option("checkpointLocation", f"{out_dir}/_checkpoints/sums"))
+    return (writer.trigger(availableNow=True) if available_now
+            else writer.trigger(processingTime=processing_time)).start()
 
-def totals_table(spark: SparkSession, out_dir: str) -> SnapshotTable:
-    """The per-author running totals maintained by :func:`start_totals_stream`."""
-    return SnapshotTable(spark, f"{out_dir}/totals", "screen_name", "total")
 
+def run_live(lines: DataFrame, out_dir: str, timeout_s: float, processing_time: str = "20 seconds",
+             show: int = 20) -> None:
+    """Run the live leaderboard until the time is up; running it again resumes it."""
+    query = start_reach_stream(lines, out_dir, False, processing_time, show)
+    try:
+        query.awaitTermination(timeout_s)
+    finally:
+        query.stop()
 
-def merge_window_batch(spark: SparkSession, out_dir: str, windows: DataFrame, batch_id: int,
-                       k: int = 20, slide_s: int = SLIDE_SECONDS, publish: bool = True,
-                       show: bool = False) -> bool:
-    """Merge one batch of closed windows into the totals; publish the slides it covers.
 
-    For every slide from just after the previous batch's last window end to this batch's
-    last window end, the top ``k`` of the totals as they stand after the windows ending
-    at or before that slide is written under ``out_dir/leaderboards``. The batch commit
-    records where those boards went, so readers only see boards of committed batches.
-    With ``show``, the board of the batch's last slide is printed (at most ``k`` rows).
-    Returns False when the batch was already merged.
-    """
-    totals = totals_table(spark, out_dir)
-    last = totals.writer_last_commit()
-    if last is not None and batch_id <= last[0]:
-        return False
-    step = (epoch_micros(F.col("window_end")) / F.lit(slide_s * MICROS)).cast("long")
-    changes = windows.select("screen_name", step.alias("step"), F.col("reach").alias("delta"))
-    span = changes.agg(F.min("step").alias("lo"), F.max("step").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return False
-    previous_end = int(last[2].split(",")[0]) if last is not None and last[2] else None
-    step_from = previous_end + 1 if previous_end is not None else int(span["lo"])
-    step_to = max(int(span["hi"]), step_from)
-    board_dir = ""
-    if publish:
-        base = totals.read(last).select("screen_name", F.col("total").alias("value"))
-        clamped = changes.withColumn("step", F.greatest(F.col("step"), F.lit(step_from)))
-        boards = top_k_timeline(clamped, "screen_name", step_from, step_to, k, base=base)
-        board_dir = f"b{batch_id:020d}-{uuid.uuid4().hex[:8]}"
-        boards.select(from_epoch_micros(F.col("step") * F.lit(slide_s * MICROS)).alias("slide_end"),
-                      "rank", "screen_name", F.col("value").alias("total")) \
-            .write.mode("errorifexists").parquet(f"{out_dir}/leaderboards/{board_dir}")
-        if show:
-            latest = from_epoch_micros(F.lit(step_to * slide_s * MICROS))
-            spark.read.schema(BOARD_SCHEMA).parquet(f"{out_dir}/leaderboards/{board_dir}") \
-                .filter(F.col("slide_end") == latest).orderBy("rank").show(k, truncate=False)
-    updates = changes.select("screen_name", F.col("delta").alias("total"))
-    return totals.merge(updates, batch_id, "add", meta=f"{step_to},{board_dir}")
+def read_sums(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest sum of each author and step, in the form of records: a step's followers
+    as of its start."""
+    try:
+        sums = spark.read.schema(SUM_SCHEMA).parquet(f"{out_dir}/sums")
+    except AnalysisException:  # no micro-batch yet
+        sums = spark.createDataFrame([], SUM_SCHEMA)
+    newest = sums.groupBy("screen_name", "bucket_us").agg(F.max_by("followers", "batch_id").alias("followers"))
+    return newest.select("screen_name", "followers", from_epoch_micros(F.col("bucket_us")).alias("received_at"))
 
 
-def start_totals_stream(spark: SparkSession, out_dir: str, k: int = 20,
-                        available_now: bool = True, publish: bool = True,
-                        processing_time: str = "20 seconds", max_files: int | None = None,
-                        show: bool = False):
-    """Stream ``out_dir/windows`` into the running totals (and leaderboards); with
-    ``show``, print the newest top ``k`` after every micro-batch."""
-    reader = spark.readStream.schema(WINDOW_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    windows = reader.parquet(f"{out_dir}/windows")
+def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Running reach per author over everything that has arrived."""
+    return reach.running_reach(read_sums(spark, out_dir))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_window_batch(spark, out_dir, batch, batch_id, k, publish=publish,
-                           show=show and publish)
 
-    writer = (windows.writeStream.foreachBatch(apply)
-              .option("checkpointLocation", f"{out_dir}/_checkpoints/totals"))
-    return _trigger(writer, available_now, processing_time).start()
+def read_leaderboards(spark: SparkSession, out_dir: str, k: int = 20) -> DataFrame:
+    """The top ``k`` at every slide over everything that has arrived."""
+    return reach.leaderboard_history(read_sums(spark, out_dir), k)
 
 
-def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current per-author running totals."""
-    return totals_table(spark, out_dir).read()
+def read_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The closed windows emitted so far."""
+    try:
+        return spark.read.schema(WINDOW_SCHEMA).parquet(f"{out_dir}/windows")
+    except AnalysisException:  # none yet
+        return spark.createDataFrame([], WINDOW_SCHEMA)
 
 
-def read_leaderboards(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every leaderboard published by committed batches.
+def close_windows(spark: SparkSession, out_dir: str, until=None) -> DataFrame:
+    """Append every window that ends by ``until`` (a datetime; all windows without one) and
+    has not been emitted; returns the table of windows.
 
-    Board folders of attempts that failed before their commit are left out by a semi-join
-    of each board row's folder name with the commit log, so the log (one row per batch)
-    never passes through the driver.
+    An emitted window is never revised. If records for one have arrived since, this raises
+    an error instead of leaving them out; totals and leaderboards count them all the same.
     """
-    committed = totals_table(spark, out_dir).commit_log().select(
-        F.get(F.split(F.col("meta"), ","), 1).alias("board_dir"))
-    try:
-        boards = spark.read.schema(BOARD_SCHEMA).parquet(f"{out_dir}/leaderboards/*")
-    except AnalysisException:
-        return spark.createDataFrame([], BOARD_SCHEMA)
-    folder = F.element_at(F.split(F.input_file_name(), "/"), -2)
-    tagged = boards.withColumn("board_dir", folder)
-    return tagged.join(committed, "board_dir", "left_semi").select(*boards.columns)
-
-
-def run_windows(spark: SparkSession, relay_path: str, out_dir: str, final: bool = True,
-                max_files: int | None = None) -> DataFrame:
-    """Consume the available relay lines into closed windows; with ``final``, flush first
-    so every window is closed. Returns the window table."""
-    start_window_stream(spark, relay_path, out_dir, max_files=max_files).awaitTermination()
-    if final:
-        flush(spark, out_dir)
-        start_window_stream(spark, relay_path, out_dir, max_files=max_files).awaitTermination()
+    emitted, windows = read_windows(spark, out_dir), reach.windowed_reach(read_sums(spark, out_dir))
+    rows, total, last = emitted.agg(F.count("*"), F.sum("reach"), F.max("window_end")).first()
+    if last is not None:
+        now = windows.where(F.col("window_end") <= F.lit(last)).agg(F.count("*"), F.sum("reach")).first()
+        if tuple(now) != (rows, total):
+            raise RuntimeError(f"records have arrived for windows closed before, up to {last}")
+        windows = windows.where(F.col("window_end") > F.lit(last))
+    if until is not None:
+        windows = windows.where(F.col("window_end") <= F.lit(until))
+    windows.write.mode("append").parquet(f"{out_dir}/windows")
     return read_windows(spark, out_dir)
 
 
-def run_totals(spark: SparkSession, relay_path: str, out_dir: str, publish: bool = False,
-               final: bool = True, max_files: int | None = None) -> DataFrame:
-    """Windows, then running totals; returns the totals table."""
-    run_windows(spark, relay_path, out_dir, final, max_files)
-    start_totals_stream(spark, out_dir, publish=publish, max_files=max_files).awaitTermination()
-    return read_totals(spark, out_dir)
+def consume(spark: SparkSession, relay_path: str, out_dir: str, max_files: int | None = None, show: int = 0) -> None:
+    """Take in the relay lines that are available and not yet counted."""
+    start_reach_stream(relay_stream(spark, relay_path, max_files), out_dir, show=show).awaitTermination()
 
 
-def reach_leaderboard_stream(spark: SparkSession, relay_path: str, out_dir: str, k: int = 20,
-                             final: bool = True, max_files: int | None = None,
-                             show: bool = False) -> DataFrame:
-    """The live leaderboard job over the available input: publishes the top ``k`` at every
-    slide under ``out_dir/leaderboards`` (printing the newest one per batch with ``show``)
-    and returns the top ``k`` of the final totals."""
-    run_windows(spark, relay_path, out_dir, final, max_files)
-    start_totals_stream(spark, out_dir, k, publish=True, max_files=max_files,
-                        show=show).awaitTermination()
-    return reach_leaderboard(read_totals(spark, out_dir), k)
+def merge_windows(spark: SparkSession, windows: DataFrame, out_dir: str, batches: int = 4) -> DataFrame:
+    """A totals table built by merging windows in ``batches`` spans of their end time, the
+    earliest first; merging a span again changes nothing."""
+    table = SnapshotTable(spark, f"{out_dir}/totals", "screen_name", "total")
+    first, last = windows.agg(F.min("window_end"), F.max("window_end")).first()
+    for i in range(batches if first is not None else 0):
+        start, end = first + (last - first) * i / batches, first + (last - first) * (i + 1) / batches
+        after = F.col("window_end") > F.lit(start) if i else F.lit(True)
+        span = windows.where(after & (F.col("window_end") <= F.lit(end)))
+        table.merge(span.select("screen_name", F.col("reach").alias("total")), i)
+    return table.read()

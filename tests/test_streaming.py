@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators import posts, reach
@@ -30,23 +32,56 @@ def test_post_capture_resumes_without_loss_or_repeats(spark, data_root, scratch)
     assert same_rows(post_streams.read_quarantine(spark, out), posts.malformed_posts(feed))
 
 
-def test_reach_streams_resume_and_match_batch(spark, data_root, scratch):
-    relay = read_relay_lines(spark, table_path(os.path.join(data_root, "sf0.001"), "relay_lines"))
-    middle = relay.agg(F.percentile_approx(F.unix_micros(F.col("received_at").cast("timestamp")), 0.5)).first()[0]
-    key = F.unix_micros(F.col("received_at").cast("timestamp"))
-    source, out = f"{scratch}/src", f"{scratch}/out"
-    relay.filter(key <= middle).write.parquet(f"{source}/part-1")
-    reach_streams.run_windows(spark, f"{source}/*", out, final=False)
-    reach_streams.start_totals_stream(spark, out).awaitTermination()
-    relay.filter(key > middle).write.parquet(f"{source}/part-2")
-    reach_streams.run_windows(spark, f"{source}/*", out, final=True)
-    reach_streams.start_totals_stream(spark, out).awaitTermination()
+def relay_lines(spark, data_root):
+    return read_relay_lines(spark, table_path(os.path.join(data_root, "sf0.001"), "relay_lines"))
+
+
+def test_files_out_of_time_order_lose_nothing(spark, data_root, scratch):
+    relay = relay_lines(spark, data_root)
+    # Each of the twelve files covers its own stretch of time; their names shuffle them.
+    for i in range(12):
+        low, high = (F.lit(3600 * 9 + 2000 * i), F.lit(3600 * 9 + 2000 * (i + 1)))
+        clock = F.hour("received_at") * 3600 + F.minute("received_at") * 60 + F.second("received_at")
+        inside = (clock >= low if i else F.lit(True)) & (clock < high if i < 11 else F.lit(True))
+        relay.filter(inside).coalesce(1).write.parquet(f"{scratch}/src/part-{(i * 5) % 12:02d}")
+    reach_streams.consume(spark, f"{scratch}/src/*", f"{scratch}/out", max_files=1)
+    records = posts.parse_post_lines(relay)
+    assert same_rows(reach_streams.read_totals(spark, f"{scratch}/out"), reach.running_reach(records))
+    assert same_rows(reach_streams.read_leaderboards(spark, f"{scratch}/out"), reach.leaderboard_history(records, 20))
+
 
+def test_finished_job_counts_later_input(spark, data_root, scratch):
+    relay = relay_lines(spark, data_root)
+    source, out = f"{scratch}/src", f"{scratch}/out"
+    relay.filter("seq % 2 = 0").write.parquet(f"{source}/part-1")
+    reach_streams.consume(spark, f"{source}/*", out)
+    reach_streams.close_windows(spark, out)
+    relay.filter("seq % 2 = 1").write.parquet(f"{source}/part-2")
+    reach_streams.consume(spark, f"{source}/*", out)
     records = posts.parse_post_lines(relay)
-    assert same_rows(reach_streams.read_windows(spark, out), reach.windowed_reach(records))
     assert same_rows(reach_streams.read_totals(spark, out), reach.running_reach(records))
-    assert same_rows(reach_streams.read_leaderboards(spark, out),
-                     reach.leaderboard_history(records, 20))
+    with pytest.raises(RuntimeError, match="closed before"):
+        reach_streams.close_windows(spark, out)
+
+
+def test_windows_close_once_and_in_steps(spark, data_root, scratch):
+    relay = relay_lines(spark, data_root)
+    relay.write.parquet(f"{scratch}/src/part-1")
+    reach_streams.consume(spark, f"{scratch}/src/*", scratch)
+    early = reach_streams.close_windows(spark, scratch, dt.datetime(2019, 10, 7, 11)).count()
+    reach_streams.close_windows(spark, scratch)
+    windows = reach_streams.close_windows(spark, scratch)
+    assert 0 < early < windows.count()
+    assert same_rows(windows, reach.windowed_reach(posts.parse_post_lines(relay)))
+
+
+def test_live_run_stops_in_time_and_resumes(spark, data_root, scratch, capsys):
+    relay_lines(spark, data_root).write.parquet(f"{scratch}/src/part-1")
+    for _ in range(2):
+        reach_streams.run_live(reach_streams.relay_stream(spark, f"{scratch}/src/*"), scratch, 12, "1 second", show=3)
+    assert "rank" in capsys.readouterr().out
+    records = posts.parse_post_lines(relay_lines(spark, data_root))
+    assert same_rows(reach_streams.read_totals(spark, scratch), reach.running_reach(records))
 
 
 def test_snapshot_merge_repeated_batch_is_a_no_op(spark, scratch):
@@ -61,34 +96,3 @@ def test_snapshot_merge_repeated_batch_is_a_no_op(spark, scratch):
     snapshots._WRITER_NEWEST.clear()
     assert not table.merge(batch1, 1)
     assert {r["screen_name"]: r["total"] for r in table.read().collect()} == {"a": 7, "b": 1, "c": 4}
-
-
-def test_totals_batch_prints_newest_board(spark, scratch, capsys):
-    import datetime as dt
-    # Made-up closed windows: two ending at the first slide, one at the next.
-    end = dt.datetime(2019, 10, 7, 12, 0, 0)
-    windows = spark.createDataFrame(
-        [(end - dt.timedelta(seconds=300), end, "ann", 5),
-         (end - dt.timedelta(seconds=300), end, "bo", 9),
-         (end - dt.timedelta(seconds=280), end + dt.timedelta(seconds=20), "ann", 7)],
-        reach_streams.WINDOW_SCHEMA)
-    assert reach_streams.merge_window_batch(spark, scratch, windows, 0, k=2, show=True)
-    printed = capsys.readouterr().out
-    assert "2019-10-07 12:00:20" in printed and "12:00:00" not in printed
-    assert printed.index("ann") < printed.index("bo")
-    totals = {r["screen_name"]: r["total"] for r in reach_streams.read_totals(spark, scratch).collect()}
-    assert totals == {"ann": 12, "bo": 9}
-
-
-def test_boards_of_uncommitted_attempts_are_not_read(spark, scratch):
-    import datetime as dt
-    # Made-up closed windows, then a board folder left behind by an attempt that never
-    # committed.
-    end = dt.datetime(2019, 10, 7, 12, 0, 0)
-    windows = spark.createDataFrame([(end - dt.timedelta(seconds=300), end, "ann", 5)],
-                                    reach_streams.WINDOW_SCHEMA)
-    assert reach_streams.merge_window_batch(spark, scratch, windows, 0, k=2)
-    stray = spark.createDataFrame([(end, 1, "ghost", 99)], reach_streams.BOARD_SCHEMA)
-    stray.write.parquet(f"{scratch}/leaderboards/b00000000000000000001-deadbeef")
-    rows = [tuple(r) for r in reach_streams.read_leaderboards(spark, scratch).collect()]
-    assert rows == [(end, 1, "ann", 5)]
