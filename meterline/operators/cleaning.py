@@ -39,8 +39,13 @@ def moving_trips(trips: DataFrame) -> DataFrame:
     return trips.filter(moving_flag())
 
 
+def is_located(end: str) -> Column:
+    """Whether both coordinates of a trip's ``pickup`` or ``dropoff`` are known and non-zero."""
+    lon, lat = F.col(f"{end}_longitude"), F.col(f"{end}_latitude")
+    return lon.isNotNull() & lat.isNotNull() & (lon != 0.0) & (lat != 0.0)
+
+
 def located_dropoffs(trips: DataFrame) -> DataFrame:
     """Trips whose drop-off longitude and latitude are both known and both non-zero."""
-    lon, lat = F.col("dropoff_longitude"), F.col("dropoff_latitude")
-    kept = trips.filter(lon.isNotNull() & lat.isNotNull() & (lon != 0.0) & (lat != 0.0))
+    kept = trips.filter(is_located("dropoff"))
     return kept.select("medallion", "dropoff_datetime", "dropoff_longitude", "dropoff_latitude")

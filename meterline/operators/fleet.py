@@ -9,7 +9,7 @@ a hot taxi over many reducers by its drivers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.numbers import decimal_text, round_half_even_2
@@ -51,6 +51,12 @@ def worst_gps_taxis(rates: DataFrame, k: int = 5) -> DataFrame:
     return top_k(rates, k, [F.desc("error_pct"), F.asc("medallion")])
 
 
+def earnings_per_minute(money: Column, secs: Column) -> Column:
+    """Money per minute, rounded to cents; 0.0 without positive time."""
+    amount = F.coalesce(money, F.lit(0).cast("decimal(22,2)")).cast("double")
+    return round_half_even_2(F.when(secs > 0, amount / (secs / F.lit(60.0))).otherwise(F.lit(0.0)))
+
+
 def driver_earnings_rate(trips: DataFrame) -> DataFrame:
     """Per driver, money per minute of metered time: sum(amount) / (sum(seconds) / 60).
 
@@ -61,10 +67,7 @@ def driver_earnings_rate(trips: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("money"),
         F.sum("trip_time_in_secs").alias("secs"),
     )
-    money = F.coalesce(F.col("money"), F.lit(0).cast("decimal(22,2)")).cast("double")
-    secs = F.col("secs")
-    rate = F.when(secs > 0, money / (secs / F.lit(60.0))).otherwise(F.lit(0.0))
-    return per_driver.select("hack_license", round_half_even_2(rate).alias("per_minute"))
+    return per_driver.select("hack_license", earnings_per_minute(F.col("money"), F.col("secs")).alias("per_minute"))
 
 
 def top_earning_drivers(rates: DataFrame, k: int = 10) -> DataFrame:
@@ -88,15 +91,15 @@ def top_taxis_by_drivers(counts: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, k, [F.desc("n_drivers"), F.asc("medallion")])
 
 
-def approx_drivers_per_taxi(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct drivers per taxi from HyperLogLog++ sketches.
+def approx_drivers_per_taxi(trips: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Estimated distinct drivers per taxi from HyperLogLog sketches.
 
-    The sketches merge map-side, so the shuffle carries one fixed-size sketch per taxi
-    and task whatever the number of trips or drivers. ``rsd`` is the relative standard
-    deviation of the estimate.
+    The sketches merge map-side, so the shuffle carries one sketch per taxi and task. A
+    sketch starts as a short list of hashes and never outgrows its registers; 2^14 of
+    them give a relative standard error of 0.8 %.
     """
     est = trips.groupBy("medallion").agg(
-        F.approx_count_distinct(F.coalesce(F.col("hack_license"), F.lit("")), rsd)
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.coalesce(F.col("hack_license"), F.lit("")), log2_registers))
         .alias("n_drivers_est"))
     return est.select("medallion", F.greatest(F.col("n_drivers_est"), F.lit(1)).cast("long")
                       .alias("n_drivers_est"))

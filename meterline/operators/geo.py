@@ -327,6 +327,24 @@ def hotspot_report_lines(weekly: DataFrame) -> DataFrame:
     return weekly.select("day_group", "rank", hotspot_line(weekly).alias("line"))
 
 
+def cell_hour_report_lines(counts: DataFrame) -> DataFrame:
+    """``cell , HH , dd-MM-yyyy , n , [names]`` lines of the :func:`cell_hour_dropoffs` rows,
+    the newest date first, numbered by ``order_no``.
+
+    Rows are numbered within their date; the rows of all newer dates, one sum per date, come
+    before them. So no task sorts more than a day of cells.
+    """
+    newest = Window.orderBy(F.desc("_date")).rowsBetween(Window.unboundedPreceding, -1)
+    dates = counts.groupBy(F.col("dropoff_date").alias("_date")).agg(F.count(F.lit(1)).alias("_rows"))
+    dates = dates.select("_date", F.coalesce(F.sum("_rows").over(newest), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("dropoff_date").orderBy("grid_cell", "hour"))
+    line = F.concat_ws(
+        " , ", F.col("grid_cell"), F.lpad(F.col("hour").cast("string"), 2, "0"),
+        F.date_format("dropoff_date", "dd-MM-yyyy"), F.col("n").cast("string"), poi_list_text(F.col("pois")))
+    return counts.withColumn("_at", within).join(dates, F.col("dropoff_date") == F.col("_date")).select(
+        (F.col("_before") + F.col("_at")).alias("order_no"), line.alias("line"))
+
+
 def surge_report_lines(surges: DataFrame) -> DataFrame:
     """``cell , HH , dd-MM-yyyy , ratio , n , [names]`` report lines of the top surges."""
     line = F.concat_ws(

@@ -34,8 +34,8 @@ def top_k_per_group(df: DataFrame, k: int, group: list[str], order: list[Column]
     return ranked.filter(F.col(rank_col) <= k)
 
 
-# Deepest level of the dyadic decomposition: blocks of up to 2**40 steps.
-_MAX_LEVEL = 40
+# Steps meet blocks by nodes of at most 2**10 steps, so no join key gathers more of them.
+_KEY_LEVEL = 10
 
 
 def _pow2(level: Column) -> Column:
@@ -46,7 +46,7 @@ def _shr(value: Column, bits: Column) -> Column:
     return F.call_function("shiftright", value, bits)
 
 
-def _dyadic_cover(start: Column, end: Column) -> Column:
+def _dyadic_cover(start: Column, end: Column, top_level: int) -> Column:
     """Maximal aligned blocks ``[i * 2**l, (i + 1) * 2**l)`` inside ``[start, end)``.
 
     Returns an array of ``struct(level, node)``. Blocks are aligned at step 0, so two
@@ -54,7 +54,7 @@ def _dyadic_cover(start: Column, end: Column) -> Column:
     first and last inside block, so an interval yields O(log(length)) blocks.
     """
     length = end - start
-    levels = F.filter(F.sequence(F.lit(0), F.lit(_MAX_LEVEL)),
+    levels = F.filter(F.sequence(F.lit(0), F.lit(top_level)),
                       lambda lv: _pow2(lv) <= length)
 
     def blocks(lv: Column) -> Column:
@@ -75,7 +75,8 @@ def _dyadic_cover(start: Column, end: Column) -> Column:
 
 
 def top_k_timeline(changes: DataFrame, key: str, step_from: int, step_to: int, k: int,
-                   base: DataFrame | None = None, rank_col: str = "rank") -> DataFrame:
+                   base: DataFrame | None = None, rank_col: str = "rank",
+                   key_level: int = _KEY_LEVEL) -> DataFrame:
     """Top ``k`` keys by running value at every integer step in ``[step_from, step_to]``.
 
     ``changes`` holds ``key, step, delta``: the key's value grows by ``delta`` at ``step``
@@ -86,7 +87,9 @@ def top_k_timeline(changes: DataFrame, key: str, step_from: int, step_to: int, k
     into its maximal dyadic blocks, and each block keeps only its ``k`` best intervals
     (a per-group limit applied before the shuffle). A step's leaderboard is the best
     ``k`` among the blocks on its path to the root, which hold every key's value there
-    exactly once. Work is linear in the number of changes times the log of the span,
+    exactly once. Blocks above ``key_level`` are few and hold at most ``k`` rows each; they
+    are copied to the nodes of that level below them, so steps never gather at a few
+    nodes near the root. Work is linear in the number of changes times the log of the span,
     never keys x steps.
     """
     # A change before the span is in effect at its start; one after it changes nothing there.
@@ -106,17 +109,20 @@ def top_k_timeline(changes: DataFrame, key: str, step_from: int, step_to: int, k
         F.lead("step", 1, step_to + 1).over(by_key).alias("end"),
         F.sum("delta").over(by_key.rangeBetween(Window.unboundedPreceding, 0)).alias("value"),
     ).filter(F.col("end") > F.col("start"))
-    blocks = intervals.select(key, "value", F.explode(_dyadic_cover(F.col("start"), F.col("end")))
+    # A block lies inside one interval, hence inside the span: no level above the span's
+    # length can hold one.
+    top_level = max(step_to + 1 - step_from, 1).bit_length() - 1
+    blocks = intervals.select(key, "value", F.explode(_dyadic_cover(F.col("start"), F.col("end"), top_level))
                               .alias("block"))
     blocks = blocks.select(key, "value", "block.level", "block.node")
     best_blocks = top_k_per_group(blocks, k, ["level", "node"],
                                   [F.desc("value"), F.asc(key)], rank_col="_r").drop("_r")
-    # A block lies inside one interval, hence inside the span: no level above the span's
-    # length can hold one. Stopping there also keeps the upper levels, where every step
-    # shares one node, from sending all steps to one reducer for nothing.
-    top_level = min(_MAX_LEVEL, max(step_to + 1 - step_from, 1).bit_length() - 1)
+    above = F.greatest(F.col("level") - key_level, F.lit(0))
+    below = F.sequence(F.col("node") * _pow2(above), (F.col("node") + 1) * _pow2(above) - 1)
+    best_blocks = best_blocks.select(key, "value", F.least("level", F.lit(key_level)).alias("level"),
+                                     F.explode(below).alias("node"))
     steps = changes.sparkSession.range(step_from, step_to + 1).select(F.col("id").alias("step"))
-    paths = steps.select("step", F.explode(F.sequence(F.lit(0), F.lit(top_level))).alias("level"))
+    paths = steps.select("step", F.explode(F.sequence(F.lit(0), F.lit(min(top_level, key_level)))).alias("level"))
     paths = paths.select("step", "level", _shr(F.col("step"), F.col("level")).alias("node"))
     candidates = paths.join(best_blocks, ["level", "node"], "inner")
     ranked = top_k_per_group(candidates, k, ["step"], [F.desc("value"), F.asc(key)], rank_col)

@@ -7,12 +7,8 @@ before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meterline.functions.text import PAGE_MARKER, clean_page, java_trim, word_tokens
 from meterline.operators.ranking import top_k
@@ -86,49 +82,21 @@ def _literal_regex(text: str) -> str:
 # Approximate vocabulary with a bounded shuffle.
 # ---------------------------------------------------------------------------------------
 
-_SUMMARY_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
-                                T.StructField("weight", T.LongType())])
-
-
-def _frequent_words(capacity: int):
-    """Per-partition Misra-Gries summary of a word column, at most ``capacity`` entries.
-
-    Counts are lower bounds; each is under by at most (tokens in partition) / (capacity + 1).
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            if batch.empty:
-                continue
-            summary = summary.add(batch["word"].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > 2 * capacity:
-                cut = int(summary.nlargest(capacity + 1).iloc[-1])
-                summary = (summary - cut)[lambda s: s > 0]
-        if len(summary) > capacity:
-            cut = int(summary.nlargest(capacity + 1).iloc[-1])
-            summary = (summary - cut)[lambda s: s > 0]
-        yield pd.DataFrame({"word": summary.index.astype(str), "weight": summary.values})
-    return summarize
-
-
 def approx_vocabulary(lines: DataFrame, k: int = 5000, capacity: int | None = None,
                       candidates: int | None = None) -> DataFrame:
     """Estimated top-``k`` words for corpora whose distinct words are too many to shuffle.
 
-    Pass 1 keeps a Misra-Gries summary of at most ``capacity`` words per partition, so the
-    shuffle carries a bounded number of rows per task however large the vocabulary. The
-    ``candidates`` words with the largest summed lower bounds are then counted in pass 2
-    against a broadcast of that bounded candidate list; their counts are exact, so
-    ``n_est`` never exceeds the true count. Words outside the candidates are missed only
-    when their summary error pushed them out, which the over-provisioned candidate list
-    makes rare.
+    Pass 1 sketches the most frequent words, tracking at most ``capacity`` at a time, so
+    each task sends a bounded summary however large the vocabulary. Pass 2 counts the
+    best ``candidates`` of them exactly, so ``n_est`` never exceeds the true count. A word
+    is missed only if the sketch's error kept it from the candidates, of which there are
+    well over ``k``.
     """
-    capacity = capacity or 20 * k
-    candidates = candidates or 2 * k
+    capacity = min(capacity or 20 * k, 1_000_000)
+    candidates = min(candidates or 2 * k, capacity)
     words = lines.select(F.explode(word_tokens(F.col("line"))).alias("word"))
-    summaries = words.mapInPandas(_frequent_words(capacity), _SUMMARY_SCHEMA)
-    bounds = summaries.groupBy("word").agg(F.sum("weight").alias("weight"))
-    chosen = bounds.orderBy(F.desc("weight"), F.asc("word")).limit(candidates).select("word")
+    sketch = words.agg(F.call_function("approx_top_k", "word", F.lit(candidates), F.lit(capacity)).alias("top"))
+    chosen = sketch.select(F.explode("top.item").alias("word"))
     exact = words.join(F.broadcast(chosen), "word", "left_semi")
     counted = exact.groupBy("word").agg(F.count(F.lit(1)).alias("n_est"))
     best = top_k(counted, k, _vocab_order("n_est"), rank_col="rank")

@@ -111,6 +111,17 @@ def dropoff_surges(spark: SparkSession, lines_path: str, poi_path: str, out_dir:
     return saved
 
 
+def cell_hour_export(spark: SparkSession, lines_path: str, poi_path: str, out_dir: str) -> DataFrame:
+    """Drop-offs of every POI cell and hour as report lines, the newest date first: text part
+    files in that order in ``report/``, the numbered lines in ``table/``."""
+    index = geo.poi_cell_index(read_poi_places(spark, poi_path))
+    write_table(geo.cell_hour_dropoffs(_located_trips(spark, lines_path), index), f"{out_dir}/counts")
+    write_table(geo.cell_hour_report_lines(spark.read.parquet(f"{out_dir}/counts")), f"{out_dir}/table")
+    saved = spark.read.parquet(f"{out_dir}/table")
+    write_lines(saved.orderBy("order_no"), "line", f"{out_dir}/report")
+    return saved
+
+
 def vocabulary_probes(spark: SparkSession, corpus_path: str, out_dir: str, k: int = 5000,
                       probes: list[str] | None = None) -> DataFrame:
     """Count words, write the ranked ``k``-word vocabulary to ``vocabulary/`` and return the

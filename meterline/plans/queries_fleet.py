@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators import cleaning, fleet
+from meterline.operators import cleaning, fleet, journeys
 from meterline.session import new_run_dir
 from meterline.sources.sinks import write_lines
 from meterline.sources.tables import read_taxi_trips, table_path
@@ -55,6 +55,21 @@ def top_earning_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.top_earning_drivers(fleet.driver_earnings_rate(_trips(spark, data_dir)), 10)
 
 
+def driver_shift_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shifts, hours on duty and earnings rate per driver; an hour's gap ends a shift."""
+    return journeys.driver_shift_hours(_trips(spark, data_dir))
+
+
+def area_trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, typical duration and revenue from each area to each other."""
+    return journeys.area_trip_flows(_trips(spark, data_dir))
+
+
+def next_fare_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long taxis wait for the next fare, by area and hour of the drop-off."""
+    return journeys.next_fare_waits(_trips(spark, data_dir))
+
+
 def taxi_driver_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct taxi/driver pairs with their trip counts."""
     return fleet.taxi_driver_pairs(_trips(spark, data_dir))

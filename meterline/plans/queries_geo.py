@@ -113,8 +113,10 @@ def hotspot_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surge_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surge report lines, written as text and returned."""
-    lines = geo.surge_report_lines(dropoff_surges(spark, data_dir))
-    write_lines(lines, "line", new_run_dir(spark, "surge-report"))
+    out = new_run_dir(spark, "surge-report")
+    write_table(dropoff_surges(spark, data_dir), f"{out}/table")
+    lines = geo.surge_report_lines(spark.read.parquet(f"{out}/table"))
+    write_lines(lines, "line", f"{out}/report")
     return lines
 
 

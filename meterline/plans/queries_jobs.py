@@ -46,6 +46,12 @@ def dropoff_surge_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                new_run_dir(spark, "dropoff-surges"))
 
 
+def cell_hour_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All hourly drop-offs of POI cells from raw trip lines, as report lines in date order."""
+    return jobs.cell_hour_export(spark, table_path(data_dir, "trip_lines"), table_path(data_dir, "poi_places"),
+                                 new_run_dir(spark, "cell-hour-export"))
+
+
 def vocabulary_probe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probe-word ranks from the corpus, with the vocabulary written as a table."""
     return jobs.vocabulary_probes(spark, table_path(data_dir, "corpus_lines"),

@@ -79,9 +79,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _is_text(path: str) -> bool:
-    lowered = path.lower()
-    return any(lowered.endswith(ext) for ext in (".csv", ".txt", ".bz2", ".gz", ".tsv", ".json"))
+def _is_text(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder holds plain text: it has files, and none of them is Parquet."""
+    if path.rstrip("/").endswith(".parquet"):
+        return False
+    files = spark.read.text(path).inputFiles()  # lists the files without reading them
+    return bool(files) and not any(f.endswith(".parquet") for f in files)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -100,26 +103,38 @@ def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
     gzip compressed, codec chosen by extension) gets ``source_file`` from the file name
     and a ``line_id`` that increases in file order.
     """
-    if not _is_text(path):
+    if not _is_text(spark, path):
         return _read(spark, path, TRIP_LINES_SCHEMA)
-    return _number_text_lines(spark.read.text(path), "line")
+    return _number_text_lines(spark, path)
 
 
-def _number_text_lines(raw: DataFrame, value_name: str) -> DataFrame:
-    # Text files carry no row ids. monotonically_increasing_id increases in file order
-    # within and across splits, so it serves as line_id without any shuffle. A per-file
-    # line number would need a prefix sum over a whole file in one task, so it is left null.
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.col("value").alias(value_name),
-    )
+#: Bits of a line id for its place within the file, which allows files of 256 GB.
+_PLACE_BITS = 44
+#: Most lines per byte of a compressed file.
+_LINES_PER_BYTE = 64
+
+
+def _number_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files with a ``line_id`` that increases by file name, then by line.
+
+    Spark reads a file in blocks. A line's place is the start of its block plus its number
+    within the task that reads it, which needs no shuffle and no second pass. A line number
+    without gaps would need one, so ``line_no`` is null.
+    """
+    raw = spark.read.text(path)
+    files = [(name, i << _PLACE_BITS) for i, name in enumerate(sorted(raw.inputFiles()))]
+    number = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    lines = raw.select(F.input_file_name().alias("_file"), F.col("value").alias("line"),
+                       (F.col("_metadata.file_block_start") * _LINES_PER_BYTE + number).alias("_place"))
+    return lines.join(spark.createDataFrame(files, "_file string, _base long"), "_file").select(
+        (F.col("_base") + F.col("_place")).alias("line_id"),
+        F.element_at(F.split("_file", "/"), -1).alias("source_file"),
+        F.lit(None).cast("long").alias("line_no"), "line")
 
 
 def read_poi_places(spark: SparkSession, path: str) -> DataFrame:
     """Points of interest; text input uses the double-pipe separator ``lat||lon||poi||category``."""
-    if not _is_text(path):
+    if not _is_text(spark, path):
         return _read(spark, path, POI_SCHEMA)
     return (spark.read.option("sep", "||").option("quote", "").option("escape", "")
             .option("mode", "PERMISSIVE").schema(POI_SCHEMA).csv(path))
@@ -137,9 +152,9 @@ def read_relay_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
     """Corpus lines; plain UTF-8 text input is numbered in file order."""
-    if not _is_text(path):
+    if not _is_text(spark, path):
         return _read(spark, path, CORPUS_LINES_SCHEMA)
-    numbered = _number_text_lines(spark.read.text(path), "line")
+    numbered = _number_text_lines(spark, path)
     return numbered.select("line_id", F.col("source_file").alias("file_name"), "line")
 
 

@@ -260,7 +260,8 @@ def test_views_answer_spark_sql(spark, data_root):
     assert spark.sql("SELECT count(*) FROM taxi_trips").first()[0] == trips.count()
 
 
-def test_top_k_timeline_equals_brute_force(spark):
+@pytest.mark.parametrize("key_level", [0, 2, 10])
+def test_top_k_timeline_equals_brute_force(spark, key_level):
     import random
 
     from meterline.operators.ranking import top_k_timeline
@@ -275,7 +276,7 @@ def test_top_k_timeline_equals_brute_force(spark):
     got = {}
     frame = spark.createDataFrame(changes, "key string, step long, delta long")
     base_frame = spark.createDataFrame(base, "key string, value long")
-    for r in top_k_timeline(frame, "key", step_from, step_to, k, base=base_frame).collect():
+    for r in top_k_timeline(frame, "key", step_from, step_to, k, base=base_frame, key_level=key_level).collect():
         got.setdefault(r["step"], []).append((r["rank"], r["key"], r["value"]))
     for step in range(step_from, step_to + 1):
         totals = dict(base)
