@@ -5,8 +5,8 @@ cells are very unequal, so trips are always counted per cell (and hour) *before*
 meet the POI index: the join then sees one row per cell-hour instead of one per trip,
 removing both the trip x POI fan-out and the skew of busy cells. The count of
 trip-POI row pairs that a join-then-count would give is recovered exactly as
-``n_trips * n_poi_rows``. The POI index is itself aggregated per cell; adaptive
-execution broadcasts it only when its measured size is under the broadcast threshold.
+``n_trips * n_poi_rows``. The POI index is itself aggregated per cell; Spark
+broadcasts it only while its size is under the broadcast threshold.
 """
 
 from __future__ import annotations
