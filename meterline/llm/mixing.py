@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.llm.joins import with_facts
 from meterline.llm.storage import stored
 from meterline.llm.texts import words
 
@@ -84,10 +85,10 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, id_col: str = "doc_id
     own = _slice(id_col, seed)
     part = F.when(own < F.col("_last"), 1.0).when(own == F.col("_last"), F.col("_part")).otherwise(0.0)
     chance = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed + 1)), F.lit(1 << 20)) / (1 << 20)
-    mixed = sized.join(plan, F.col(source_col).eqNullSafe(F.col("_source")), "left")
+    mixed = with_facts(sized, source_col, plan, "_source")
     return mixed.withColumn("taken", (F.col("size") * F.col("_whole") + F.round(F.col("size") * part)).cast("long")
                             ).withColumn("copies", (F.col("_whole") + (chance < part).cast("int")).cast("int")
-                                         ).drop("_source", "_whole", "_last", "_part")
+                                         ).drop("_whole", "_last", "_part")
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:

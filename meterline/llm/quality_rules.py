@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.llm.joins import with_facts
 from meterline.llm.texts import as_bytes
 
 WINDOW = 8
@@ -129,6 +130,6 @@ def judge(docs: DataFrame, host_col: str = "source", text_col: str = "text",
     rates = host_rates(measure(docs.select(host, F.col(text_col).alias("_t")), "_t"), host_col)
     rates = rates.select("_host", "host_rate")
     out = measure(docs.drop("host_rate", "kept"), text_col)
-    out = out.join(rates, out[host_col].eqNullSafe(rates["_host"]), "left").drop("_host")
+    out = with_facts(out, host_col, rates, "_host")
     rejected = F.col("base_failed") | (F.col("suspect") & (F.col("host_rate") > max_host_rate))
     return out.withColumn("kept", ~rejected)
