@@ -62,3 +62,10 @@ def keyword_pattern(keywords: list[str]) -> str:
 def mentions_keyword(text: Column, keywords: list[str]) -> Column:
     """True when ``text`` mentions one of ``keywords`` as a whole word."""
     return F.coalesce(text.rlike(keyword_pattern(keywords)), F.lit(False))
+
+
+def hashtags(text: Column) -> Column:
+    """The hashtags in ``text``, in lower case with their ``#``: letters, digits and
+    underscores after a ``#`` that follows none of these."""
+    word = r"[\p{L}\p{N}_]"
+    return F.regexp_extract_all(F.lower(text), F.lit(f"(?<!{word})#{word}+"), F.lit(0))

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.text import mentions_keyword
+from meterline.functions.text import hashtags, mentions_keyword
 from meterline.functions.times import parse_timestamp
+from meterline.operators.ranking import top_k_per_group
+from meterline.operators.reach import windowed_reach
 
 POST_COLUMNS = ["msg_id", "received_at", "post_id", "created_at", "screen_name", "followers",
                 "text"]
@@ -110,6 +112,27 @@ def parse_post_lines(lines: DataFrame) -> DataFrame:
     return parsed.filter(F.col("followers").isNotNull())
 
 
+def distinct_posts(posts: DataFrame) -> DataFrame:
+    """``received_at, text`` of each post once: of rows that share a ``post_id`` the first to
+    arrive counts. Rows without one are posts of their own."""
+    first = posts.where(F.col("post_id").isNotNull()).groupBy("post_id").agg(
+        F.min(F.struct("received_at", "msg_id", "text")).alias("first"))
+    return first.select("first.received_at", "first.text").unionByName(
+        posts.where(F.col("post_id").isNull()).select("received_at", "text"))
+
+
+def trending_hashtags(posts: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` hashtags used by most posts in each sliding window, ties by hashtag.
+
+    Posts are counted per hashtag and slide first; only those counts go to the windows."""
+    tags = F.array_distinct(hashtags(F.col("text")))
+    used = distinct_posts(posts).select("received_at", F.explode(tags).alias("screen_name"), F.lit(1).alias("followers"))
+    windows = windowed_reach(used).select("window_start", "window_end", F.col("screen_name").alias("hashtag"),
+                                          F.col("reach").alias("n_posts"))
+    best = top_k_per_group(windows, k, ["window_start"], [F.desc("n_posts"), F.asc("hashtag")])
+    return best.select("window_start", "window_end", "rank", "hashtag", "n_posts")
+
+
 def follower_drift(posts: DataFrame) -> DataFrame:
     """Per author, how the follower count reported with their posts moves.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.numbers import decimal_text
-from meterline.operators import fleet, geo, text, trip_lines
+from meterline.operators import fleet, geo, pages, text, trip_lines
 from meterline.sources.sinks import write_lines, write_table, write_tsv
 from meterline.sources.tables import read_corpus_lines, read_poi_places, read_trip_lines
 
@@ -131,3 +131,11 @@ def vocabulary_probes(spark: SparkSession, corpus_path: str, out_dir: str, k: in
     write_table(vocab, f"{out_dir}/vocabulary")
     saved = spark.read.parquet(f"{out_dir}/vocabulary")
     return text.word_positions(saved, text.probe_frame(spark, probes))
+
+
+def page_keywords(spark: SparkSession, corpus_path: str, out_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each page apart from the others, written to ``keywords/``; word
+    counts per page go to ``counts/``."""
+    write_table(pages.page_word_counts(read_corpus_lines(spark, corpus_path)), f"{out_dir}/counts")
+    write_table(pages.page_keywords(spark.read.parquet(f"{out_dir}/counts"), k), f"{out_dir}/keywords")
+    return spark.read.parquet(f"{out_dir}/keywords")

@@ -56,3 +56,8 @@ def vocabulary_probe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probe-word ranks from the corpus, with the vocabulary written as a table."""
     return jobs.vocabulary_probes(spark, table_path(data_dir, "corpus_lines"),
                                   new_run_dir(spark, "vocabulary"))
+
+
+def page_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each page of the corpus apart."""
+    return jobs.page_keywords(spark, table_path(data_dir, "corpus_lines"), new_run_dir(spark, "page-keywords"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.operators.posts import trending_hashtags
 from meterline.operators.reach import reach_leaderboard
 from meterline.session import new_run_dir
 from meterline.sources.tables import table_path
@@ -56,3 +57,16 @@ def reach_leaderboard_stream_job(spark: SparkSession, data_dir: str) -> DataFram
     """The top 20 authors of the live leaderboard job once all relay lines are in."""
     out_dir = _consumed(spark, data_dir, "relay-leaderboard")
     return reach_leaderboard(reach_streams.read_totals(spark, out_dir), 20)
+
+
+def keyword_leaderboard_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boards of keyword authors that the live job has published once all posts are in."""
+    out_dir = new_run_dir(spark, "keyword-boards")
+    feed = post_streams.feed_stream(spark, table_path(data_dir, "post_feed"))
+    reach_streams.start_record_stream(reach_streams.keyword_records(feed), out_dir, boards=20).awaitTermination()
+    return reach_streams.read_boards(spark, out_dir)
+
+
+def trending_hashtags_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 hashtags of most posts in each window, over the posts captured from the stream."""
+    return trending_hashtags(stream_extract_posts(spark, data_dir))

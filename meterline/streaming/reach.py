@@ -11,18 +11,19 @@ results follow exactly from the sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from meterline.functions.times import from_epoch_micros
+from meterline.functions.times import epoch_micros, from_epoch_micros
 from meterline.operators import reach
-from meterline.operators.posts import parse_post_lines
+from meterline.operators.posts import extract_posts, parse_post_lines, track_keywords
 from meterline.sources.tables import RELAY_LINES_SCHEMA, stream_source_path
 from meterline.streaming.snapshots import SnapshotTable
 
 RECORD_SCHEMA = "seq bigint, received_at timestamp_ntz, screen_name string, followers bigint"
 SUM_SCHEMA = "screen_name string, bucket_us bigint, followers bigint, batch_id bigint"
+BOARD_SCHEMA = "slide_end timestamp_ntz, rank int, screen_name string, total bigint, batch_id bigint"
 WINDOW_SCHEMA = ("window_start timestamp_ntz, window_end timestamp_ntz, screen_name string, "
                  "reach bigint")
 
@@ -52,10 +53,19 @@ def start_reach_stream(lines: DataFrame, out_dir: str, available_now: bool = Tru
     ``lines`` comes from any streaming source with the columns of the relay table. With
     ``show``, the best so many authors are printed after every micro-batch.
     """
-    sums = reach.bucket_sums(parse_post_lines(lines))
+    return start_record_stream(parse_post_lines(lines), out_dir, available_now, processing_time, show)
+
+
+def start_record_stream(records: DataFrame, out_dir: str, available_now: bool = True,
+                        processing_time: str = "20 seconds", show: int = 0, boards: int = 0):
+    """:func:`start_reach_stream` for records of ``screen_name, followers, received_at``. With
+    ``boards``, the top so many authors at every slide are published after every micro-batch."""
+    sums = reach.bucket_sums(records)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out_dir}/sums")
+        if boards:
+            publish_boards(batch, out_dir, batch_id, boards)
         if show:
             reach.reach_leaderboard(read_totals(batch.sparkSession, out_dir), show).orderBy("rank").show(show, truncate=False)
 
@@ -65,16 +75,57 @@ def start_reach_stream(lines: DataFrame, out_dir: str, available_now: bool = Tru
             else writer.trigger(processingTime=processing_time)).start()
 
 
-def run_live(lines: DataFrame, out_dir: str, timeout_s: float, processing_time: str = "20 seconds",
-             show: int = 20) -> None:
-    """Run the live leaderboard until the time is up; running it again resumes it."""
-    query = start_reach_stream(lines, out_dir, False, processing_time, show)
+def publish_boards(batch: DataFrame, out_dir: str, batch_id: int, k: int) -> None:
+    """Append the boards that the changed sums in ``batch`` alter or add to ``out_dir/boards``."""
+    spark = batch.sparkSession
+    changed = batch.agg(F.min("bucket_us")).first()[0]
+    if changed is None:
+        return
+    last = _boards(spark, out_dir).agg(F.max(epoch_micros(F.col("slide_end")))).first()[0]
+    since = None if last is None else min(changed, last) + reach.SLIDE_SECONDS * reach.MICROS
+    boards = reach.leaderboard_history(read_sums(spark, out_dir), k, since_us=since)
+    boards.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out_dir}/boards")
+
+
+def _boards(spark: SparkSession, out_dir: str) -> DataFrame:
+    try:
+        return spark.read.schema(BOARD_SCHEMA).parquet(f"{out_dir}/boards")
+    except AnalysisException:  # none yet
+        return spark.createDataFrame([], BOARD_SCHEMA)
+
+
+def read_boards(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The published board of each slide, as the last micro-batch to change it left it."""
+    newest = F.max("batch_id").over(Window.partitionBy("slide_end"))
+    rows = _boards(spark, out_dir).withColumn("_newest", newest).where("batch_id = _newest")
+    return rows.drop("batch_id", "_newest").distinct()  # a repeated batch publishes equal rows again
+
+
+def keyword_records(feed: DataFrame, keywords: list[str] | None = None) -> DataFrame:
+    """Author and followers of each post in a feed of JSON payloads that mentions a keyword."""
+    return track_keywords(extract_posts(feed), keywords).select("screen_name", "followers", "received_at")
+
+
+def run_keyword_boards(feed: DataFrame, out_dir: str, timeout_s: float = 72_000, k: int = 20,
+                       processing_time: str = "20 seconds") -> None:
+    """Publish the top ``k`` keyword authors at every slide until the time is up. ``feed`` comes
+    from any streaming source with the columns of the post feed; running it again resumes it."""
+    _stop_in_time(start_record_stream(keyword_records(feed), out_dir, False, processing_time, boards=k), timeout_s)
+
+
+def _stop_in_time(query, timeout_s: float) -> None:
     try:
         query.awaitTermination(timeout_s)
     finally:
         query.stop()
 
 
+def run_live(lines: DataFrame, out_dir: str, timeout_s: float, processing_time: str = "20 seconds",
+             show: int = 20) -> None:
+    """Run the live leaderboard until the time is up; running it again resumes it."""
+    _stop_in_time(start_reach_stream(lines, out_dir, False, processing_time, show), timeout_s)
+
+
 def read_sums(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest sum of each author and step, in the form of records: a step's followers
     as of its start."""

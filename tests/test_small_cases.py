@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.operators import fleet, geo, posts, reach, text, trip_lines
+from meterline.operators import fleet, geo, pages, posts, reach, text, trip_lines
 from meterline.sources.tables import POI_SCHEMA
 
 # An ordinary trip, a 23:30 drop-off, a GPS failure, a Saturday trip, a zero pickup only,
@@ -296,3 +296,16 @@ def test_speed_outliers(spark):
         "medallion string, trip_time_in_secs double, trip_distance double")
     got = {r["medallion"]: tuple(r)[1:] for r in fleet.speed_outliers(trips, 100.0).collect()}
     assert got == {"M1": (4, 2, 1, 50.0, 200.0), "M2": (1, 0, 0, None, None)}
+
+
+def test_pages_run_over_lines_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(pages, "_BLOCK_LINES", 2)
+    lines = ["lost", '<doc id="1" title="a', 'b">one</doc> lost <doc id="2">', "two", "", "more", "two", "x", 'y<doc id="3"',
+             "url>", "three</doc>", "lost", '<doc id="1">again', '<doc id="x">still</doc>', '<doc id="4"></doc>']
+    frame = spark.createDataFrame([(i, "f", line) for i, line in enumerate(lines)] + [(99, "g", "lost")],
+                                  "line_id long, file_name string, line string")
+    found = {}
+    for row in pages.page_pieces(frame).collect():
+        found.setdefault(row.page_id, []).extend(row.piece.split())
+    assert {page: sorted(words) for page, words in found.items()} == {
+        "1": ["<doc", "again", 'id="x">still', "one"], "2": ["more", "two", "two", "x", "y"], "3": ["three"], "4": []}

@@ -96,3 +96,14 @@ def test_snapshot_merge_repeated_batch_is_a_no_op(spark, scratch):
     snapshots._WRITER_NEWEST.clear()
     assert not table.merge(batch1, 1)
     assert {r["screen_name"]: r["total"] for r in table.read().collect()} == {"a": 7, "b": 1, "c": 4}
+
+
+def test_published_boards_equal_those_of_all_posts(spark, data_root, scratch):
+    feed = read_post_feed(spark, table_path(os.path.join(data_root, "sf0.001"), "post_feed"))
+    # Later posts arrive first, then a stop, then the earlier ones.
+    for name, part in (("part-1", "hour(received_at) >= 12"), ("part-2", "hour(received_at) < 12")):
+        feed.where(part).coalesce(1).write.parquet(f"{scratch}/src/{name}")
+        stream = reach_streams.keyword_records(post_streams.feed_stream(spark, f"{scratch}/src/*", 1))
+        reach_streams.start_record_stream(stream, f"{scratch}/out", boards=20).awaitTermination()
+    wanted = reach.leaderboard_history(posts.track_keywords(posts.extract_posts(feed)), 20)
+    assert wanted.count() > 0 and same_rows(reach_streams.read_boards(spark, f"{scratch}/out"), wanted)
