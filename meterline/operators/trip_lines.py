@@ -134,6 +134,29 @@ def parse_null_policy(lines: DataFrame) -> DataFrame:
     return rows.select("line_id", F.size(f).cast("int").alias("n_fields"), *columns)
 
 
+def load_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``source_file``, a ``status`` and the 17 typed columns, failures null.
+
+    Blank and header lines are ``skipped``, others without exactly 17 fields ``rejected``."""
+    f = F.col("f")
+    skipped = is_blank(F.col("line")) | F.coalesce(fields_are_header(f), F.lit(False))
+    status = F.when(skipped, "skipped").when(F.size(f) != FIELD_COUNT, "rejected").otherwise("loaded")
+    columns = [_null_policy_value(field(f, i), i).alias(spec.name)
+               for i, spec in enumerate(TAXI_TRIPS_SCHEMA.fields)]
+    return with_fields(lines).select("source_file", status.alias("status"), *columns)
+
+
+def file_totals(loaded: DataFrame) -> DataFrame:
+    """Control totals per file of :func:`load_lines`: lines by status, and the span of pickups and
+    the sum of amounts of those loaded."""
+    of = lambda name: F.when(F.col("status") == "loaded", F.col(name))
+    return loaded.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        *[F.count_if(F.col("status") == s).alias(f"n_{s}") for s in ("skipped", "rejected", "loaded")],
+        F.min(of("pickup_datetime")).alias("first_pickup"), F.max(of("pickup_datetime")).alias("last_pickup"),
+        F.coalesce(F.sum(of("total_amount")), F.lit(0)).cast("decimal(22,2)").alias("total_amount"))
+
+
 def _null_policy_value(text: Column, position: int) -> Column:
     """Field ``position`` cast on its own to its typed column; null when it does not parse."""
     spec = TAXI_TRIPS_SCHEMA.fields[position]

@@ -7,8 +7,11 @@ Output folders must not exist yet; jobs never overwrite.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from meterline.functions.numbers import decimal_text
 from meterline.operators import fleet, geo, pages, text, trip_lines
@@ -139,3 +142,35 @@ def page_keywords(spark: SparkSession, corpus_path: str, out_dir: str, k: int =
     write_table(pages.page_word_counts(read_corpus_lines(spark, corpus_path)), f"{out_dir}/counts")
     write_table(pages.page_keywords(spark.read.parquet(f"{out_dir}/counts"), k), f"{out_dir}/keywords")
     return spark.read.parquet(f"{out_dir}/keywords")
+
+
+FILE_SCHEMA = ("source_file string, n_lines bigint, n_skipped bigint, n_rejected bigint, n_loaded bigint, "
+               "first_pickup timestamp_ntz, last_pickup timestamp_ntz, total_amount decimal(22,2), load string")
+
+
+def _loaded_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    try:
+        return spark.read.schema(FILE_SCHEMA).parquet(f"{out_dir}/files")
+    except AnalysisException:  # none yet
+        return spark.createDataFrame([], FILE_SCHEMA)
+
+
+def load_trip_files(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Load the files of raw trip lines that are not in ``out_dir`` yet; returns the control totals
+    of all files loaded so far.
+
+    Typed trips go to ``trips/``, a folder per load, and then the files' totals to ``files/``. If
+    a load stops in between, its trips are never read, and its files are loaded again.
+    """
+    load = f"load-{uuid.uuid4().hex}"
+    done = _loaded_files(spark, out_dir).select("source_file")
+    lines = trip_lines.load_lines(read_trip_lines(spark, lines_path).join(done, "source_file", "left_anti"))
+    write_table(lines.where("status = 'loaded'").drop("status"), f"{out_dir}/trips/load={load}")
+    trip_lines.file_totals(lines).withColumn("load", F.lit(load)).write.mode("append").parquet(f"{out_dir}/files")
+    return _loaded_files(spark, out_dir).drop("load")
+
+
+def read_loaded_trips(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed trips of all complete loads, each with its ``source_file``."""
+    loads = _loaded_files(spark, out_dir).select("load").distinct()
+    return spark.read.parquet(f"{out_dir}/trips").join(loads, "load", "left_semi").drop("load")

@@ -61,3 +61,8 @@ def vocabulary_probe_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that set each page of the corpus apart."""
     return jobs.page_keywords(spark, table_path(data_dir, "corpus_lines"), new_run_dir(spark, "page-keywords"))
+
+
+def trip_file_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of every file of raw trip lines, loaded into a typed trip table."""
+    return jobs.load_trip_files(spark, table_path(data_dir, "trip_lines"), new_run_dir(spark, "trip-load"))

@@ -50,3 +50,22 @@ def test_exported_files_are_in_order(spark, data_root, scratch):
             with open(f"{scratch}/out/report/{name}", encoding="utf-8") as file:
                 written += file.read().split("\n")[:-1]
     assert written == [r.line for r in rows]
+
+
+def test_trip_files_load_once(spark, scratch):
+    row = "T{0},D,2019-10-0{0} 07:00:00,2019-10-0{0} 07:10:00,600,1.5,-73.9,40.7,-73.9,40.8,CSH,5,0,0.5,0,0,{1}"
+    os.mkdir(f"{scratch}/in")
+
+    def add(name, *lines):
+        with bz2.open(f"{scratch}/in/{name}", "wt") as file:
+            file.write("\n".join(lines) + "\n")
+
+    add("a.csv.bz2", "medallion,hack_license", row.format(1, "5.50"), row.format(2, "x"), "short,line", "")
+    for _ in range(2):
+        totals = jobs.load_trip_files(spark, f"{scratch}/in", f"{scratch}/out").collect()
+        assert [tuple(r)[:5] for r in totals] == [("a.csv.bz2", 5, 2, 1, 2)]
+    add("b.csv.bz2", "short")
+    totals = {r.source_file: r for r in jobs.load_trip_files(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    assert (str(totals["a.csv.bz2"].total_amount), str(totals["b.csv.bz2"].total_amount)) == ("5.50", "0.00")
+    trips = jobs.read_loaded_trips(spark, f"{scratch}/out")
+    assert sorted(r.medallion for r in trips.collect()) == ["T1", "T2"]
