@@ -1,10 +1,11 @@
 """Quality rules judged per document and per host.
 
-A document fails when it has too few words or too much repeated text. Each host's share
-of failures is shrunk towards the share of all hosts with a beta prior fitted to the
-hosts themselves, so a host with three documents is not condemned by two of them. A
-host whose shrunk share is too high loses all its documents that also break a milder
-rule; a document that breaks no rule is never dropped because of its neighbours.
+A document fails when it has too few words, too much repeated text, or clearly too many
+symbols or repeated lines. Between few and clearly too many, its host decides: the higher
+the host's share of suspect documents, the lower the limit. That share is shrunk towards
+the share of all hosts with a beta prior fitted to the hosts themselves, so a host with
+three documents is not condemned by two of them. A document that breaks no rule is never
+dropped because of its neighbours.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,8 +25,9 @@ from meterline.operators.joins import with_facts
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-MAX_SYMBOLS_PER_WORD = 0.5
-MAX_REPEATED_LINES_PER_WORD = 0.05
+#: For each measure, the limits per word for documents of the worst and of spotless hosts.
+WORD_LIMITS = {"n_symbols": (0.1, 0.2), "n_dup_lines": (0.03, 0.05)}
+#: From this rate on, a host's documents are held to the lower limits.
 MAX_HOST_RATE = 0.5
 
 _SYMBOLS = b"#*$%&|<>"
@@ -80,15 +82,21 @@ _measures = _measures.asNondeterministic()
 
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the five measures and two verdicts: ``base_failed`` (too few words, or
-    too many repeated ones) and ``suspect`` (that, or dense symbols or repeated lines).
+    too many repeated ones) and ``suspect`` (that, or symbols or repeated lines above the
+    lower limits).
     A null text has no words and fails."""
     measured = docs.withColumn("_m", _measures(F.col(text_col)))
     out = measured.withColumns({m: F.col(f"_m.{m}") for m in _MEASURES}).drop("_m")
     base = ((F.col("n_words") < MIN_WORDS)
             | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    mild = ((F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words"))
-            | (F.col("n_dup_lines") > MAX_REPEATED_LINES_PER_WORD * F.col("n_words")))
-    return out.withColumn("base_failed", base).withColumn("suspect", F.col("base_failed") | mild)
+    return out.withColumn("base_failed", base).withColumn("suspect", F.col("base_failed") | _above_limits(F.lit(1.0)))
+
+
+def _above_limits(strictness: Column) -> Column:
+    """Whether symbols or repeated lines exceed their limits: the upper ones at strictness 0,
+    the lower ones at 1."""
+    over = [F.col(m) > (high - (high - low) * strictness) * F.col("n_words") for m, (low, high) in WORD_LIMITS.items()]
+    return over[0] | over[1]
 
 
 def host_rates(measured: DataFrame, host_col: str) -> DataFrame:
@@ -131,5 +139,6 @@ def judge(docs: DataFrame, host_col: str = "source", text_col: str = "text",
     rates = rates.select("_host", "host_rate")
     out = measure(docs.drop("host_rate", "kept"), text_col)
     out = with_facts(out, host_col, rates, "_host")
-    rejected = F.col("base_failed") | (F.col("suspect") & (F.col("host_rate") > max_host_rate))
+    strictness = F.least(F.coalesce(F.try_divide("host_rate", F.lit(max_host_rate)), F.lit(1.0)), F.lit(1.0))
+    rejected = F.col("base_failed") | (F.col("suspect") & _above_limits(strictness))
     return out.withColumn("kept", ~rejected)

@@ -66,6 +66,20 @@ def test_small_hosts_are_shrunk_towards_the_rest(spark):
     assert rates["good1"] < 0.05 and rates["bad"] > 0.6 and 0.12 < rates["tiny"] < 0.5
 
 
+def test_broken_documents_fail_in_clean_hosts_and_borderline_ones_in_bad_hosts(spark):
+    words = [f"word{i}" for i in range(100)]
+    # Invented texts: clean ones, and some with symbols or repeated lines added.
+    with_symbols = lambda n: " ".join([w + "#" * (i < n) for i, w in enumerate(words)])
+    lines = lambda n: "\n".join([" ".join(words), *["again"] * (n + 1)])
+    odd = {"clean": " ".join(words), "few": with_symbols(5), "borderline": with_symbols(15), "dense": with_symbols(30),
+           "lines": lines(4), "many lines": lines(8)}
+    rows = [(name, host, text) for host in ("good", "bad") for name, text in odd.items()]
+    rows += [("filler", "good", odd["clean"])] * 200 + [("filler", "bad", "too short")] * 200
+    judged = quality_rules.judge(spark.createDataFrame(rows, "name string, source string, text string"))
+    kept = {(r.source, r.name) for r in judged.where("kept").collect()}
+    assert kept == {("good", n) for n in ("filler", "clean", "few", "borderline", "lines")} | {("bad", "clean"), ("bad", "few")}
+
+
 # Languages
 
 
