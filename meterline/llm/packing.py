@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.llm.texts import as_bytes
 from meterline.llm.token_counts import load_tokenizer
@@ -93,14 +94,24 @@ def assign(lengths: list[int], size: int = SEQUENCE_TOKENS) -> list[tuple[int, i
     return pieces
 
 
-SCHEMA = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
-_FIELDS = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+SCHEMA = ("start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long")
+_FIELDS = ["start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+
+
+@F.arrow_udf(T.LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of token ids, as little-endian 32-bit integers."""
+    data = memoryview(ids.flatten().to_numpy().astype("<i4", copy=False)).cast("B")
+    sizes = 4 * ids.value_lengths().to_numpy().astype(np.int64)
+    ends = np.cumsum(sizes)
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends - sizes, ends, strict=True)], pa.int64())
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id",
          text_col: str = "text", sequence_tokens: int = SEQUENCE_TOKENS,
          group_tokens: int = GROUP_TOKENS) -> DataFrame:
-    """One row per piece: the document's id and the columns of ``SCHEMA``.
+    """One row per piece: the document's id and the columns of ``SCHEMA``. The ``ids`` of a
+    sequence's pieces, in the order of ``offset``, are the sequence.
 
     Each document's tokens end with ``end_id``; a null or empty text has only that. Every
     input row is a document of its own, repeated ids included. Sequences of a partition
@@ -120,11 +131,13 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_i
         def flush() -> pa.RecordBatch:
             nonlocal base
             rows = assign([len(t) // 4 for t in tokens], sequence_tokens)
-            crc = [zlib.crc32(tokens[d][4 * s:4 * (s + n)]) for d, s, n, _, _ in rows]
+            pieces = np.frombuffer(b"".join([tokens[d][4 * s:4 * (s + n)] for d, s, n, _, _ in rows]), "<i4")
             doc, start, length, sequence, offset = np.array(rows, np.int64).reshape(-1, 5).T
+            ends = pa.array(np.append(0, np.cumsum(length)), pa.int32())
             total = np.array([len(t) // 4 for t in tokens], np.int64)[doc]
             out = pa.RecordBatch.from_arrays(
-                [pa.array(ids, id_kind).take(pa.array(doc)), *map(pa.array, (start, length)), pa.array(crc, pa.int64()),
+                [pa.array(ids, id_kind).take(pa.array(doc)), *map(pa.array, (start, length)),
+                 pa.ListArray.from_arrays(ends, pa.array(pieces)),
                  *map(pa.array, (total, sequence + base, offset))], [id_col, *_FIELDS])
             base += int(sequence.max()) + 1
             ids.clear()

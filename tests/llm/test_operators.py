@@ -131,7 +131,8 @@ def test_model_probabilities_add_up_and_base_is_exact(odd_docs, odd_rows, no_doc
 def test_pieces_cover_documents_and_fill_sequences(odd_docs, odd_rows, no_docs):
     path = tokenizer_path("word_bpe_49k.json")
     tokenizer = token_counts.load_tokenizer(path)
-    rows = packing.pack(odd_docs, path, 2, sequence_tokens=256, group_tokens=4096).collect()
+    packed = packing.pack(odd_docs, path, 2, sequence_tokens=256, group_tokens=4096)
+    rows = packed.withColumn("ids_crc32", packing.ids_crc32("ids")).collect()
     sequences = defaultdict(list)
     for r in rows:
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -148,6 +149,7 @@ def test_pieces_cover_documents_and_fill_sequences(odd_docs, odd_rows, no_docs):
         if r.doc_id in own:
             ids = own[r.doc_id]
             assert (r.doc_tokens, r.ids_crc32) == (len(ids), zlib.crc32(ids[r.start:r.start + r.length].tobytes()))
+            assert r.ids == ids[r.start:r.start + r.length].tolist()
     assert packing.pack(no_docs, path, 2).count() == 0
 
 

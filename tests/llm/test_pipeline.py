@@ -12,4 +12,4 @@ def test_stages_pass_documents_on(spark, odd_docs, no_docs):
             docs = stage(spark, docs, "")
             if name != "packing":
                 assert docs.columns == columns
-        docs.collect()
+        assert all(len(r.ids) == r.length for r in docs.collect())
