@@ -103,7 +103,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "web-archive")
     web_archive.write_archive(_table(spark, data_dir, "pages", "page_id", "url", "html"), path)
     return web_archive.read_archive(spark, path).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+        F.sha2("record", 256).alias("record_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from meterline.llm import (
     near_duplicates,
     packing,
     quality_rules,
+    queries,
     token_counts,
     toxicity,
     web_archive,
@@ -294,3 +295,10 @@ def test_archive_round_trip(spark):
         length = int(headers.rpartition(b"Content-Length: ")[2])
         assert len(block) == length + 4
     assert spark.read.parquet(f"{path}/payloads").count() == 3
+
+
+def test_archived_pages_digest_whole_records(spark, data_root):
+    folder, path = os.path.join(data_root, "sf0.001"), new_run_dir(spark, "test-archive")
+    web_archive.write_archive(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    want = Counter((r.page_id, hashlib.sha256(r.record).hexdigest()) for r in web_archive.read_archive(spark, path).collect())
+    assert Counter((r.page_id, r.record_sha256) for r in queries.archived_pages(spark, folder).collect()) == want
