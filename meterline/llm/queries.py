@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from meterline.llm import (
     fingerprints,
+    infill,
     language_id,
     language_model,
     mixing,
     near_duplicates,
     packing,
     quality_rules,
+    sharding,
+    token_alignment,
     token_counts,
     toxicity,
     web_archive,
 )
+from meterline.llm.storage import stored
 from meterline.llm.texts import fold
 from meterline.session import new_run_dir
 from meterline.sources.tables import table_path
@@ -118,3 +122,35 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents", "doc_id", "text")
     scored = language_model.score(docs, docs.where(fold("doc_id", 7) != 2))
     return scored.withColumn("held_out", fold("doc_id", 7) == 2)
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the lines of its middle moved to the end, and rebuilt from that."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    moved = infill.move_middles(docs, unit="line")
+    return moved.select(
+        "doc_id", F.col("fim_units").alias("n"), F.col("fim_form").alias("form"),
+        F.col("fim_prefix_chars").alias("prefix_chars"), F.col("fim_middle_chars").alias("middle_chars"),
+        F.sha2("fim_text", 256).alias("output_sha256"),
+        F.sha2(infill.restored_text(F.col("fim_text"), F.col("fim_form")), 256).alias("restored_sha256"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of nearly equal bytes that keep equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, data_dir, "documents", "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
+                  F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
+    placed = sharding.with_shards(docs, 40, F.col("size"), F.col("text_hash"), ["doc_id", "text_hash"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common each document's token links are."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    found = token_alignment.align(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("alignment", 256)).otherwise("")
+    found = stored(found.withColumn("groups_sha256", digest).drop("text", "alignment"), "aligned-texts")
+    counts = stored(token_alignment.pair_counts(found), "token-pairs")
+    return token_alignment.with_link_counts(found, counts).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

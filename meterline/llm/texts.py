@@ -28,15 +28,21 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[str]]:
-    """The texts in order, in lists of about ``limit`` bytes, so numpy buffers stay small
-    whatever the batch size. A text longer than that makes a list of its own."""
+def array_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive slices of about ``limit`` bytes with the place of their first text, so numpy
+    buffers stay small whatever the batch size. A text longer than that is a slice of its own."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     groups = np.cumsum(sizes, dtype=np.int64) // limit
     bounds = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]
     for start, end in zip(bounds, bounds[1:], strict=False):
         if end > start:
-            yield [t or "" for t in texts.slice(start, end - start).to_pylist()]
+            yield start, texts.slice(start, end - start)
+
+
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``limit`` bytes."""
+    for _, part in array_slices(texts, limit):
+        yield [t or "" for t in part.to_pylist()]
 
 
 def words(text: Column) -> Column:
