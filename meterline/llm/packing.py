@@ -9,15 +9,16 @@ task holds one group of tokens whatever the size of its partition.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meterline.llm.texts import as_bytes
 from meterline.llm.token_counts import load_tokenizer
@@ -36,6 +37,10 @@ def split_stop(word: bytes) -> tuple[bytes, ...]:
     return (stem, word[len(stem):]) if len(stem) < len(word) and stem[-1:].isalnum() else (word,)
 
 
+def _id_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words.
 
@@ -54,17 +59,17 @@ class WordEncoder:
         words = [t.split() if ok else [] for t, ok in zip(lowered, plain, strict=True)]
         if len(self.known) > self.limit:
             self.known = {}
-        split = {w: split_stop(w) for ws in words for w in ws if w not in self.known}
-        new = list({part for parts in split.values() for part in parts if part not in self.known})
+        split = {w: split_stop(w) for w in set(chain.from_iterable(words)).difference(self.known)}
+        new = list(set(chain.from_iterable(split.values())).difference(self.known))
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+        self.known.update((w, _id_bytes(e.ids)) for w, e in zip(new, encoded, strict=True))
         self.known.update((w, self.known[parts[0]] + self.known[parts[1]]) for w, parts in split.items() if len(parts) == 2)
         look = self.known.__getitem__
         return [b"".join(map(look, ws)) if ok else self._whole(t)
                 for t, ws, ok in zip(texts, words, plain, strict=True)]
 
     def _whole(self, text: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        return _id_bytes(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -94,30 +99,25 @@ def assign(lengths: list[int], size: int = SEQUENCE_TOKENS) -> list[tuple[int, i
     return pieces
 
 
-SCHEMA = ("start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long")
-_FIELDS = ["start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-
-
-@F.arrow_udf(T.LongType())
-def ids_crc32(ids: pa.Array) -> pa.Array:
-    """The CRC-32 of each list of token ids, as little-endian 32-bit integers."""
-    data = memoryview(ids.flatten().to_numpy().astype("<i4", copy=False)).cast("B")
-    sizes = 4 * ids.value_lengths().to_numpy().astype(np.int64)
-    ends = np.cumsum(sizes)
-    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends - sizes, ends, strict=True)], pa.int64())
+#: Columns of a piece after the document's id; ``ids`` only on request.
+SCHEMA = {"start": "long", "length": "long", "ids_crc32": "long", "doc_tokens": "long", "sequence_id": "long",
+          "offset": "long", "ids": "array<int>"}
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id",
          text_col: str = "text", sequence_tokens: int = SEQUENCE_TOKENS,
-         group_tokens: int = GROUP_TOKENS) -> DataFrame:
+         group_tokens: int = GROUP_TOKENS, with_ids: bool = True) -> DataFrame:
     """One row per piece: the document's id and the columns of ``SCHEMA``. The ``ids`` of a
-    sequence's pieces, in the order of ``offset``, are the sequence.
+    sequence's pieces, in the order of ``offset``, are the sequence; ``ids_crc32`` is their CRC-32
+    as little-endian 32-bit integers. Without ``with_ids`` the ids are left out.
 
     Each document's tokens end with ``end_id``; a null or empty text has only that. Every
-    input row is a document of its own, repeated ids included. Sequences of a partition
-    are numbered from its number times 2^33.
+    input row is a document of its own, repeated ids included. Of documents of equal length the
+    first in its partition goes first, and of equally cheap sequences the first gets it.
+    Sequences of a partition are numbered from its number times 2^33.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
+    fields = [name for name in SCHEMA if with_ids or name != "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_path not in _encoders:
@@ -131,14 +131,16 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_i
         def flush() -> pa.RecordBatch:
             nonlocal base
             rows = assign([len(t) // 4 for t in tokens], sequence_tokens)
-            pieces = np.frombuffer(b"".join([tokens[d][4 * s:4 * (s + n)] for d, s, n, _, _ in rows]), "<i4")
+            parts = [tokens[d][4 * s:4 * (s + n)] for d, s, n, _, _ in rows]
             doc, start, length, sequence, offset = np.array(rows, np.int64).reshape(-1, 5).T
-            ends = pa.array(np.append(0, np.cumsum(length)), pa.int32())
             total = np.array([len(t) // 4 for t in tokens], np.int64)[doc]
-            out = pa.RecordBatch.from_arrays(
-                [pa.array(ids, id_kind).take(pa.array(doc)), *map(pa.array, (start, length)),
-                 pa.ListArray.from_arrays(ends, pa.array(pieces)),
-                 *map(pa.array, (total, sequence + base, offset))], [id_col, *_FIELDS])
+            checks = np.array([zlib.crc32(part) for part in parts], np.int64)
+            columns = [pa.array(ids, id_kind).take(pa.array(doc)),
+                       *map(pa.array, (start, length, checks, total, sequence + base, offset))]
+            if with_ids:
+                ends = pa.array(np.append(0, np.cumsum(length)), pa.int32())
+                columns.append(pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(parts), "<i4"))))
+            out = pa.RecordBatch.from_arrays(columns, [id_col, *fields])
             base += int(sequence.max()) + 1
             ids.clear()
             tokens.clear()
@@ -159,4 +161,5 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_i
         if tokens:
             yield flush()
 
-    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, f"`{id_col}` {id_type}, {SCHEMA}")
+    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
+        run, ", ".join([f"`{id_col}` {id_type}", *(f"{name} {SCHEMA[name]}" for name in fields)]))

@@ -56,8 +56,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens packed into sequences of 4096."""
     docs = _table(spark, data_dir, "documents", "doc_id", "text")
-    return packing.pack(docs, _tokenizer("word_bpe_49k.json"), end_id=2).select(
-        "doc_id", "start", "length", packing.ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return packing.pack(docs, _tokenizer("word_bpe_49k.json"), end_id=2, with_ids=False)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

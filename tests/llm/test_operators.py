@@ -132,8 +132,11 @@ def test_model_probabilities_add_up_and_base_is_exact(odd_docs, odd_rows, no_doc
 def test_pieces_cover_documents_and_fill_sequences(odd_docs, odd_rows, no_docs):
     path = tokenizer_path("word_bpe_49k.json")
     tokenizer = token_counts.load_tokenizer(path)
-    packed = packing.pack(odd_docs, path, 2, sequence_tokens=256, group_tokens=4096)
-    rows = packed.withColumn("ids_crc32", packing.ids_crc32("ids")).collect()
+    sizes = {"sequence_tokens": 256, "group_tokens": 4096}
+    packed = packing.pack(odd_docs, path, 2, **sizes)
+    rows = packed.collect()
+    assert sorted(map(str, packing.pack(odd_docs, path, 2, with_ids=False, **sizes).collect())) == sorted(
+        map(str, packed.drop("ids").collect()))
     sequences = defaultdict(list)
     for r in rows:
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -154,6 +157,25 @@ def test_pieces_cover_documents_and_fill_sequences(odd_docs, odd_rows, no_docs):
     assert packing.pack(no_docs, path, 2).count() == 0
 
 
+def test_documents_go_to_the_cheapest_sequence_with_room():
+    rng = random.Random(5)
+    for _ in range(100):
+        lengths, size = [rng.randint(1, 90) for _ in range(rng.randint(1, 30))], 64
+        room = packing.capacities(sum(lengths), size)
+        held, cost, want = [0] * len(room), [0.0] * len(room), []
+        for doc in sorted(range(len(lengths)), key=lambda d: -lengths[d]):
+            start, left = 0, lengths[doc]
+            while left:
+                fits = [i for i, r in enumerate(room) if r - held[i] >= left and left <= size]
+                to = min(fits, key=lambda i: cost[i]) if fits else max(range(len(room)), key=lambda i: room[i] - held[i])
+                take = min(left, room[to] - held[to])
+                want.append((doc, start, take, to, held[to]))
+                held[to] += take
+                cost[to] += take + packing.PAIR_COST * take**2
+                start, left = start + take, left - take
+        assert packing.assign(lengths, size) == want and held == room
+
+
 def test_word_encoder_equals_the_tokenizer():
     tokenizer = token_counts.load_tokenizer(tokenizer_path("word_bpe_49k.json"))
     texts = ["It's A. TEST., 3.5, x)., (a),b .. ", "a<|endoftext|>b <|ENDOFTEXT|>.", "ΑΣ. é́,  x y.", ""]
