@@ -45,13 +45,14 @@ def classify_posts(feed: DataFrame) -> DataFrame:
     ``reason`` is ``bad_json`` when the payload is not one complete JSON object and
     ``missing_field`` when a required field is absent, null or of the wrong type.
     """
-    # The parser ignores what follows a value. Inside an object of our own, anything but one
-    # complete value breaks the syntax or hides the end mark.
-    whole = F.try_parse_json(F.concat(F.lit('{"p":'), F.col("payload"), F.lit(',"end":1}')))
+    # The parser ignores what follows a value, so the payload goes into a list with its own hash
+    # after it. Only if the payload is one complete value can the hash be the second element.
+    mark = F.xxhash64("payload")
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(","), mark.cast("string"), F.lit("]")))
     # A generator, because filters on several fields would otherwise parse once for each.
-    once = feed.select("msg_id", "received_at", F.inline(F.array(F.struct(whole.alias("whole")))))
-    closed = F.schema_of_variant(_field(F.col("whole"), "$.end")) == "BIGINT"
-    parsed = once.select("msg_id", "received_at", F.when(closed, _field(F.col("whole"), "$.p")).alias("doc"))
+    once = feed.select("msg_id", "received_at", F.inline(F.array(F.struct(listed.alias("listed"), mark.alias("mark")))))
+    closed = F.try_variant_get(F.col("listed"), "$[1]", "bigint") == F.col("mark")
+    parsed = once.select("msg_id", "received_at", F.when(closed, _field(F.col("listed"), "$[0]")).alias("doc"))
     d = F.col("doc")
     is_object = F.coalesce(F.schema_of_variant(d).startswith("OBJECT"), F.lit(False))
     complete = (

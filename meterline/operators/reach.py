@@ -139,18 +139,21 @@ def window_changes(records: DataFrame, length_s: int = WINDOW_SECONDS,
 
 def leaderboard_history(records: DataFrame, k: int = 20, length_s: int = WINDOW_SECONDS,
                         slide_s: int = SLIDE_SECONDS, time_col: str = "received_at",
-                        since_us: int | None = None) -> DataFrame:
+                        since_us: int | None = None, until_us: int | None = None) -> DataFrame:
     """Every top-``k`` leaderboard published at a slide, from the first to the last window end.
 
     At each boundary the totals are those of :func:`running_reach_as_of`. Computed as a
     top-k timeline over the per-window changes of each author's total. ``since_us`` (epoch
     microseconds) leaves out earlier boards; what their windows hold counts from there on.
+    ``until_us`` is the slide of the last board, instead of the last window end.
     """
     span = slide_span(records, length_s, slide_s, time_col)
     if span is None:
         return records.sparkSession.createDataFrame(
             [], "slide_end timestamp_ntz, rank int, screen_name string, total bigint")
     changes = window_changes(records, length_s, slide_s, time_col)
+    if until_us is not None:
+        span = span[0], until_us // (slide_s * MICROS)
     if since_us is not None:
         span = max(span[0], since_us // (slide_s * MICROS)), span[1]
         changes = changes.groupBy("screen_name", F.greatest("step", F.lit(span[0])).alias("step")).agg(

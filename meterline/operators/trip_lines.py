@@ -118,10 +118,12 @@ def parse_zero_fill(lines: DataFrame) -> DataFrame:
 
 def parse_amount(text: Column) -> Column:
     """A money amount: number syntax, at most two decimals, fits decimal(12,2)."""
-    exact = F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("decimal(38,10)")
+    exact = F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("decimal(38,28)")
     two = exact.try_cast("decimal(12,2)")
-    # The cast rounds to ten decimals, so further ones are looked for in the text.
-    finer = text.rlike(r"\.\d{2}\d*[1-9]") & ~text.rlike("[eE]")
+    # The cast rounds to 28 decimals, which is exact but for very long numbers; those are
+    # looked for in the text.
+    finer = F.when(text.rlike("[eE]"), text.rlike(r"\.\d{26}\d*[1-9]\d*[eE]") | ((exact == 0) & text.rlike("[1-9].*[eE]"))
+                   ).otherwise(text.rlike(r"\.\d{2}\d*[1-9]"))
     return F.when(text.rlike(NUMBER_PATTERN) & (exact == two) & ~finer, two)
 
 

@@ -9,8 +9,12 @@
     python -m meterline.plans.cli vocabulary CORPUS OUT
     python -m meterline.plans.cli capture-posts POST_FEED OUT
     python -m meterline.plans.cli reach-leaderboard RELAY_LINES OUT
+    python -m meterline.plans.cli keyword-boards POST_FEED OUT
+    python -m meterline.plans.cli repair-positions TRIP_LINES OUT
 
 Inputs are Parquet tables or plain text files (``.csv``, ``.txt``, optionally ``.bz2``).
+The three streaming jobs on posts and relay lines end with their input; with ``--seconds`` they
+keep running for so long and take in what arrives.
 Submit with ``spark-submit -m`` style packaging or run directly with a local master.
 """
 
@@ -20,6 +24,7 @@ import argparse
 
 from meterline.plans import jobs
 from meterline.session import build_session
+from meterline.streaming import posts, reach
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -36,11 +41,13 @@ def main(argv: list[str] | None = None) -> None:
         ("vocabulary", ["corpus", "out"]),
         ("capture-posts", ["post_feed", "out"]),
         ("reach-leaderboard", ["relay_lines", "out"]),
+        ("keyword-boards", ["post_feed", "out"]),
+        ("repair-positions", ["trip_lines", "out"]),
     ]:
         p = sub.add_parser(name)
         for arg in args:
             p.add_argument(arg)
-        if name == "reach-leaderboard":
+        if name in ("capture-posts", "reach-leaderboard", "keyword-boards"):
             p.add_argument("--seconds", type=float, help="keep running for so long; without it, stop at the end of input")
     ns = parser.parse_args(argv)
     spark = build_session(master=ns.master)
@@ -59,10 +66,20 @@ def main(argv: list[str] | None = None) -> None:
     elif ns.job == "vocabulary":
         jobs.vocabulary_probes(spark, ns.corpus, ns.out).show()
     elif ns.job == "capture-posts":
-        from meterline.streaming.posts import capture_keyword_posts
-        capture_keyword_posts(spark, ns.post_feed, ns.out).show()
+        if ns.seconds:
+            posts.run_capture(posts.feed_stream(spark, ns.post_feed), ns.out, ns.seconds, ["data"])
+            posts.read_posts(spark, ns.out).show()
+        else:
+            posts.capture_keyword_posts(spark, ns.post_feed, ns.out).show()
+    elif ns.job == "keyword-boards":
+        feed = posts.feed_stream(spark, ns.post_feed)
+        if ns.seconds:
+            reach.run_keyword_boards(feed, ns.out, ns.seconds)
+        else:
+            reach.ReachStream(reach.keyword_records(feed), ns.out, boards=20, show=20).finish()
+    elif ns.job == "repair-positions":
+        jobs.repair_positions(spark, ns.trip_lines, ns.out).show()
     elif ns.job == "reach-leaderboard":
-        from meterline.streaming import reach
         if ns.seconds:
             reach.run_live(reach.relay_stream(spark, ns.relay_lines), ns.out, ns.seconds)
         else:

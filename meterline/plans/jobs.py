@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from meterline.functions.numbers import decimal_text
-from meterline.operators import fleet, geo, pages, text, trip_lines
+from meterline.operators import fleet, geo, pages, positions, text, trip_lines
 from meterline.sources.sinks import write_lines, write_table, write_tsv
 from meterline.sources.tables import read_corpus_lines, read_poi_places, read_trip_lines
 
@@ -144,6 +144,14 @@ def page_keywords(spark: SparkSession, corpus_path: str, out_dir: str, k: int =
     return spark.read.parquet(f"{out_dir}/keywords")
 
 
+def repair_positions(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Trip positions from raw lines, gaps filled from the same taxi's neighbouring trips, written to
+    ``positions/``."""
+    trips = trip_lines.parse_null_policy(read_trip_lines(spark, lines_path))
+    write_table(positions.repair_positions(trips), f"{out_dir}/positions")
+    return spark.read.parquet(f"{out_dir}/positions")
+
+
 FILE_SCHEMA = ("source_file string, n_lines bigint, n_skipped bigint, n_rejected bigint, n_loaded bigint, "
                "first_pickup timestamp_ntz, last_pickup timestamp_ntz, total_amount decimal(22,2), load string")
 

@@ -66,3 +66,8 @@ def page_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_file_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of every file of raw trip lines, loaded into a typed trip table."""
     return jobs.load_trip_files(spark, table_path(data_dir, "trip_lines"), new_run_dir(spark, "trip-load"))
+
+
+def trip_position_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip positions from raw lines, with GPS gaps filled from neighbouring trips."""
+    return jobs.repair_positions(spark, table_path(data_dir, "trip_lines"), new_run_dir(spark, "trip-positions"))

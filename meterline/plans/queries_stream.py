@@ -4,9 +4,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.operators.posts import trending_hashtags
-from meterline.operators.reach import reach_leaderboard
 from meterline.session import new_run_dir
 from meterline.sources.tables import table_path
 from meterline.streaming import posts as post_streams
@@ -31,15 +31,15 @@ def stream_parse_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                                          new_run_dir(spark, "relay-records"))
 
 
-def _consumed(spark: SparkSession, data_dir: str, name: str) -> str:
+def _consumed(spark: SparkSession, data_dir: str, name: str, **wanted) -> str:
     out_dir = new_run_dir(spark, name)
-    reach_streams.consume(spark, table_path(data_dir, "relay_lines"), out_dir)
+    reach_streams.consume(spark, table_path(data_dir, "relay_lines"), out_dir, **wanted)
     return out_dir
 
 
 def stream_windowed_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed sliding windows from the relay stream, all closed at the end of input."""
-    return reach_streams.close_windows(spark, _consumed(spark, data_dir, "relay-windows"))
+    """Sliding windows of the relay stream, each emitted once after its end."""
+    return reach_streams.read_windows(spark, _consumed(spark, data_dir, "relay-windows", windows=True))
 
 
 def stream_running_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,21 +49,22 @@ def stream_running_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_reach_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals table built by merging closed windows batch by batch, in order of their end."""
-    out_dir = _consumed(spark, data_dir, "relay-merge")
-    return reach_streams.merge_windows(spark, reach_streams.close_windows(spark, out_dir), out_dir)
+    out_dir = _consumed(spark, data_dir, "relay-merge", windows=True)
+    return reach_streams.merge_windows(spark, reach_streams.read_windows(spark, out_dir), out_dir)
 
 
 def reach_leaderboard_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top 20 authors of the live leaderboard job once all relay lines are in."""
-    out_dir = _consumed(spark, data_dir, "relay-leaderboard")
-    return reach_leaderboard(reach_streams.read_totals(spark, out_dir), 20)
+    """The last of the boards that the live leaderboard job publishes, one at every slide."""
+    boards = reach_streams.read_boards(spark, _consumed(spark, data_dir, "relay-leaderboard", boards=20))
+    last = boards.agg(F.max("slide_end").alias("slide_end"))
+    return boards.join(F.broadcast(last), "slide_end").select("rank", "screen_name", "total")
 
 
 def keyword_leaderboard_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boards of keyword authors that the live job has published once all posts are in."""
     out_dir = new_run_dir(spark, "keyword-boards")
     feed = post_streams.feed_stream(spark, table_path(data_dir, "post_feed"))
-    reach_streams.start_record_stream(reach_streams.keyword_records(feed), out_dir, boards=20).awaitTermination()
+    reach_streams.ReachStream(reach_streams.keyword_records(feed), out_dir, boards=20).finish()
     return reach_streams.read_boards(spark, out_dir)
 
 

@@ -1,7 +1,6 @@
-"""Structured Streaming jobs over the post feed and the relay lines.
+"""Structured Streaming jobs over the post feed, the relay lines and the trip lines.
 
 Every stream keeps its progress in a checkpoint folder, so a stopped job resumes where
 it left off. Sinks are either Spark's file sink (exactly-once through its metadata log)
-or a :class:`~meterline.streaming.snapshots.SnapshotTable` whose per-batch commits make
-a replayed batch a no-op.
+or a :class:`~meterline.streaming.batches.BatchTable`, which counts a repeated batch once.
 """

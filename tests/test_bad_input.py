@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,11 +43,14 @@ def test_line_ends_are_not_ignored(spark):
     assert [r[0] is None for r in texts.select(parse_timestamp(F.col("t"))).collect()] == [False, True, True]
     amounts = spark.createDataFrame([("10.00",), ("10.5000",), ("10.00000000001",), ("10.001",)], "t string")
     assert [r[0] is None for r in amounts.select(trip_lines.parse_amount(F.col("t"))).collect()] == [False, False, True, True]
+    powers = {"1.00000000001e0": None, "1.05e1": 10.5, "1.055E1": decimal.Decimal("10.55"), "1.0555E1": None, "1e-40": None, "0e-40": 0, "1250e-2": 12.5, "1e9": 1e9, "1e10": None}
+    rows = spark.createDataFrame([(t,) for t in powers], "t string").select("t", trip_lines.parse_amount(F.col("t")).alias("a")).collect()
+    assert {r.t: r.a for r in rows} == powers
     empty_last = spark.createDataFrame([(",".join(FIELDS[:-1]) + ",\r",)], "line string")
     assert empty_last.select(F.size(trip_lines.fields_without_trailing_empties(F.col("line")))).first()[0] == 17
 
 
-@pytest.mark.parametrize("tail", ["", " ", " garbage", "{}", ",{}", "}", "]"])
+@pytest.mark.parametrize("tail", ["", " ", " garbage", "{}", ",{}", "}", "]", ',"q":2', ',"end":1}', ",1]", ",1],1]", "},1]", ",", ',1', "//"])
 def test_payload_must_be_one_complete_object(spark, tail):
     payload = '{"id":1,"created_at":"2019-10-07 09:00:00","text":"a","user":{"screen_name":"b","followers_count":3}}' + tail
     feed = spark.createDataFrame([(1, None, payload)], "msg_id long, received_at timestamp_ntz, payload string")
