@@ -68,7 +68,7 @@ def page_keywords(counts: DataFrame, k: int = 10) -> DataFrame:
     pages = words.groupBy(F.col("word").alias("_word")).agg(F.count(F.lit(1)).alias("_pages"))
     total = counts.agg(F.count_distinct("page_id").alias("_total"))
     # The total is a single row.
-    scored = with_facts(words, "word", pages, "_word", 8).join(F.broadcast(total)).select(
+    scored = with_facts(words, "word", pages, "_word", count_col="_pages").join(F.broadcast(total)).select(
         "page_id", "word", "n", F.round(F.col("n") * F.log(F.col("_total") / F.col("_pages")), 6).alias("score"))
     best = top_k_per_group(scored, k, ["page_id"], [F.desc("score"), F.asc("word")])
     return best.select("page_id", "rank", "word", "n", "score")
