@@ -14,7 +14,6 @@ links of rarer pairs, none of which can have a large share of all, are shuffled.
 from __future__ import annotations
 
 import functools
-import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.llm.byte_level import load_byte_level
 from meterline.llm.storage import stored
 from meterline.llm.texts import array_slices
 
-#: How GPT-2 style byte-level tokenizers cut a text before they join bytes.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pairs whose counts go to every task.
 HOT_PAIRS = 1 << 16
 _SLICE_BYTES = 1 << 20
@@ -38,29 +36,14 @@ _ALIGNED = T.StructType([
     T.StructField("pairs", T.ArrayType(T.LongType())), T.StructField("times", T.ArrayType(T.IntegerType()))])
 
 
-def _byte_of_character() -> dict[str, int]:
-    """Byte-level vocabularies write printable bytes as themselves and the others as the
-    characters from 256 on, in order."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(printable)]
-    return {chr(c): b for c, b in [*zip(printable, printable, strict=True), *((256 + i, b) for i, b in enumerate(others))]}
-
-
 class Aligner:
     """The two tokenizers with the bytes of each of their tokens."""
 
     def __init__(self, byte_level_path: str, piece_path: str):
         import sentencepiece
-        import tiktoken
-        with open(byte_level_path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
-        to_byte = _byte_of_character()
-        # Special tokens are not made of merges: their strings are plain text here.
-        ranks = {bytes(to_byte[c] for c in token): i for token, i in vocabulary.items() if not token.startswith("<|")}
-        self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.a, names = load_byte_level(byte_level_path)
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
-        names = {i: token for token, i in ranks.items()}
-        self.a_bytes = pa.array([names.get(i, b"") for i in range(max(names) + 1)], pa.binary())
+        self.a_bytes = pa.array(names, pa.binary())
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.b_bytes = pa.array([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                                  for i, p in pieces], pa.binary())

@@ -1,10 +1,11 @@
 """Token counts of whole texts, however long, in bounded memory.
 
-A text up to ``chunk`` characters is encoded whole. A longer one is encoded in chunks
-that overlap. Both chunks tokenize the overlap, each with a wrong context at its own
-edge; where they agree on a stretch of token boundaries the left chunk's tokens are
-kept up to the middle of the stretch and the right chunk's from there on. An overlap
-without such a stretch (one endless word, say) is widened until there is one.
+A text up to ``chunk`` bytes is encoded whole. A longer one is encoded in chunks that
+overlap, with the byte offset at which each token ends. Each chunk has a wrong context at
+its own edges; the two are spliced inside the overlap, at an end of a token that both have
+and where the tokenizer cuts any text, whatever stands before and after. An overlap without
+such a place is widened. If there is none in the whole chunk, as in an endless word, the
+chunk is encoded again up to the next place in the text.
 """
 
 from __future__ import annotations
@@ -15,15 +16,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.llm.byte_level import load_byte_level
 from meterline.llm.texts import text_slices
 
 CHUNK = 32_768
 OVERLAP = 512
-#: Token boundaries in a row on which two chunks must agree.
-AGREEMENT = 8
+#: Between these two characters a byte-level tokenizer always cuts. An apostrophe may begin a
+#: contraction, which is a token with letters.
+_ALWAYS_CUT = regex.compile(r"(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N}'])|(?<=[^\s\p{L}\p{N}'\x1c-\x1f])(?=[\s\p{L}\p{N}])"
+                            r"|(?<=\p{L})(?=\p{N})|(?<=\p{N})(?=\p{L})")
 
 
 @functools.cache
@@ -37,69 +42,84 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-def _boundaries(tokenizer, text: str, start: int, end: int) -> np.ndarray:
-    """End offsets, in the whole text, of the tokens of ``text[start:end]``."""
-    offsets = tokenizer.encode(text[start:end], add_special_tokens=False).offsets
-    return np.array([stop for _, stop in offsets], np.int64) + start
-
-
-def _splice_point(text: str, left: np.ndarray, right: np.ndarray, start: int, end: int) -> int | None:
-    """A boundary inside ``[start, end)`` from which both chunks tokenize alike.
-
-    It lies in the middle of ``AGREEMENT`` boundaries that both chunks have, with none
-    of either chunk in between, and a space after a word follows it. Pre-tokenizers
-    start a new token at such a space, so the tokens on either side don't depend on
-    each other."""
-    a, b = left[(left > start) & (left < end)], right[(right > start) & (right < end)]
-    merged, counts = np.unique(np.concatenate([a, b]), return_counts=True)
-    shared = np.isin(merged, a) & np.isin(merged, b) & (counts == 2)
-    run = np.convolve(shared, np.ones(AGREEMENT, int), "valid") == AGREEMENT
-    for at in np.flatnonzero(run):
-        for cut in merged[at + AGREEMENT // 4:at + AGREEMENT - AGREEMENT // 4].tolist():
-            if text[cut] == " " and not text[cut - 1].isspace():
-                return cut
-    return None
-
-
-def count_tokens(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
-    """Number of tokens of ``text``, equal to that of encoding it whole."""
-    if len(text) <= chunk:
-        return len(tokenizer.encode(text, add_special_tokens=False))
-    total, start, end = 0, 0, chunk
-    left = _boundaries(tokenizer, text, start, end)
-    while end < len(text):
-        wide = overlap
-        while True:
-            begin, stop = max(start, end - wide), min(len(text), end - wide + chunk)
-            if begin <= start:  # no stable boundary in this chunk: encode more at once
-                end = min(len(text), end + chunk)
-                left = _boundaries(tokenizer, text, start, end)
-                break
-            right = _boundaries(tokenizer, text, begin, max(stop, min(len(text), end + overlap)))
-            cut = _splice_point(text, left, right, begin, end)
-            if cut is not None:
-                total += int((left <= cut).sum())
-                start, end = cut, max(stop, min(len(text), end + overlap))
-                left = right[right > cut]
-                break
-            wide *= 2
-    return total + len(left)
+class TokenCounter:
+    """Counts tokens as the ``tokenizers`` library does by default: the string of a special token
+    in a text is that token."""
+
+    def __init__(self, path: str, chunk: int = CHUNK, overlap: int = OVERLAP):
+        self.encoding, names = load_byte_level(path)
+        self.lengths = np.array([len(name) for name in names], np.int64)
+        self.chunk, self.overlap = chunk, overlap
+
+    def _encode(self, text: str) -> list[int]:
+        return self.encoding.encode(text, allowed_special="all")
+
+    def _ends(self, data: bytes, start: int, stop: int) -> np.ndarray:
+        """Where the tokens of ``data[start:stop]`` end in ``data``."""
+        return np.cumsum(self.lengths[self._encode(data[start:stop].decode())]) + start
+
+    def count(self, text: str) -> int:
+        if len(text) <= self.chunk // 4 or len(data := text.encode()) <= self.chunk:
+            return len(self._encode(text))
+        total, start, end = 0, 0, _character(data, self.chunk)
+        left = self._ends(data, start, end)
+        while end < len(data):
+            wide, splice = self.overlap, None
+            while splice is None and end - wide > start:
+                begin = _character(data, end - wide)
+                wide *= 2
+                places = _places(data, begin, end)
+                if len(places):
+                    stop = _character(data, max(begin + self.chunk, end + self.overlap))
+                    right = self._ends(data, begin, stop)
+                    shared = np.intersect1d(np.intersect1d(places, left), right)
+                    splice = int(shared[-1]) if len(shared) else None
+            if splice is None:
+                end = _character(data, _next_place(data, end) + self.overlap)
+                left = self._ends(data, start, end)
+            else:
+                total += int(np.searchsorted(left, splice, side="right"))
+                start, end, left = splice, stop, right[right > splice]
+        return total + len(left)
+
+
+def _character(data: bytes, at: int) -> int:
+    """``at``, or the start of the character that it lies in; no more than the length."""
+    at = min(at, len(data))
+    while at < len(data) and data[at] & 0xC0 == 0x80:
+        at -= 1
+    return at
+
+
+def _places(data: bytes, start: int, stop: int) -> np.ndarray:
+    """Byte offsets between two characters of ``data[start:stop]`` where tokens always end."""
+    text = data[start:stop].decode()
+    sizes = np.array([0, *(len(c.encode()) for c in text)], np.int64) if not text.isascii() else np.minimum(np.arange(len(text) + 1), 1)
+    offsets = np.cumsum(sizes) + start
+    return offsets[[m.start() for m in _ALWAYS_CUT.finditer(text)]]
+
+
+def _next_place(data: bytes, at: int, step: int = 1 << 16) -> int:
+    """The first such offset after ``at``, or the length of ``data``."""
+    while at < len(data):
+        stop = _character(data, at + step)
+        places = _places(data, at, stop)
+        if len(places):
+            return int(places[0])
+        if stop == len(data):
+            break
+        at = _character(data, stop - 4)
+    return len(data)
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str, text_col: str = "text",
                       chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
-    """``docs`` with ``n_tokens`` (long), replacing a column of that name. A null or empty
-    text has no tokens. ``tokenizer_path`` must be readable on every executor."""
+    """``docs`` with ``n_tokens`` (long), replacing a column of that name. A null or empty text has
+    no tokens. ``tokenizer_path`` names a byte-level ``tokenizers`` file, readable on every executor."""
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(tokenizer_path)
+        counter = TokenCounter(tokenizer_path, chunk, overlap)
         for texts in batches:
-            counts: list[int] = []
-            for part in text_slices(texts):
-                short = [t if len(t) <= chunk else "" for t in part]
-                encoded = tokenizer.encode_batch_fast(short, add_special_tokens=False)
-                counts += [len(e) if len(t) <= chunk else count_tokens(tokenizer, t, chunk, overlap)
-                           for t, e in zip(part, encoded, strict=True)]
-            yield pa.array(counts, pa.int64())
+            yield pa.array([counter.count(t) for part in text_slices(texts) for t in part], pa.int64())
 
     return docs.withColumn("n_tokens", count(F.col(text_col)))
