@@ -9,7 +9,9 @@ those, links are found exactly:
   are alike enough share one of their first few, so documents meet only at those.
 * Documents that meet are first compared with the smallest id at the meeting point. That
   connects large groups of copies with one comparison per document instead of one per pair.
-* Only documents still in different components are then compared with each other.
+* Only documents still in different components are then compared with each other, and only
+  those whose set sizes and meeting places allow a link. Pages made from one template, which
+  share much but not enough, are told apart by these few numbers without being paired.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import types as T
 from meterline.llm.components import connected_components
 from meterline.llm.storage import stored
 from meterline.llm.texts import as_bytes, mix_bits, word_runs
+from meterline.operators.joins import with_facts
 
 SHINGLE_WORDS = 5
 #: At a similarity of 0.8 a pair misses all bands with a chance of 1 in 14,000, at 0.85 of 1 in 1.3 million.
@@ -122,7 +125,8 @@ def _first_shingles(sets: DataFrame, percent: int) -> DataFrame:
     they only use up places."""
     each = sets.select("id", "n", F.explode("shingles").alias("shingle"))
     shared = each.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    common = each.join(shared, "shingle")
+    facts = shared.withColumnRenamed("shingle", "_shingle")
+    common = with_facts(each, "shingle", facts, "_shingle", count_col="df").where("df is not null")
     own = Window.partitionBy("id")
     ranked = common.withColumn("place", F.col("n") - F.count("*").over(own) - 1
                                + F.row_number().over(own.orderBy("df", "shingle")))
@@ -136,11 +140,28 @@ def _can_link(n: tuple[Column, Column], place: tuple[Column, Column], percent: i
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are alike enough."""
-    of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"_{side}"))
+    """The pairs ``a, b`` whose full sets are alike enough. One ``a`` may be in most pairs."""
+    pairs = stored(pairs.distinct(), "candidate-pairs")
+    often = pairs.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("_pairs"))
+    firsts = sets.join(often, "id").select(F.col("id").alias("_id"), F.col("shingles").alias("_a"), "_pairs")
+    seconds = sets.select(F.col("id").alias("b"), F.col("shingles").alias("_b"))
     both = F.size(F.array_intersect("_a", "_b"))
     either = F.size("_a") + F.size("_b") - both
-    return pairs.distinct().join(of("a"), "a").join(of("b"), "b").where(100 * both >= percent * either).select("a", "b")
+    full = with_facts(pairs.join(seconds, "b"), "a", firsts, "_id", count_col="_pairs")
+    return full.where(100 * both >= percent * either).select("a", "b")
+
+
+def _apart(grouped: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of documents that meet at a shingle, are in different components and can link.
+
+    Sizes and places are paired first, and documents only for those that fit."""
+    kinds = grouped.select("shingle", "n", "place").distinct()
+    others = kinds.select("shingle", F.col("n").alias("o_n"), F.col("place").alias("o_place"))
+    fitting = kinds.join(others, "shingle").where(_can_link((F.col("n"), F.col("o_n")), (F.col("place"), F.col("o_place")), percent))
+    other = grouped.select("shingle", *[F.col(c).alias(f"o_{c}") for c in ("id", "n", "place", "component")])
+    pairs = grouped.join(fitting, ["shingle", "n", "place"]).join(other, ["shingle", "o_n", "o_place"])
+    return pairs.where((F.col("id") < F.col("o_id")) & (F.col("component") != F.col("o_component"))).select(
+        F.col("id").alias("a"), F.col("o_id").alias("b"))
 
 
 def link_components(sets: DataFrame, percent: int) -> DataFrame:
@@ -156,10 +177,7 @@ def link_components(sets: DataFrame, percent: int) -> DataFrame:
         "component", F.coalesce("component", "id")).drop("node")
     open_groups = grouped.groupBy("shingle").agg(F.min("component").alias("_l"), F.max("component").alias("_h"))
     grouped = stored(grouped.join(open_groups.where("_l < _h").select("shingle"), "shingle"), "open-groups")
-    other = grouped.select("shingle", *[F.col(c).alias(f"o_{c}") for c in ("id", "n", "place", "component")])
-    apart = grouped.join(other, "shingle").where((F.col("id") < F.col("o_id")) & (F.col("component") != F.col("o_component")))
-    apart = apart.where(_can_link((F.col("n"), F.col("o_n")), (F.col("place"), F.col("o_place")), percent))
-    more = _confirmed(apart.select(F.col("id").alias("a"), F.col("o_id").alias("b")), sets, percent)
+    more = _confirmed(_apart(grouped, percent), sets, percent)
     return connected_components(links.unionByName(more))
 
 
