@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.operators.joins import with_facts
+
 CRLF = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEX_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -53,20 +55,21 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
 
     A null page is empty. Payloads under ``min_revisit_bytes`` are never revisited. Rows
     that repeat both id and payload are responses alike. Each task first reduces its own
-    copies of a payload, so a page that fills a third of the table moves as one row a task.
+    copies of a payload, so a page that fills a third of the table moves as one row a task, and
+    the records of such a page are spread over many tasks.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     plain = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"))
     plain = plain.withColumn("address", F.sha2("payload", 256))
     owner = F.min(F.struct("page_id", "url"))
-    plain.groupBy("address").agg(F.first("payload").alias("payload"), owner.alias("owner")).write.parquet(
+    plain.groupBy("address").agg(F.first("payload").alias("payload"), owner.alias("owner"), F.count("*").alias("pages")).write.parquet(
         f"{path}/payloads")
     owners = spark.read.parquet(f"{path}/payloads").select(
         F.col("address").alias("_address"), F.col("owner.page_id").alias("_owner"),
         F.col("owner.url").alias("_owner_url"), F.octet_length("payload").alias("_bytes"),
-        base32_sha1(F.col("payload")).alias("_sha1"))
-    joined = plain.drop("payload").join(owners, F.col("address") == F.col("_address"))
+        base32_sha1(F.col("payload")).alias("_sha1"), F.col("pages").alias("_pages"))
+    joined = with_facts(plain.drop("payload"), "address", owners, "_address", count_col="_pages")
     revisit = (F.col("_bytes") >= min_revisit_bytes) & (F.col("page_id") != F.col("_owner"))
     joined.withColumn("_revisit", F.coalesce(revisit, F.lit(False))).select(
         "page_id", "address", _headers(date).alias("headers")).write.parquet(f"{path}/records")
@@ -77,15 +80,17 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     that a revisit repeats), ``payload_bytes``, ``payload_digest``, ``payload`` and
     ``record``, the complete bytes of the WARC record.
 
-    A payload that doesn't match its address raises an error."""
+    A payload that is missing or doesn't match its address raises an error."""
     found = F.sha2("payload", 256) == F.col("address")
     payloads = spark.read.parquet(f"{path}/payloads").select(
-        "address", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.col("address").alias("_address"), F.col("pages").alias("_pages"), "payload", F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.when(found, base32_sha1(F.col("payload"))).otherwise(
             F.raise_error(F.concat(F.lit("damaged payload "), F.col("address")))).alias("payload_digest"))
     header = lambda pattern: F.regexp_extract("headers", pattern, 1)
     body = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    return (spark.read.parquet(f"{path}/records").join(payloads, "address")
+    records = with_facts(spark.read.parquet(f"{path}/records"), "address", payloads, "_address", count_col="_pages")
+    lost = F.raise_error(F.concat(F.lit("missing payload "), F.col("address")))
+    return (records.withColumn("payload", F.coalesce("payload", lost))
             .withColumn("record_type", header(r"\r\nWARC-Type: (\w+)\r\n"))
             .withColumn("refers_to", F.expr("try_cast(regexp_extract(headers, r'\\r\\nWARC-Refers-To: <urn:page:(-?\\d+)>', 1) as bigint)"))
             .withColumn("record", F.concat(F.col("headers").cast("binary"), body, F.lit((CRLF + CRLF).encode())))
