@@ -21,8 +21,8 @@ KMER = 3
 BIN_BITS = 6
 _PLACE_BITS = 28  # room for the position of a word in its text
 _PLACE = (1 << _PLACE_BITS) - 1
-#: Groups of neighbouring ids, and most groups there are.
-GROUP_IDS, MAX_GROUPS = 256, 1 << 16
+#: Least width of a group of neighbouring ids, most quantiles of the ids, and most groups in each.
+GROUP_IDS, QUANTILES, QUANTILE_GROUPS = 256, 256, 256
 
 
 def _settled(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -81,21 +81,36 @@ def as_text(signature: Column) -> Column:
     return F.array_join(F.transform(signature, lambda x: F.lpad(F.hex(x), 8, "0")), "")
 
 
+def _ranges(docs: DataFrame, id_col: str) -> tuple[list[int], list[int]]:
+    """First id of each quantile of the ids, and the width of the groups in it."""
+    shares = [i / QUANTILES for i in range(1, QUANTILES)]
+    known = F.col(id_col).cast("long")
+    n, low, high, cuts = docs.agg(F.count(known), F.min(known), F.max(known), F.percentile_approx(known, shares, 10_000)).first()
+    if not n:
+        return [0], [GROUP_IDS]
+    step = -(-QUANTILES * GROUP_IDS // n)  # at least GROUP_IDS rows each
+    starts = sorted({low, *cuts[step - 1::step]})
+    return starts, [max(GROUP_IDS, -(-(end - start) // QUANTILE_GROUPS)) for start, end in zip(starts, [*starts[1:], high + 1], strict=True)]
+
+
 def with_next(docs: DataFrame, id_col: str, columns: list[str],
               derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """``docs`` with ``next_<column>`` of the row that follows by ascending integer id, and
     of the first row after the last. Null ids come first; equal ids go by ``columns``.
 
-    Ids are grouped by range. A copy of each group's first row goes to the group before
-    it, so the order is found group by group, without one task that sees all rows. ``derive``
-    may add costly columns, also to ``columns``; it runs once a row, after the groups are known."""
-    low, high = docs.agg(F.min(id_col), F.max(id_col)).first()
-    low, high = low or 0, high or 0
-    width = max(GROUP_IDS, -(-(high - low + 1) // MAX_GROUPS))
-    group = F.coalesce(F.floor((F.col(id_col) - F.lit(low)) / width), F.lit(0)).cast("long")
-    own = docs.withColumn("_group", group).withColumn("_guest", F.lit(0))
-    first = F.min_by(F.struct(F.col(id_col).alias("_first")), F.coalesce(F.col(id_col), F.lit(low - 1)))
-    everywhere = Window.orderBy("_group")  # at most MAX_GROUPS rows
+    Ids are grouped by range: quantiles hold equally many rows, however unevenly the ids are
+    spread, and each is cut into groups of equal width. A copy of each group's first row goes to the
+    group before it, so the order is found group by group, without one task that sees all rows.
+    ``derive`` may add costly columns, also to ``columns``; it runs once a row, after the groups are known."""
+    starts, widths = _ranges(docs, id_col)
+    known, item = F.col(id_col).cast("long"), lambda values, i: F.get(F.array(*map(F.lit, values)), i)
+    quantile = F.size(F.filter(F.array(*map(F.lit, starts)), lambda start: start <= known)) - 1
+    own = docs.withColumn("_quantile", quantile)
+    at = F.floor((known - item(starts, F.col("_quantile"))) / item(widths, F.col("_quantile")))
+    group = F.coalesce(F.col("_quantile") * QUANTILE_GROUPS + at, F.lit(0)).cast("long")
+    own = own.withColumn("_group", group).drop("_quantile").withColumn("_guest", F.lit(0))
+    first = F.min_by(F.struct(F.col(id_col).alias("_first")), F.coalesce(F.col(id_col), F.lit(starts[0] - 1)))
+    everywhere = Window.orderBy("_group")  # at most QUANTILES * QUANTILE_GROUPS rows
     last = F.max("_group").over(everywhere.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     heads = own.groupBy("_group").agg(first.alias("_f")).select(
         F.col("_f._first").alias("_first"), F.coalesce(F.lag("_group").over(everywhere), last).alias("_group"))
