@@ -136,9 +136,9 @@ def judge(docs: DataFrame, host_col: str = "source", text_col: str = "text",
     """
     host = F.col(host_col).alias(host_col)
     rates = host_rates(measure(docs.select(host, F.col(text_col).alias("_t")), "_t"), host_col)
-    rates = rates.select("_host", "host_rate")
+    rates = rates.select("_host", "host_rate", F.col("n_docs").alias("_docs"))
     out = measure(docs.drop("host_rate", "kept"), text_col)
-    out = with_facts(out, host_col, rates, "_host")
+    out = with_facts(out, host_col, rates, "_host", count_col="_docs").drop("_docs")
     strictness = F.least(F.coalesce(F.try_divide("host_rate", F.lit(max_host_rate)), F.lit(1.0)), F.lit(1.0))
     rejected = F.col("base_failed") | (F.col("suspect") & _above_limits(strictness))
     return out.withColumn("kept", ~rejected)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import bisect
 import hashlib
 import itertools
 import math
@@ -28,6 +29,7 @@ from meterline.llm import (
     toxicity,
     web_archive,
 )
+from meterline.llm.storage import stored
 from meterline.session import new_run_dir
 
 
@@ -184,14 +186,27 @@ def test_word_encoder_equals_the_tokenizer():
 
 
 def test_spliced_chunks_count_as_the_whole_text():
-    tokenizer = token_counts.load_tokenizer(tokenizer_path("byte_bpe_50k.json"))
+    path = tokenizer_path("byte_bpe_50k.json")
+    tokenizer = token_counts.load_tokenizer(path)
+    whole = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
     rng = random.Random(3)
-    parts = ["the ", "word's ", "  ", "\n\n", "é", "日本", "x" * 90, "12345", " .!? ", "<|endoftext|>", " ", "and more "]
-    for i in range(60):
+    parts = ["the ", "word's ", "  ", "\n\n", "é", "日本", "x" * 90, "12345", " .!? ", "<|endoftext|>", "\u2003", "and more ", "'", "s", "。", "\x1c"]
+    for i in range(200):
         text = "".join(rng.choice(parts[:2] + parts if i % 2 else parts) for _ in range(rng.randint(50, 400)))
-        assert token_counts.count_tokens(tokenizer, text, 200, 40) == len(tokenizer.encode(text, add_special_tokens=False))
-    endless = "ab" * 2000
-    assert token_counts.count_tokens(tokenizer, endless, 300, 20) == len(tokenizer.encode(endless, add_special_tokens=False))
+        assert token_counts.TokenCounter(path, 200, 40).count(text) == whole(text)
+    for endless in ("ab" * 2000, "日本語" * 2000, " " * 5000, ("x" * 900 + " ") * 9, "word " + "é" * 3000 + " word" * 300):
+        assert token_counts.TokenCounter(path, 300, 20).count(endless) == whole(endless)
+
+
+@pytest.mark.parametrize("sentence", ["日本語の文章", "日本語の文章、"])
+def test_text_without_spaces_takes_linear_time(sentence):
+    counter = token_counts.TokenCounter(tokenizer_path("byte_bpe_50k.json"))
+    encoded = []  # characters that were encoded, which unlike seconds don't depend on the machine
+    encode = counter._encode
+    counter._encode = lambda text: encoded.append(len(text)) or encode(text)
+    text = sentence * (1_000_000 // len(sentence))
+    assert counter.count(text) == len(encode(text))
+    assert sum(encoded) < 1.3 * len(text)
 
 
 def test_token_counts_of_odd_rows(odd_docs, odd_rows, no_docs):
@@ -260,6 +275,14 @@ def test_next_rows_and_likeness(spark, odd_docs, no_docs):
     after = {r.doc_id: r.next_text for r in fingerprints.with_next(frame, "doc_id", ["text"]).collect()}
     order = sorted(ids)
     assert after == {a: f"t{b}" for a, b in zip(order, order[1:] + order[:1], strict=True)}
+    # One far outlier, and ids that cluster, leave no group with most rows.
+    many = spark.range(20_000).selectExpr("IF(id = 7, 1000000000000, id * id) AS doc_id", "string(id) AS text")
+    order = sorted(many.collect())
+    found = {r.doc_id: r.next_text for r in fingerprints.with_next(many, "doc_id", ["text"]).collect()}
+    assert found == {a.doc_id: b.text for a, b in zip(order, order[1:] + order[:1], strict=True)}
+    starts, widths = fingerprints._ranges(many, "doc_id")
+    groups = Counter((i := bisect.bisect_right(starts, r.doc_id) - 1, (r.doc_id - starts[i]) // widths[i]) for r in order)
+    assert max(groups.values()) < 600
     assert fingerprints.with_next(odd_docs, "doc_id", ["text"]).count() == odd_docs.count()
     assert fingerprints.with_next(no_docs, "doc_id", ["text"]).count() == 0
     words = [f"w{i}" for i in range(300)]
@@ -299,6 +322,20 @@ def test_components_equal_those_of_all_pairs(odd_docs, odd_rows, no_docs):
     assert kept.where("doc_id in (65, 66, 68, 70)").count() == 0 and kept.where("doc_id = 8").count() == 1
 
 
+def test_pages_of_one_template_are_not_paired(spark):
+    # Made-up pages that share 17 of their 20 shingles, which is too little for a link.
+    shared = " ".join(f"menu{i}" for i in range(21))
+    pages = spark.range(4000).selectExpr("id AS doc_id", f"concat(id, 'a ', id, 'b ', id, 'c {shared}') AS text")
+    texts = [r.text.encode() for r in pages.take(3)]
+    keys, doc = near_duplicates.shingles(texts)
+    assert np.bincount(doc).tolist() == [20] * 3 and len(set(keys.tolist())) == 17 + 9
+    sets = stored(pages.select(F.col("doc_id").alias("id"), near_duplicates._shingle_sets("text").alias("shingles")).withColumn(
+        "n", F.size("shingles").cast("long")), "test-sets")
+    meets = near_duplicates._first_shingles(sets, 80).withColumn("component", F.col("id"))
+    assert meets.count() >= 4000 and near_duplicates._apart(meets, 80).count() == 0
+    assert near_duplicates.link_components(sets, 80).count() == 0
+
+
 # Web archive
 
 
@@ -319,6 +356,21 @@ def test_archive_round_trip(spark):
     assert spark.read.parquet(f"{path}/payloads").count() == 3
 
 
+def test_archive_of_one_common_page_repeated_rows_and_no_pages(spark):
+    path = new_run_dir(spark, "test-archive")
+    pages = spark.range(3000).selectExpr("IF(id < 10, 5, id) AS page_id", "'http://a' AS url", "IF(id % 3 = 0, 'not found', string(id)) AS html")
+    web_archive.write_archive(pages, path)
+    rows = web_archive.read_archive(spark, path)
+    assert same_counts(rows.selectExpr("page_id", "string(payload)"), pages.select("page_id", "html"))
+    assert rows.where("record_type = 'revisit' and refers_to = 5").count() == 999 - 3
+    web_archive.write_archive(pages.limit(0), f"{path}-empty")
+    assert web_archive.read_archive(spark, f"{path}-empty").count() == 0
+
+
+def same_counts(a, b):
+    return Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
+
+
 def test_archived_pages_digest_whole_records(spark, data_root):
     folder, path = os.path.join(data_root, "sf0.001"), new_run_dir(spark, "test-archive")
     web_archive.write_archive(spark.read.parquet(f"{folder}/pages.parquet"), path)
