@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import language_id, mixing, near_duplicates, packing, quality_rules
-from meterline.llm.storage import stored
+from meterline.sources.sinks import stored
 from meterline.sources.tables import table_path
 
 #: A document whose main language has a smaller share of its words is a jumble.

@@ -70,6 +70,27 @@ def driver_shift_hours(trips: DataFrame, gap_minutes: int = 60) -> DataFrame:
         earnings_per_minute(F.sum("money"), F.sum("secs")).alias("per_minute"))
 
 
+def trips_as_shifts(trips: DataFrame) -> DataFrame:
+    """Every trip with both times, in order, as a shift of its own; unknown amounts are 0."""
+    return trips.where("dropoff_datetime >= pickup_datetime").select(
+        "hack_license", F.col("pickup_datetime").alias("shift_start"), F.col("dropoff_datetime").alias("shift_end"),
+        F.lit(1).cast("long").alias("n_trips"), F.coalesce("total_amount", F.lit(0)).cast("decimal(22,2)").alias("total_amount"))
+
+
+def merge_shifts(shifts: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Shifts of one driver that overlap or lie at most ``gap_minutes`` apart made one. The order
+    in which shifts are merged does not matter, nor in how many steps."""
+    gap = gap_minutes * 60 * MICROS
+    joined = [F.min("shift_start").alias("shift_start"), F.max("shift_end").alias("shift_end"),
+              F.sum("n_trips").alias("n_trips"), F.sum("total_amount").cast("decimal(22,2)").alias("total_amount")]
+    blocks = shifts.groupBy("hack_license", F.floor(epoch_micros(F.col("shift_start")) / gap).alias("block")).agg(*joined)
+    in_order = Window.partitionBy("hack_license").orderBy("shift_start")
+    busy_until = F.max(epoch_micros(F.col("shift_end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(epoch_micros(F.col("shift_start")) - busy_until > gap, F.lit(True))
+    numbered = blocks.withColumn("opens", opens.cast("int")).withColumn("shift", F.sum("opens").over(in_order))
+    return numbered.groupBy("hack_license", "shift").agg(*joined).drop("shift")
+
+
 def next_fare_waits(trips: DataFrame, max_wait_minutes: int = 60, precision: int = 2) -> DataFrame:
     """Per area and hour of drop-off: drop-offs, those followed by another fare of the same
     taxi and driver within ``max_wait_minutes``, and the median wait in seconds."""

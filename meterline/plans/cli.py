@@ -11,9 +11,11 @@
     python -m meterline.plans.cli reach-leaderboard RELAY_LINES OUT
     python -m meterline.plans.cli keyword-boards POST_FEED OUT
     python -m meterline.plans.cli repair-positions TRIP_LINES OUT
+    python -m meterline.plans.cli shift-log TRIP_LINES OUT
+    python -m meterline.plans.cli find-phrases CORPUS OUT PHRASE...
 
 Inputs are Parquet tables or plain text files (``.csv``, ``.txt``, optionally ``.bz2``).
-The three streaming jobs on posts and relay lines end with their input; with ``--seconds`` they
+The streaming jobs on posts, relay lines and shifts end with their input; with ``--seconds`` they
 keep running for so long and take in what arrives.
 Submit with ``spark-submit -m`` style packaging or run directly with a local master.
 """
@@ -22,9 +24,10 @@ from __future__ import annotations
 
 import argparse
 
+from meterline.operators.pages import find_phrases
 from meterline.plans import jobs
 from meterline.session import build_session
-from meterline.streaming import posts, reach
+from meterline.streaming import posts, reach, shifts
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -43,12 +46,16 @@ def main(argv: list[str] | None = None) -> None:
         ("reach-leaderboard", ["relay_lines", "out"]),
         ("keyword-boards", ["post_feed", "out"]),
         ("repair-positions", ["trip_lines", "out"]),
+        ("shift-log", ["trip_lines", "out"]),
+        ("find-phrases", ["corpus", "out"]),
     ]:
         p = sub.add_parser(name)
         for arg in args:
             p.add_argument(arg)
-        if name in ("capture-posts", "reach-leaderboard", "keyword-boards"):
+        if name in ("capture-posts", "reach-leaderboard", "keyword-boards", "shift-log"):
             p.add_argument("--seconds", type=float, help="keep running for so long; without it, stop at the end of input")
+        if name == "find-phrases":
+            p.add_argument("phrases", nargs="+")
     ns = parser.parse_args(argv)
     spark = build_session(master=ns.master)
     if ns.job == "hourly-gps-errors":
@@ -79,6 +86,10 @@ def main(argv: list[str] | None = None) -> None:
             reach.ReachStream(reach.keyword_records(feed), ns.out, boards=20, show=20).finish()
     elif ns.job == "repair-positions":
         jobs.repair_positions(spark, ns.trip_lines, ns.out).show()
+    elif ns.job == "shift-log":
+        shifts.run_shift_log(shifts.line_stream(spark, ns.trip_lines), ns.out, ns.seconds).show()
+    elif ns.job == "find-phrases":
+        find_phrases(jobs.index_phrases(spark, ns.corpus, ns.out), ns.phrases).show(truncate=False)
     elif ns.job == "reach-leaderboard":
         if ns.seconds:
             reach.run_live(reach.relay_stream(spark, ns.relay_lines), ns.out, ns.seconds)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from meterline.functions.numbers import decimal_text
-from meterline.operators import fleet, geo, pages, positions, text, trip_lines
+from meterline.operators import fleet, geo, pages, positions, retention, text, trip_lines
 from meterline.sources.sinks import write_lines, write_table, write_tsv
 from meterline.sources.tables import read_corpus_lines, read_poi_places, read_trip_lines
 
@@ -144,6 +144,28 @@ def page_keywords(spark: SparkSession, corpus_path: str, out_dir: str, k: int =
     return spark.read.parquet(f"{out_dir}/keywords")
 
 
+def index_phrases(spark: SparkSession, corpus_path: str, out_dir: str) -> DataFrame:
+    """Index the words of all pages with their places in ``index/``, for ``pages.find_phrases``.
+
+    The index is sorted by word, so a search reads only the files with its words; a common word
+    has many files."""
+    index = pages.page_word_index(read_corpus_lines(spark, corpus_path))
+    order = ["word", "text", "pos"]
+    write_table(index.repartitionByRange(*order).sortWithinPartitions(*order), f"{out_dir}/index")
+    return spark.read.parquet(f"{out_dir}/index")
+
+
+def add_driver_days(trips: DataFrame, out_dir: str) -> None:
+    """Add the daily driver summaries of new trips to ``days/``. Earlier trips are not needed, and trips
+    added again change nothing."""
+    retention.daily_drivers(trips).write.mode("append").parquet(f"{out_dir}/days")
+
+
+def driver_retention(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Estimated drivers active in both of two weeks, from the summaries in ``days/``."""
+    return retention.weekly_retention(spark.read.parquet(f"{out_dir}/days"))
+
+
 def repair_positions(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """Trip positions from raw lines, gaps filled from the same taxi's neighbouring trips, written to
     ``positions/``."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import cleaning, fleet, journeys
+from meterline.operators import taxi_fleets as fleets
 from meterline.session import new_run_dir
 from meterline.sources.sinks import write_lines
 from meterline.sources.tables import read_taxi_trips, table_path
@@ -124,3 +125,8 @@ def trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per taxi, trips faster than 100 mph by metered time and distance, and their share."""
     return fleet.speed_outliers(_trips(spark, data_dir), 100.0)
 
+
+
+def taxi_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every taxi with the fleet that it shares regular drivers with."""
+    return fleets.taxi_fleets(_trips(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators import geo, nearest
+from meterline.operators import drilldown, geo, nearest
 from meterline.session import new_run_dir
 from meterline.sources.sinks import write_lines, write_table
 from meterline.sources.tables import read_poi_places, read_taxi_trips, table_path
@@ -142,3 +142,8 @@ def nearest_poi_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest place of every drop-off cell that has none itself."""
     cells = nearest.cells_without_poi(_trips(spark, data_dir), _index(spark, data_dir))
     return nearest.nearest_places(cells, read_poi_places(spark, table_path(data_dir, "poi_places")))
+
+
+def dropoff_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-offs and taxis at every level of place and time."""
+    return drilldown.dropoff_drilldown(_trips(spark, data_dir))

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.operators.pages import find_phrases
 from meterline.plans import jobs
 from meterline.session import new_run_dir
-from meterline.sources.tables import table_path
+from meterline.sources.tables import read_taxi_trips, table_path
+
+#: Phrases that the corpus job looks for.
+PHRASES = ["during the", "time and", "the car", "protein and", "the the"]
 
 
 def hourly_gps_error_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +67,18 @@ def page_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.page_keywords(spark, table_path(data_dir, "corpus_lines"), new_run_dir(spark, "page-keywords"))
 
 
+def phrase_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each page of the corpus holds each of five phrases, from an index of all its words."""
+    return find_phrases(jobs.index_phrases(spark, table_path(data_dir, "corpus_lines"), new_run_dir(spark, "phrases")), PHRASES)
+
+
+def driver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated drivers of each week who drive in each later week, from daily summaries."""
+    out_dir = new_run_dir(spark, "driver-days")
+    jobs.add_driver_days(read_taxi_trips(spark, table_path(data_dir, "taxi_trips")), out_dir)
+    return jobs.driver_retention(spark, out_dir)
+
+
 def trip_file_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of every file of raw trip lines, loaded into a typed trip table."""
     return jobs.load_trip_files(spark, table_path(data_dir, "trip_lines"), new_run_dir(spark, "trip-load"))

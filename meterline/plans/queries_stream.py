@@ -11,6 +11,7 @@ from meterline.session import new_run_dir
 from meterline.sources.tables import table_path
 from meterline.streaming import posts as post_streams
 from meterline.streaming import reach as reach_streams
+from meterline.streaming import shifts
 
 
 def post_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +72,9 @@ def keyword_leaderboard_live_job(spark: SparkSession, data_dir: str) -> DataFram
 def trending_hashtags_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 hashtags of most posts in each window, over the posts captured from the stream."""
     return trending_hashtags(stream_extract_posts(spark, data_dir))
+
+
+def shift_log_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of driver shifts once all raw trip lines are in."""
+    lines = shifts.line_stream(spark, table_path(data_dir, "trip_lines"))
+    return shifts.run_shift_log(lines, new_run_dir(spark, "shift-log"))

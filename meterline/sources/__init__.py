@@ -1,4 +1,4 @@
-"""Declared schemas, readers and writers. I/O stays here; operators never read or write."""
+"""Declared schemas, readers and writers. I/O stays here; operators write nothing but intermediate tables."""
 
 from meterline.sources.tables import (
     CORPUS_LINES_SCHEMA,

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -47,3 +48,18 @@ class BatchTable:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(f"{schema}, run bigint").option("basePath", self.path).parquet(*paths).drop("run")
+
+
+def run_batches(stream: DataFrame, add: Callable[[DataFrame, int], None], checkpoint: str,
+                timeout_s: float | None = None, processing_time: str = "20 seconds") -> None:
+    """Hand a stream's micro-batches to ``add``. Without ``timeout_s`` this ends with the available
+    input. Running it again resumes it."""
+    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    if timeout_s is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return
+    query = writer.trigger(processingTime=processing_time).start()
+    try:
+        query.awaitTermination(timeout_s)
+    finally:
+        query.stop()

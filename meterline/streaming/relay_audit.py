@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.relay_audit import EVENT_SCHEMA, POST, RECORD, as_events, findings, matched
-from meterline.streaming.batches import BatchTable
+from meterline.streaming.batches import BatchTable, run_batches
 
 TOLERANCE = dt.timedelta(seconds=60)
 
@@ -49,13 +49,5 @@ def run_audit(records: DataFrame, posts: DataFrame, out_dir: str, timeout_s: flo
     Without ``timeout_s`` this ends with the available input. Running it again resumes it."""
     audit = RelayAudit(records.sparkSession, out_dir)
     events = as_events(records, RECORD, "seq").unionByName(as_events(posts, POST, "msg_id"))
-    writer = events.writeStream.foreachBatch(audit.add).option("checkpointLocation", f"{out_dir}/_checkpoints/events")
-    if timeout_s is None:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        query = writer.trigger(processingTime=processing_time).start()
-        try:
-            query.awaitTermination(timeout_s)
-        finally:
-            query.stop()
+    run_batches(events, audit.add, f"{out_dir}/_checkpoints/events", timeout_s, processing_time)
     return audit.findings()
