@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.journeys import merge_shifts, trips_as_shifts
-from meterline.operators.trip_lines import parse_null_policy
+from meterline.operators.trip_lines import load_lines
 from meterline.sources.tables import TRIP_LINES_SCHEMA, stream_source_path
 from meterline.streaming.batches import BatchTable, run_batches
 
@@ -37,7 +37,7 @@ class ShiftLog:
         self.changes = BatchTable(spark, f"{out_dir}/changes", SHIFT_SCHEMA)
 
     def add(self, lines: DataFrame, batch: int) -> None:
-        trips = trips_as_shifts(parse_null_policy(lines))
+        trips = trips_as_shifts(load_lines(lines).where("status <> 'skipped'"))
         self.arrived.write(merge_shifts(trips, self.gap_minutes), batch)
         new = self.arrived.read(only=batch).drop("batch")
         first, last = new.agg(F.min("shift_start"), F.max("shift_end")).first()
@@ -47,12 +47,19 @@ class ShiftLog:
         gap = dt.timedelta(minutes=self.gap_minutes)
         near = (F.col("shift_end") >= F.lit(first - gap)) & (F.col("shift_start") <= F.lit(last + gap))
         earlier = self.changes.read().where((F.col("batch") != batch) & near)
-        old = _newest(earlier.join(new.select("hack_license").distinct(), "hack_license", "left_semi"))
+        old = _newest(earlier.join(new, "hack_license", "left_semi"))
         merged = merge_shifts(new.unionByName(old), self.gap_minutes)
-        # A shift that took in a trip has more trips than before.
-        changed = merged.join(old, [*KEYS, "n_trips"], "left_anti")
-        gone = old.join(merged, KEYS, "left_anti").withColumn("n_trips", F.lit(0).cast("long"))
-        self.changes.write(changed.unionByName(gone).sort("shift_start"), batch)
+        # Old and merged shifts meet by driver and start: those without a merged one are gone, and
+        # those that took in a trip have more trips than before.
+        found = F.struct("shift_end", "n_trips", "total_amount")
+        both = merged.select(*KEYS, found.alias("now")).unionByName(
+            old.select(*KEYS, found.alias("before")), allowMissingColumns=True)
+        changed = both.groupBy(*KEYS).agg(F.max("now").alias("now"), F.max("before").alias("before")).where(
+            "before is null or now is null or now.n_trips <> before.n_trips")
+        self.changes.write(changed.select(
+            *KEYS, F.coalesce("now.shift_end", "before.shift_end").alias("shift_end"),
+            F.coalesce("now.n_trips", F.lit(0)).alias("n_trips"),
+            F.coalesce("now.total_amount", F.lit(0)).cast("decimal(22,2)").alias("total_amount")).sort("shift_start"), batch)
 
     def shifts(self) -> DataFrame:
         """``hack_license, shift_start, shift_end, n_trips, total_amount`` of every shift so far."""
