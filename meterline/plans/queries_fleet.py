@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators import cleaning, fleet, journeys
+from meterline.operators import cleaning, fleet, journeys, shared_rides
 from meterline.operators import taxi_fleets as fleets
 from meterline.session import new_run_dir
 from meterline.sources.sinks import write_lines
@@ -126,6 +126,10 @@ def trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.speed_outliers(_trips(spark, data_dir), 100.0)
 
 
+def shareable_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that could have shared a taxi with another one, by pickup area and hour."""
+    return shared_rides.shareable_rides(_trips(spark, data_dir))
+
 
 def taxi_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every taxi with the fleet that it shares regular drivers with."""
