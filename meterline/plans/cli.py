@@ -12,6 +12,7 @@
     python -m meterline.plans.cli keyword-boards POST_FEED OUT
     python -m meterline.plans.cli repair-positions TRIP_LINES OUT
     python -m meterline.plans.cli shift-log TRIP_LINES OUT
+    python -m meterline.plans.cli related-pages CORPUS OUT
     python -m meterline.plans.cli find-phrases CORPUS OUT PHRASE...
 
 Inputs are Parquet tables or plain text files (``.csv``, ``.txt``, optionally ``.bz2``).
@@ -47,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
         ("keyword-boards", ["post_feed", "out"]),
         ("repair-positions", ["trip_lines", "out"]),
         ("shift-log", ["trip_lines", "out"]),
+        ("related-pages", ["corpus", "out"]),
         ("find-phrases", ["corpus", "out"]),
     ]:
         p = sub.add_parser(name)
@@ -88,6 +90,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.repair_positions(spark, ns.trip_lines, ns.out).show()
     elif ns.job == "shift-log":
         shifts.run_shift_log(shifts.line_stream(spark, ns.trip_lines), ns.out, ns.seconds).show()
+    elif ns.job == "related-pages":
+        jobs.find_related_pages(spark, ns.corpus, ns.out).show()
     elif ns.job == "find-phrases":
         find_phrases(jobs.index_phrases(spark, ns.corpus, ns.out), ns.phrases).show(truncate=False)
     elif ns.job == "reach-leaderboard":

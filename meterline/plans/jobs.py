@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from meterline.functions.numbers import decimal_text
-from meterline.operators import fleet, geo, pages, positions, retention, text, trip_lines
+from meterline.operators import fleet, geo, pages, positions, related_pages, retention, text, trip_lines
 from meterline.sources.sinks import write_lines, write_table, write_tsv
 from meterline.sources.tables import read_corpus_lines, read_poi_places, read_trip_lines
 
@@ -144,6 +144,22 @@ def page_keywords(spark: SparkSession, corpus_path: str, out_dir: str, k: int =
     return spark.read.parquet(f"{out_dir}/keywords")
 
 
+def find_related_pages(spark: SparkSession, corpus_path: str, out_dir: str, k: int = 5, n_words: int = 5000) -> DataFrame:
+    """For each page the ``k`` others most alike in their use of the ``n_words`` most frequent words, written to
+    ``related/``. What the search needs more than once is kept beside it."""
+    def saved(rows: DataFrame, name: str) -> DataFrame:
+        write_table(rows, f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    lines = read_corpus_lines(spark, corpus_path)
+    counts = saved(pages.page_word_counts(lines), "counts")
+    vocab = saved(text.vocabulary(text.word_counts(lines), n_words), "vocabulary")
+    weights = saved(related_pages.page_weights(counts, vocab), "weights")
+    vectors = saved(related_pages.page_vectors(weights), "vectors")
+    bounds = saved(related_pages.score_bounds(weights, vectors, k), "bounds")
+    return saved(related_pages.related_pages(weights, vectors, bounds, k), "related")
+
+
 def index_phrases(spark: SparkSession, corpus_path: str, out_dir: str) -> DataFrame:
     """Index the words of all pages with their places in ``index/``, for ``pages.find_phrases``.
 

@@ -67,6 +67,11 @@ def page_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.page_keywords(spark, table_path(data_dir, "corpus_lines"), new_run_dir(spark, "page-keywords"))
 
 
+def related_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five pages most alike to each page of the corpus, as further reading."""
+    return jobs.find_related_pages(spark, table_path(data_dir, "corpus_lines"), new_run_dir(spark, "related-pages"))
+
+
 def phrase_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each page of the corpus holds each of five phrases, from an index of all its words."""
     return find_phrases(jobs.index_phrases(spark, table_path(data_dir, "corpus_lines"), new_run_dir(spark, "phrases")), PHRASES)
