@@ -1,97 +1,129 @@
-"""The pages most alike in their use of words, found without comparing all pages with all.
-
-A page is a vector of word weights of length 1, and the likeness of two pages is their product.
-Every page is first compared with the few pages that use its strongest words most. The last of the
-best of these sets a bound that any better page must reach. Words are then gone through from the
-rarest to the most common: where two pages share a word and none before it, their likeness is at
-most the product of what is left of both from this word on. So only pairs for which that reaches
-the bound are compared in full, and common words, which weigh little, hardly ever bring one.
+"""The pages most alike in their use of words.
+
+A page is a vector of word weights of length 1, and the likeness of two pages is their product. Pages
+with equal words share one profile, so copies are compared once. Profiles with the same strongest word
+are put into blocks of some hundred. Each is first compared with its own block, and the last of the best
+found there sets a bound that any better one must reach. Of two profiles that share a word and none
+rarer, the likeness is at most the product of what is left of both from this word on. So a profile is
+compared only with the further blocks where some profile can reach the bound.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from meterline.operators.joins import with_facts
 from meterline.operators.ranking import top_k_per_group
 
-#: Scores are rounded to six decimals, and pages with equal rounded scores compete by name.
-_HALF_STEP = 6e-7
+BLOCK_PROFILES = 512
+#: Scores are rounded to six decimals, and those equal then are ranked by page.
+_DECIMALS, _HALF_STEP = 6, 6e-7
 
 
-def page_weights(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``page_id, place, weight, rest``: the weights ``n * ln(pages / pages with the word)`` of each page's
-    words in the vocabulary, scaled to length 1, from :func:`~meterline.operators.pages.page_word_counts`.
+def page_words(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``page_id, profile, words``: each page's words in the vocabulary, from the rarest on, with their weight
+    ``n * ln(pages / pages with the word)``, from :func:`~meterline.operators.pages.page_word_counts`.
 
-    ``place`` numbers the words from the rarest on, and ``rest`` is the length of the page's vector from
-    this word on. Words on every page weigh nothing and are left out, and so are pages without other words."""
+    ``profile`` is equal for pages with equal words. Words on every page weigh nothing and are left out, and
+    so are pages without other words."""
     known = counts.join(F.broadcast(vocabulary.select("word")), "word")  # as many rows as the vocabulary has
     total = counts.agg(F.count_distinct("page_id").alias("_total"))
     spread = known.groupBy("word").agg(F.count(F.lit(1)).alias("_pages")).join(F.broadcast(total)).where("_pages < _total")
     # One row per word of the vocabulary, so neither the window nor the broadcast grows with the corpus.
-    words = spread.select("word", F.row_number().over(Window.orderBy("_pages", "word")).alias("place"),
-                          F.log(F.col("_total") / F.col("_pages")).alias("_rarity"))
-    weights = known.join(F.broadcast(words), "word").select("page_id", "place", (F.col("n") * F.col("_rarity")).alias("weight"))
-    page = Window.partitionBy("page_id")
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(page))
-    scaled = weights.withColumn("weight", F.col("weight") / length)
-    return scaled.withColumn("rest", F.sqrt(F.sum(F.col("weight") ** 2).over(page.orderBy(F.desc("place")))))
-
-
-@F.arrow_udf(T.DoubleType())
-def _product(places: pa.Array, weights: pa.Array, other_places: pa.Array, other_weights: pa.Array) -> pa.Array:
-    """Products of pairs of vectors, whose places ascend."""
-    def keys(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-        return rows, (rows << 32) + lists.flatten().to_numpy()
-
-    rows, mine = keys(places)
-    _, theirs = keys(other_places)
-    at = np.minimum(np.searchsorted(theirs, mine), len(theirs) - 1)
-    both = theirs[at] == mine
-    products = weights.flatten().to_numpy()[both] * other_weights.flatten().to_numpy()[at[both]]
-    return pa.array(np.bincount(rows[both], products, minlength=len(places)).astype(float))
-
-
-def page_vectors(weights: DataFrame) -> DataFrame:
-    """One row per page with its ``places`` and ``weights``, at most as many as the vocabulary has words."""
-    packed = weights.groupBy("page_id").agg(F.array_sort(F.collect_list(F.struct("place", "weight"))).alias("_v"))
-    return packed.select("page_id", F.col("_v.place").alias("places"), F.col("_v.weight").alias("weights"))
-
-
-def _scored(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``page_id, related_page_id, score`` of distinct pairs; scores that round to 0 are left out."""
-    other = vectors.toDF("related_page_id", "other_places", "other_weights")
-    score = F.round(_product("places", "weights", "other_places", "other_weights"), 6)
-    return pairs.join(vectors, "page_id").join(other, "related_page_id").select("page_id", "related_page_id", score.alias("score")).where("score > 0")
-
-
-def _best(scored: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(scored, k, ["page_id"], [F.desc("score"), F.asc("related_page_id")])
-
-
-def score_bounds(weights: DataFrame, vectors: DataFrame, k: int, strongest: int = 10) -> DataFrame:
-    """``page_id, bound``: a score that at least ``k`` other pages reach; 0 where fewer were found.
-
-    A page is compared with the ``2 * k`` pages that give each of its ``strongest`` words most weight."""
-    leaders = top_k_per_group(weights, 2 * k, ["place"], [F.desc("weight"), F.asc("page_id")]).select(
-        "place", F.col("page_id").alias("related_page_id"))
-    own = top_k_per_group(weights, strongest, ["page_id"], [F.desc("weight"), F.asc("place")])
-    # 2 * k rows per word of the vocabulary.
-    pairs = own.join(F.broadcast(leaders), "place").where("page_id <> related_page_id").select("page_id", "related_page_id").distinct()
-    found = _best(_scored(pairs, vectors), k).where(F.col("rank") == k).select("page_id", F.col("score").alias("bound"))
-    return vectors.select("page_id").join(found, "page_id", "left").select("page_id", F.coalesce("bound", F.lit(0.0)).alias("bound"))
+    rarity = spread.select("word", F.row_number().over(Window.orderBy("_pages", "word")).alias("place"),
+                           F.log(F.col("_total") / F.col("_pages")).alias("_rarity"))
+    word = F.struct("place", (F.col("n") * F.col("_rarity")).alias("weight"))
+    pages = known.join(F.broadcast(rarity), "word").groupBy("page_id").agg(F.array_sort(F.collect_list(word)).alias("words"))
+    return pages.select("page_id", F.sha2(F.col("words").cast("string"), 256).alias("profile"), "words")
+
+
+def page_profiles(pages: DataFrame, block_profiles: int = BLOCK_PROFILES) -> DataFrame:
+    """``profile, first_page, n_pages, vector, block`` of each profile among :func:`page_words`.
+
+    Profiles are lined up by their strongest word and cut into blocks of about ``block_profiles``; those of
+    a common word fill many blocks."""
+    length = F.sqrt(F.aggregate("words", F.lit(0.0), lambda total, w: total + w.weight * w.weight))
+    profiles = pages.groupBy("profile").agg(F.min("page_id").alias("first_page"), F.count(F.lit(1)).alias("n_pages"),
+                                            F.any_value("words").alias("words"))
+    profiles = profiles.select("profile", "first_page", "n_pages", F.array_max(F.transform(
+        "words", lambda w: F.struct(w.weight, w.place.alias("place")))).place.alias("_strongest"),
+        length.alias("_length"), "words")
+    sizes = profiles.groupBy("_strongest").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_strongest")) - F.col("_n")
+    lined_up = profiles.join(F.broadcast(sizes.withColumn("_before", before)), "_strongest")  # a row per word
+    place = F.col("_before") + F.pmod(F.xxhash64("profile"), F.col("_n"))
+    vector = F.transform("words", lambda w: F.struct(w.place.alias("place"), (w.weight / F.col("_length")).alias("weight")))
+    return lined_up.select("profile", "first_page", "n_pages", vector.alias("vector"), F.floor(place / block_profiles).alias("block"))
+
+
+def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    lists = vectors.combine_chunks()
+    words = lists.flatten()
+    out = np.zeros((len(lists), width))
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    out[rows, words.field("place").to_numpy()] = words.field("weight").to_numpy()
+    return out
+
+
+def _best_of_block(k: int, width: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The ``k`` best matches in one block for each profile that asks; ties by first page."""
+    def compare(asking: pa.Table, block: pa.Table) -> pa.Table:
+        block = block.sort_by("first_page")
+        scores = np.round(_matrix(asking["vector"], width) @ _matrix(block["vector"], width).T, _DECIMALS)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        rows, found = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+        rows, found = (i[scores[rows, found] > 0] for i in (rows, found))
+        return pa.table({"profile": asking["profile"].take(pa.array(rows)), "other": block["profile"].take(pa.array(found)),
+                         "first_page": block["first_page"].take(pa.array(found)), "score": scores[rows, found]})
+
+    return compare
+
+
+def _compare(asking: DataFrame, profiles: DataFrame, k: int, n_words: int) -> DataFrame:
+    """Matches of each ``profile`` of block ``block`` in block ``other_block``. A task holds two blocks at a time."""
+    mine = asking.join(profiles.select("profile", "vector"), "profile")
+    asked = asking.select(F.col("block").alias("from_block"), F.col("other_block").alias("in_block")).distinct()
+    others = asked.join(profiles.select(F.col("block").alias("in_block"), "profile", "first_page", "vector"), "in_block")
+    return mine.groupBy("block", "other_block").cogroup(others.groupBy("from_block", "in_block")).applyInArrow(
+        _best_of_block(k, n_words + 1), "profile string, other string, first_page string, score double")
+
+
+def matches_in_block(profiles: DataFrame, k: int, n_words: int) -> DataFrame:
+    """``profile, other, first_page, score``: the ``k + 1`` best matches of each profile in its own block,
+    itself included. ``n_words`` is the size of the vocabulary."""
+    return _compare(profiles.select("profile", "block", F.col("block").alias("other_block")), profiles, k + 1, n_words)
+
+
+def matches_beyond(profiles: DataFrame, near: DataFrame, k: int, n_words: int) -> DataFrame:
+    """Matches in all other blocks that may hold better ones than ``near``, from :func:`matches_in_block`."""
+    bounds = near.groupBy("profile").agg(F.when(F.count(F.lit(1)) > k, F.min("score")).otherwise(0.0).alias("bound"))
+    words = profiles.select("profile", "block", F.inline("vector"))
+    from_here = Window.partitionBy("profile").orderBy(F.desc("place"))
+    words = words.select("profile", "block", "place", F.sqrt(F.sum(F.col("weight") ** 2).over(from_here)).alias("rest"))
+    blocks = words.groupBy("place", F.col("block").alias("other_block")).agg(F.max("rest").alias("most"))
+    least = F.greatest("bound", F.lit(1e-6)) - _HALF_STEP
+    asking = words.join(bounds, "profile").withColumn("least", least).where("rest >= least").join(blocks, "place").where(
+        "block <> other_block AND rest * most >= least").select("profile", "block", "other_block").distinct()
+    return _compare(asking, profiles, k + 1, n_words)
 
 
-def related_pages(weights: DataFrame, vectors: DataFrame, bounds: DataFrame, k: int = 5) -> DataFrame:
+def related_pages(pages: DataFrame, profiles: DataFrame, matches: DataFrame, k: int = 5) -> DataFrame:
     """``page_id, rank, related_page_id, score``: the ``k`` other pages with the highest rounded score, ties
-    by id, from the three tables above."""
-    least = F.greatest("bound", F.lit(1e-6)) - _HALF_STEP
-    asking = weights.join(bounds, "page_id").select("page_id", "place", "rest", least.alias("least")).where("rest >= least")
-    others = weights.select("place", F.col("page_id").alias("related_page_id"), F.col("rest").alias("other_rest"))
-    pairs = asking.join(others, "place").where("page_id <> related_page_id AND rest * other_rest >= least")
-    best = _best(_scored(pairs.select("page_id", "related_page_id").distinct(), vectors), k)
-    return best.select("page_id", "rank", "related_page_id", "score")
+    by id, from the matches in all blocks. Scores that round to 0 are left out."""
+    best = top_k_per_group(matches, k + 1, ["profile"], [F.desc("score"), F.asc("first_page")])
+    # A profile's first k + 1 pages are all that can count, one of them being the page itself.
+    members = top_k_per_group(pages.select(F.col("profile").alias("other"), "page_id"), k + 1, ["other"], [F.asc("page_id")])
+    found = best.select("profile", "other", "score").join(members.select("other", "page_id"), "other")
+    entry = F.struct((-F.col("score")).alias("score"), "page_id")
+    lists = found.groupBy("profile").agg(F.slice(F.array_sort(F.collect_list(entry)), 1, k + 1).alias("_found"))
+    lists = lists.join(profiles.select("profile", "n_pages"), "profile").withColumnRenamed("profile", "_profile")
+    listed = with_facts(pages.select("page_id", "profile"), "profile", lists, "_profile", count_col="n_pages")
+    others = F.slice(F.filter("_found", lambda f: f.page_id != F.col("page_id")), 1, k)
+    rows = listed.select("page_id", F.posexplode(others).alias("_i", "_other"))
+    return rows.select("page_id", (F.col("_i") + 1).alias("rank"), F.col("_other.page_id").alias("related_page_id"),
+                       (-F.col("_other.score")).alias("score"))

@@ -154,10 +154,11 @@ def find_related_pages(spark: SparkSession, corpus_path: str, out_dir: str, k: i
     lines = read_corpus_lines(spark, corpus_path)
     counts = saved(pages.page_word_counts(lines), "counts")
     vocab = saved(text.vocabulary(text.word_counts(lines), n_words), "vocabulary")
-    weights = saved(related_pages.page_weights(counts, vocab), "weights")
-    vectors = saved(related_pages.page_vectors(weights), "vectors")
-    bounds = saved(related_pages.score_bounds(weights, vectors, k), "bounds")
-    return saved(related_pages.related_pages(weights, vectors, bounds, k), "related")
+    words = saved(related_pages.page_words(counts, vocab), "words")
+    profiles = saved(related_pages.page_profiles(words), "profiles")
+    near = saved(related_pages.matches_in_block(profiles, k, n_words), "near")
+    beyond = saved(related_pages.matches_beyond(profiles, near, k, n_words), "beyond")
+    return saved(related_pages.related_pages(words, profiles, near.union(beyond), k), "related")
 
 
 def index_phrases(spark: SparkSession, corpus_path: str, out_dir: str) -> DataFrame:

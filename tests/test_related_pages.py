@@ -10,13 +10,18 @@ import pytest
 from meterline.operators import related_pages
 
 
-def related(spark, counts, vocabulary, k):
+def related(spark, scratch, counts, vocabulary, k):
+    def saved(rows, name):
+        rows.write.parquet(f"{scratch}/{name}-{len(counts)}")
+        return spark.read.parquet(f"{scratch}/{name}-{len(counts)}")
+
     rows = spark.createDataFrame([(p, w, n) for p, words in counts.items() for w, n in (words or {None: 1}).items()],
                                  "page_id string, word string, n long")
-    weights = related_pages.page_weights(rows, spark.createDataFrame([(w,) for w in vocabulary], "word string"))
-    vectors = related_pages.page_vectors(weights)
-    bounds = related_pages.score_bounds(weights, vectors, k, strongest=2)
-    found = related_pages.related_pages(weights, vectors, bounds, k).collect()
+    pages = saved(related_pages.page_words(rows, spark.createDataFrame([(w,) for w in vocabulary], "word string")), "pages")
+    profiles = saved(related_pages.page_profiles(pages, block_profiles=20), "profiles")
+    near = saved(related_pages.matches_in_block(profiles, k, len(vocabulary)), "near")
+    beyond = related_pages.matches_beyond(profiles, near, k, len(vocabulary))
+    found = related_pages.related_pages(pages, profiles, near.union(beyond), k).collect()
     return {(r.page_id, r.rank): (r.related_page_id, r.score) for r in found}
 
 
@@ -34,7 +39,7 @@ def compared(counts, vocabulary, k):
 
 
 @pytest.mark.parametrize("seed,n_pages,n_words", [(1, 150, 400), (2, 80, 12)])
-def test_equals_a_comparison_of_all_pairs(spark, seed, n_pages, n_words):
+def test_equals_a_comparison_of_all_pairs(spark, scratch, seed, n_pages, n_words):
     rng = random.Random(seed)
     words = [f"W{i}" for i in range(n_words)]
     some = lambda: {rng.choice(words[:1 + int(n_words * rng.random() ** 3)]): rng.randrange(1, 6) for _ in range(rng.randrange(0, 25))}
@@ -42,13 +47,13 @@ def test_equals_a_comparison_of_all_pairs(spark, seed, n_pages, n_words):
     for i in range(12):  # equal pages, more than fit into the result
         counts[f"copy {i}"] = {"W1": 2, "W3": 1, "W5": 4}
     vocabulary = set(words[:int(n_words * 0.9)])
-    found, expected = related(spark, counts, vocabulary, 4), compared(counts, vocabulary, 4)
+    found, expected = related(spark, scratch, counts, vocabulary, 4), compared(counts, vocabulary, 4)
     assert {key: page for key, (page, _) in found.items()} == {key: page for key, (page, _) in expected.items()}
     assert all(score == pytest.approx(expected[key][1], abs=2e-6) for key, (_, score) in found.items())
 
 
-def test_pages_without_telling_words(spark):
+def test_pages_without_telling_words(spark, scratch):
     # "ALL" is on every page and weighs nothing; "RARE" is outside the vocabulary.
     counts = {"1": {"ALL": 3, "A": 1}, "2": {"ALL": 1, "A": 2}, "3": {"ALL": 5}, "4": {"ALL": 1, "B": 1, "RARE": 9}}
-    assert related(spark, counts, {"ALL", "A", "B"}, 5) == {("1", 1): ("2", 1.0), ("2", 1): ("1", 1.0)}
-    assert related(spark, {"1": {}, "2": {}}, {"A"}, 5) == {}
+    assert related(spark, scratch, counts, {"ALL", "A", "B"}, 5) == {("1", 1): ("2", 1.0), ("2", 1): ("1", 1.0)}
+    assert related(spark, scratch, {"1": {}, "2": {}}, {"A"}, 5) == {}
