@@ -1,28 +1,33 @@
 """The pages most alike in their use of words.
 
 A page is a vector of word weights of length 1, and the likeness of two pages is their product. Pages
-with equal words share one profile, so copies are compared once. Profiles with the same strongest word
-are put into blocks of some hundred. Each is first compared with its own block, and the last of the best
-found there sets a bound that any better one must reach. Of two profiles that share a word and none
-rarer, the likeness is at most the product of what is left of both from this word on. So a profile is
-compared only with the further blocks where some profile can reach the bound.
+with equal words share one profile, so copies are compared once. Profiles are dealt into blocks, and each
+is first compared with its own block: the last of the best found there sets a bound that any better match
+must reach. Then every two blocks meet once, for the profiles of both. Each vector is sent once to
+every other block, and the number of blocks stays the same until they are full, so what is sent grows with
+the number of pages, though the comparing grows with its square.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.operators.joins import with_facts
 from meterline.operators.ranking import top_k_per_group
 
-BLOCK_PROFILES = 512
+BLOCKS = 24
+#: More blocks are made when these would hold more profiles. A task holds two blocks.
+BLOCK_PROFILES = 16_384
+#: Profiles of a block that are compared at a time.
+_TILE = 1024
 #: Scores are rounded to six decimals, and those equal then are ranked by page.
-_DECIMALS, _HALF_STEP = 6, 6e-7
+_DECIMALS, _STEP = 6, 1.1e-6
 
 
 def page_words(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -39,77 +44,133 @@ def page_words(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
                            F.log(F.col("_total") / F.col("_pages")).alias("_rarity"))
     word = F.struct("place", (F.col("n") * F.col("_rarity")).alias("weight"))
     pages = known.join(F.broadcast(rarity), "word").groupBy("page_id").agg(F.array_sort(F.collect_list(word)).alias("words"))
-    return pages.select("page_id", F.sha2(F.col("words").cast("string"), 256).alias("profile"), "words")
+    return pages.select("page_id", F.unhex(F.sha2(F.col("words").cast("string"), 256)).alias("profile"), "words")
 
 
 def page_profiles(pages: DataFrame, block_profiles: int = BLOCK_PROFILES) -> DataFrame:
-    """``profile, first_page, n_pages, vector, block`` of each profile among :func:`page_words`.
+    """``profile, first_page, n_pages, places, weights, block, n_blocks`` of each profile among :func:`page_words`.
 
-    Profiles are lined up by their strongest word and cut into blocks of about ``block_profiles``; those of
-    a common word fill many blocks."""
-    length = F.sqrt(F.aggregate("words", F.lit(0.0), lambda total, w: total + w.weight * w.weight))
+    There are ``BLOCKS`` blocks, or as many more as it takes to hold about ``block_profiles`` each."""
     profiles = pages.groupBy("profile").agg(F.min("page_id").alias("first_page"), F.count(F.lit(1)).alias("n_pages"),
                                             F.any_value("words").alias("words"))
-    profiles = profiles.select("profile", "first_page", "n_pages", F.array_max(F.transform(
-        "words", lambda w: F.struct(w.weight, w.place.alias("place")))).place.alias("_strongest"),
-        length.alias("_length"), "words")
-    sizes = profiles.groupBy("_strongest").agg(F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(Window.orderBy("_strongest")) - F.col("_n")
-    lined_up = profiles.join(F.broadcast(sizes.withColumn("_before", before)), "_strongest")  # a row per word
-    place = F.col("_before") + F.pmod(F.xxhash64("profile"), F.col("_n"))
-    vector = F.transform("words", lambda w: F.struct(w.place.alias("place"), (w.weight / F.col("_length")).alias("weight")))
-    return lined_up.select("profile", "first_page", "n_pages", vector.alias("vector"), F.floor(place / block_profiles).alias("block"))
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    lists = vectors.combine_chunks()
-    words = lists.flatten()
-    out = np.zeros((len(lists), width))
-    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    out[rows, words.field("place").to_numpy()] = words.field("weight").to_numpy()
-    return out
-
-
-def _best_of_block(k: int, width: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The ``k`` best matches in one block for each profile that asks; ties by first page."""
-    def compare(asking: pa.Table, block: pa.Table) -> pa.Table:
-        block = block.sort_by("first_page")
-        scores = np.round(_matrix(asking["vector"], width) @ _matrix(block["vector"], width).T, _DECIMALS)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        rows, found = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-        rows, found = (i[scores[rows, found] > 0] for i in (rows, found))
-        return pa.table({"profile": asking["profile"].take(pa.array(rows)), "other": block["profile"].take(pa.array(found)),
-                         "first_page": block["first_page"].take(pa.array(found)), "score": scores[rows, found]})
-
-    return compare
-
-
-def _compare(asking: DataFrame, profiles: DataFrame, k: int, n_words: int) -> DataFrame:
-    """Matches of each ``profile`` of block ``block`` in block ``other_block``. A task holds two blocks at a time."""
-    mine = asking.join(profiles.select("profile", "vector"), "profile")
-    asked = asking.select(F.col("block").alias("from_block"), F.col("other_block").alias("in_block")).distinct()
-    others = asked.join(profiles.select(F.col("block").alias("in_block"), "profile", "first_page", "vector"), "in_block")
-    return mine.groupBy("block", "other_block").cogroup(others.groupBy("from_block", "in_block")).applyInArrow(
-        _best_of_block(k, n_words + 1), "profile string, other string, first_page string, score double")
+    length = F.sqrt(F.aggregate("words", F.lit(0.0), lambda total, w: total + w.weight * w.weight))
+    n_blocks = F.greatest(F.lit(BLOCKS), F.ceil(F.count_distinct("profile") / block_profiles)).cast("int")
+    # The number of blocks is a single row.
+    return profiles.withColumn("_length", length).join(F.broadcast(pages.agg(n_blocks.alias("n_blocks")))).select(
+        "profile", "first_page", "n_pages", F.col("words.place").alias("places"),
+        F.transform("words.weight", lambda w: w / F.col("_length")).alias("weights"),
+        F.pmod(F.xxhash64("profile"), "n_blocks").cast("int").alias("block"), "n_blocks")
+
+
+class _Vectors:
+    """The vectors of a block in the order of their first pages, kept sparse."""
+
+    def __init__(self, block: pa.Table, width: int):
+        self.rows, self.width = block.sort_by("first_page"), width
+        places, weights = (self.rows[name].combine_chunks() for name in ("places", "weights"))
+        self.starts = np.append(0, np.cumsum(places.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64))
+        self.places, self.weights = places.flatten().to_numpy(), weights.flatten().to_numpy()
+
+    def tiles(self) -> list[slice]:
+        n = self.rows.num_rows
+        return [slice(i, min(i + _TILE, n)) for i in range(0, n, _TILE)]
+
+    def matrix(self, tile: slice, kind: type) -> np.ndarray:
+        out = np.zeros((tile.stop - tile.start, self.width), kind)
+        words = slice(self.starts[tile.start], self.starts[tile.stop])
+        rows = np.repeat(np.arange(len(out)), np.diff(self.starts[tile.start:tile.stop + 1]))
+        out[rows, self.places[words]] = self.weights[words]
+        return out
+
+    def products(self, rows: np.ndarray, matrix: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The vector of each of ``rows`` times the row of ``matrix`` beside it in ``others``."""
+        out = np.empty(len(rows))
+        for at in range(0, len(rows), _TILE):
+            some = slice(at, at + _TILE)
+            starts = self.starts[rows[some]]
+            sizes = self.starts[rows[some] + 1] - starts
+            pair = np.repeat(np.arange(len(sizes)), sizes)
+            words = np.arange(len(pair)) + (starts - np.cumsum(sizes) + sizes)[pair]
+            out[some] = np.bincount(pair, self.weights[words] * matrix[others[some][pair], self.places[words]], len(sizes))
+        return out
+
+
+def _pairs(a: _Vectors, b: _Vectors, bound: Callable[[np.ndarray, slice, slice], np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows of ``a``, rows of ``b`` and their rounded scores wherever these may reach the bound, tile by tile.
+
+    Single precision finds the pairs, less what its rounding can amount to, and double precision scores them."""
+    exact = 1 - (a.width + 2) * 2.0**-23
+    for rows in a.tiles():
+        matrix = a.matrix(rows, np.float64)
+        single = matrix.astype(np.float32)
+        for columns in b.tiles():
+            rough = single @ b.matrix(columns, np.float32).T
+            least = np.maximum(bound(rough, rows, columns) - _STEP, 3e-7) * exact
+            i, j = np.nonzero(rough >= least.astype(np.float32))
+            yield i + rows.start, j + columns.start, np.round(b.products(j + columns.start, matrix, i), _DECIMALS)
+
+
+class _Best:
+    """The ``k`` best matches of each row so far; ties by first page."""
+
+    def __init__(self, k: int):
+        self.k, self.found = k, (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+
+    def add(self, rows: np.ndarray, others: np.ndarray, scores: np.ndarray) -> None:
+        rows, others, scores = map(np.concatenate, zip(self.found, (rows, others, scores), strict=True))
+        order = np.lexsort((others, -scores, rows))
+        order = order[scores[order] > 0]
+        ranked = rows[order]
+        order = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < self.k]
+        self.found = rows[order], others[order], scores[order]
+
+    def table(self, mine: pa.Table, others: pa.Table) -> pa.Table:
+        rows, found = (pa.array(i) for i in self.found[:2])
+        return pa.table({"profile": mine["profile"].take(rows), "other": others["profile"].take(found),
+                         "first_page": others["first_page"].take(found), "score": self.found[2]})
+
+
+_MATCH = "profile binary, other binary, first_page string, score double"
 
 
 def matches_in_block(profiles: DataFrame, k: int, n_words: int) -> DataFrame:
     """``profile, other, first_page, score``: the ``k + 1`` best matches of each profile in its own block,
     itself included. ``n_words`` is the size of the vocabulary."""
-    return _compare(profiles.select("profile", "block", F.col("block").alias("other_block")), profiles, k + 1, n_words)
+    def compare(block: pa.Table) -> pa.Table:
+        vectors, best = _Vectors(block, n_words + 1), _Best(k + 1)
+        bounds = np.zeros((block.num_rows, 1), np.float32)
+
+        def bound(rough: np.ndarray, rows: slice, columns: slice) -> np.ndarray:
+            if rough.shape[1] > k:
+                last = rough.shape[1] - k - 1
+                bounds[rows] = np.maximum(bounds[rows], np.partition(rough, last, axis=1)[:, last:last + 1])
+            return bounds[rows]
+
+        for pairs in _pairs(vectors, vectors, bound):
+            best.add(*pairs)
+        return best.table(vectors.rows, vectors.rows)
+
+    return profiles.select("block", "profile", "first_page", "places", "weights").groupBy("block").applyInArrow(compare, _MATCH)
 
 
 def matches_beyond(profiles: DataFrame, near: DataFrame, k: int, n_words: int) -> DataFrame:
-    """Matches in all other blocks that may hold better ones than ``near``, from :func:`matches_in_block`."""
+    """Matches in all other blocks that may be better than the last of ``near``, from :func:`matches_in_block`."""
     bounds = near.groupBy("profile").agg(F.when(F.count(F.lit(1)) > k, F.min("score")).otherwise(0.0).alias("bound"))
-    words = profiles.select("profile", "block", F.inline("vector"))
-    from_here = Window.partitionBy("profile").orderBy(F.desc("place"))
-    words = words.select("profile", "block", "place", F.sqrt(F.sum(F.col("weight") ** 2).over(from_here)).alias("rest"))
-    blocks = words.groupBy("place", F.col("block").alias("other_block")).agg(F.max("rest").alias("most"))
-    least = F.greatest("bound", F.lit(1e-6)) - _HALF_STEP
-    asking = words.join(bounds, "profile").withColumn("least", least).where("rest >= least").join(blocks, "place").where(
-        "block <> other_block AND rest * most >= least").select("profile", "block", "other_block").distinct()
-    return _compare(asking, profiles, k + 1, n_words)
+    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("_other")
+    sent = profiles.join(bounds, "profile").select("block", "profile", "first_page", "places", "weights", "bound", other).where(
+        "block <> _other").withColumns({"_low": F.least("block", "_other"), "_high": F.greatest("block", "_other")}).drop("_other")
+
+    def compare(key: tuple[pa.Scalar, ...], both: pa.Table) -> pa.Table:
+        low, high = (_Vectors(both.filter(pa.compute.equal(both["block"], block)), n_words + 1) for block in key)
+        of_low, of_high = (v.rows["bound"].to_numpy() for v in (low, high))
+        best_of_low, best_of_high = _Best(k + 1), _Best(k + 1)
+        for i, j, scores in _pairs(low, high, lambda _, rows, columns: np.minimum(of_low[rows, None], of_high[columns])):
+            for best, mine, others, bound in ((best_of_low, i, j, of_low), (best_of_high, j, i, of_high)):
+                good = scores >= bound[mine]
+                best.add(mine[good], others[good], scores[good])
+        return pa.concat_tables([best_of_low.table(low.rows, high.rows), best_of_high.table(high.rows, low.rows)])
+
+    return sent.groupBy("_low", "_high").applyInArrow(compare, _MATCH)
 
 
 def related_pages(pages: DataFrame, profiles: DataFrame, matches: DataFrame, k: int = 5) -> DataFrame:

@@ -57,3 +57,10 @@ def test_pages_without_telling_words(spark, scratch):
     counts = {"1": {"ALL": 3, "A": 1}, "2": {"ALL": 1, "A": 2}, "3": {"ALL": 5}, "4": {"ALL": 1, "B": 1, "RARE": 9}}
     assert related(spark, scratch, counts, {"ALL", "A", "B"}, 5) == {("1", 1): ("2", 1.0), ("2", 1): ("1", 1.0)}
     assert related(spark, scratch, {"1": {}, "2": {}}, {"A"}, 5) == {}
+
+
+def test_more_pages_do_not_make_more_blocks(spark):
+    # Each page is sent to every block.
+    pages = spark.range(20_000).selectExpr("CAST(id AS string) AS page_id", "CAST(CAST(id AS string) AS binary) AS profile",
+                                           "array(named_struct('place', CAST(id % 50 AS int), 'weight', 1.0D)) AS words")
+    assert related_pages.page_profiles(pages).select("block").distinct().count() == related_pages.BLOCKS
