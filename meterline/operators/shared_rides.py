@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.numbers import round_half_up
-from meterline.functions.times import epoch_micros
+from meterline.functions.times import epoch_micros, from_epoch_micros
 from meterline.operators.cleaning import COORDINATES, is_located
 from meterline.operators.geo import grid_label
 from meterline.operators.nearest import EARTH_METRES, distance_metres
 
 _RIDE = ["medallion", "start", *COORDINATES]
 _CELLS_PER_BAND = 10_000_000
+#: Width of the slots in which partners are looked for, in times and distances that count. Wide slots need
+#: few copies of each trip, and the first partner found in one ends the search there.
+_SLOT_REACHES = 4
 
 
 def _degrees(metres: float) -> float:
@@ -56,6 +59,16 @@ def _cells_near(end: str, size: float, reach: float) -> Column:
     return F.flatten(F.transform(F.sequence(F.floor((lat - reach) / size), F.floor((lat + reach) / size)), in_band))
 
 
+def with_slots_near(rides: DataFrame, apart: int, max_metres: float) -> DataFrame:
+    """A row for each wide slot, ``_time, _from, _to``, that can hold a partner of a ride at most ``apart``
+    microseconds and ``max_metres`` away."""
+    large, reach = _degrees(_SLOT_REACHES * max_metres), _degrees(1.001 * max_metres)
+    time = lambda start: F.floor(start / (_SLOT_REACHES * apart))
+    rides = rides.withColumn("_time", F.explode(F.sequence(time(F.col("start") - apart), time(F.col("start") + apart))))
+    rides = rides.withColumn("_from", F.explode(_cells_near("pickup", large, reach)))
+    return rides.withColumn("_to", F.explode(_cells_near("dropoff", large, reach)))
+
+
 def shareable_rides(trips: DataFrame, max_minutes: int = 5, max_metres: float = 500, precision: int = 2) -> DataFrame:
     """``grid_cell, hour, n_trips, n_shareable`` by pickup area and hour of the day.
 
@@ -66,8 +79,7 @@ def shareable_rides(trips: DataFrame, max_minutes: int = 5, max_metres: float =
     located = trips.where(is_located("pickup") & is_located("dropoff") & F.col("pickup_datetime").isNotNull())
     for end in ("pickup", "dropoff"):
         located = located.where(F.col(f"{end}_latitude").between(-90, 90) & F.col(f"{end}_longitude").between(-180, 180))
-    rides = located.groupBy("medallion", epoch_micros(F.col("pickup_datetime")).alias("start"), *COORDINATES).agg(
-        F.hour(F.first("pickup_datetime")).alias("hour"), F.count(F.lit(1)).alias("n"))
+    rides = located.groupBy("medallion", epoch_micros(F.col("pickup_datetime")).alias("start"), *COORDINATES).agg(F.count(F.lit(1)).alias("n"))
 
     apart = max_minutes * 60_000_000
     # The diagonal of such a cell is 0.99 times the distance that counts.
@@ -76,24 +88,26 @@ def shareable_rides(trips: DataFrame, max_minutes: int = 5, max_metres: float =
     single = placed.groupBy(*slot).agg(F.min("medallion").alias("medallion"), F.max("medallion").alias("_last"))
     alone = placed.join(single.where("medallion = _last").drop("_last"), [*slot, "medallion"]).drop(*slot)
 
-    large, reach = _degrees(2 * max_metres), _degrees(1.001 * max_metres)
-    time = lambda start: F.floor(start / (2 * apart))
-    looking = alone.withColumn("_time", F.explode(F.sequence(time(F.col("start") - apart), time(F.col("start") + apart))))
-    looking = looking.withColumn("_from", F.explode(_cells_near("pickup", large, reach)))
-    looking = looking.withColumn("_to", F.explode(_cells_near("dropoff", large, reach)))
-    others = rides.select(*[F.col(c).alias(f"other_{c}") for c in _RIDE], time(F.col("start")).alias("_time"),
-                          _cell("pickup", large).alias("_from"), _cell("dropoff", large).alias("_to"))
-    near = (F.col("medallion") != F.col("other_medallion")) & (F.abs(F.col("start") - F.col("other_start")) <= apart)
+    looking = with_slots_near(alone.where(F.col("medallion").isNotNull()), apart, max_metres)
+    large, reach = _degrees(_SLOT_REACHES * max_metres), _degrees(1.001 * max_metres)
+    others = rides.where(F.col("medallion").isNotNull()).select(
+        *[F.col(c).alias(f"other_{c}") for c in _RIDE], F.floor(F.col("start") / (_SLOT_REACHES * apart)).alias("_time"),
+        _cell("pickup", large).alias("_from"), _cell("dropoff", large).alias("_to"))
+    near = (F.abs(F.col("start") - F.col("other_start")) <= apart) & (F.col("medallion") != F.col("other_medallion"))
+    for end in ("pickup", "dropoff"):  # cheap to see, and most are too far
+        near = near & (F.abs(F.col(f"{end}_latitude") - F.col(f"other_{end}_latitude")) <= reach)
     for end in ("pickup", "dropoff"):
         lat, lon = ((F.col(f"{end}_{c}"), F.col(f"other_{end}_{c}")) for c in ("latitude", "longitude"))
         near = near & (distance_metres(lat, lon) <= max_metres)
-    found = looking.join(others, slot).where(near).select(*_RIDE, "hour", "n").distinct()
+    same_slot = [looking[c] == others[c] for c in slot]
+    found = looking.join(others, [*same_slot, near], "left_semi").select(*_RIDE, "n").distinct()
 
     # All trips of known taxis count as shareable, less those alone in their slot, plus those that found a partner.
     parts = [(rides, F.col("n"), F.when(F.col("medallion").isNotNull(), F.col("n")).otherwise(0)),
              (alone, F.lit(0), -F.col("n")), (found, F.lit(0), F.col("n"))]
     areas = [round_half_up(F.col(f"pickup_{c}"), precision).alias(c) for c in ("longitude", "latitude")]
-    first, *rest = (rows.select(*areas, "hour", n.cast("long").alias("n_trips"), shared.cast("long").alias("n_shareable"))
+    hour = F.hour(from_epoch_micros(F.col("start"))).alias("hour")
+    first, *rest = (rows.select(*areas, hour, n.cast("long").alias("n_trips"), shared.cast("long").alias("n_shareable"))
                     for rows, n, shared in parts)
     for rows in rest:
         first = first.union(rows)

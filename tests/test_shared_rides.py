@@ -7,7 +7,7 @@ import math
 import random
 from collections import Counter
 
-from meterline.operators.shared_rides import shareable_rides
+from meterline.operators.shared_rides import shareable_rides, with_slots_near
 
 TRIP = ("medallion string, pickup_datetime timestamp_ntz, pickup_latitude double, pickup_longitude double, "
         "dropoff_latitude double, dropoff_longitude double")
@@ -64,3 +64,10 @@ def test_a_crowd_needs_no_pairs(spark):
         "'taxi ' || id AS medallion", "timestamp_ntz'2019-10-07 08:00:00' AS pickup_datetime", "40.7 + id * 1e-9D AS pickup_latitude",
         "-73.9D AS pickup_longitude", "40.8D AS dropoff_latitude", "-73.9D AS dropoff_longitude")
     assert [tuple(r)[2:] for r in shareable_rides(crowd).collect()] == [(200_000, 200_000)]
+
+
+def test_looking_for_partners_takes_few_copies(spark):
+    rides = spark.range(5000).selectExpr("id * 7919000000 AS start", *[
+        f"{at} + rand({i}) AS {end}_{axis}" for i, (end, axis, at) in enumerate(
+            (end, axis, at) for end in ("pickup", "dropoff") for axis, at in (("latitude", 40), ("longitude", -74)))])
+    assert 5000 < with_slots_near(rides, 300_000_000, 500).count() < 10 * 5000
