@@ -1,19 +1,20 @@
 """The nearest place of every drop-off cell without one, at any distance.
 
 Positions become points on the unit sphere, so neither the poles nor the date line need care,
-and space is cut into cubes of several sizes, each four times as wide as the last. If one of
-the 27 cubes around a cell holds a place, the nearest place is less than four widths away, and
-so in the 27 cubes of the next size. Each cell looks for its smallest size with a place around
-it, and is compared with the places around it at the next.
+and space is cut into cubes of several sizes, each four times as wide as the next. Each cell starts
+with the widest cubes and goes down to the smaller ones in them that hold places. A cube is given up
+when it is farther away than some place in another. So a cell meets few cubes of each size, however
+many places there are and however far away.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.operators.cleaning import located_dropoffs
 from meterline.operators.geo import CELL_KEYS, with_grid_cell
+from meterline.sources.sinks import stored
 
 EARTH_METRES = 6_371_000
 #: Cube widths from about 97 m to four times the earth's radius, which takes in everything.
@@ -29,10 +30,6 @@ def _point(lat: str, lon: str) -> list[Column]:
     return [F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)]
 
 
-def _cube(point: list[Column], width: Column) -> list[Column]:
-    return [F.floor(c / width) for c in point]
-
-
 def distance_metres(lat: tuple[Column, Column], lon: tuple[Column, Column]) -> Column:
     """Great-circle distance of two positions in degrees."""
     half = lambda pair: F.sin(F.radians(pair[0] - pair[1]) / 2)
@@ -53,25 +50,31 @@ def nearest_places(cells: DataFrame, pois: DataFrame) -> DataFrame:
 
     Of places at the same whole number of metres the smallest name counts. Without any place
     both are null."""
-    key, level = ["_x", "_y", "_z"], F.col("_level")
-    width = F.element_at(F.array(*map(F.lit, WIDTHS)), level + 1)
-    named = lambda columns: [c.alias(k) for c, k in zip(columns, key, strict=True)]
-    places = pois.where(_on_earth("lat", "lon")).select("lat", "lon", "poi").groupBy("lat", "lon").agg(F.min("poi").alias("poi"))
-    places = places.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(len(WIDTHS) - 1))))
-    places = places.select("lat", "lon", "poi", "_level", *named(_cube(_point("lat", "lon"), width)))
-
-    around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-
-    def with_cubes_around(rows: DataFrame) -> DataFrame:
-        own = rows.select("*", *named(_cube(_point("cell_lat", "cell_lon"), width)))
-        for k in key:
-            own = own.withColumn(f"{k}_step", F.explode(around)).withColumn(k, F.col(k) + F.col(f"{k}_step")).drop(f"{k}_step")
-        return own
-
-    every = cells.select(*CELL_KEYS, F.explode(F.sequence(F.lit(0), F.lit(len(WIDTHS) - 1))).alias("_level"))
-    filled = places.select("_level", *key).distinct()
-    first = with_cubes_around(every).join(filled, ["_level", *key], "left_semi").groupBy(*CELL_KEYS).agg(F.min("_level").alias("_level"))
-    wanted = with_cubes_around(first.withColumn("_level", F.least(level + 1, F.lit(len(WIDTHS) - 1))))
+    axes = range(3)
+    cube, at, place = ([f"_{name}{i}" for i in axes] for name in ("cube", "at", "place"))
+    named = lambda columns, names: [c.alias(n) for c, n in zip(columns, names, strict=True)]
+    places = pois.where(_on_earth("lat", "lon")).groupBy("lat", "lon").agg(F.min("poi").alias("poi"))
+    places = stored(places.select("*", *named(_point("lat", "lon"), place)), "places")
+    cells = stored(cells, "nearest-cells")
+
+    # There is much to compare for few bytes, so the number of tasks must not follow from the size.
+    n_tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = cells.select(*CELL_KEYS, *named(_point("cell_lat", "cell_lon"), at)).repartition(n_tasks, *CELL_KEYS)
+    for c in cube:  # the widest cubes meet at the centre of the earth
+        near = near.withColumn(c, F.explode(F.array(F.lit(-1).cast("long"), F.lit(0).cast("long"))))
+    of_cell = Window.partitionBy(*CELL_KEYS)
+    for width in reversed(WIDTHS[:-1]):
+        inner = places.groupBy(*named([F.floor(F.col(c) / width) for c in place], [f"{c}_in" for c in cube])).agg(
+            F.min(F.struct(*place)).alias("_some")).withColumns({c: F.floor(F.col(f"{c}_in") / 4) for c in cube})
+        low = [F.col(f"{c}_in") * width - F.col(p) for c, p in zip(cube, at, strict=True)]
+        least = F.sqrt(sum(F.greatest(d, -d - width, F.lit(0.0)) ** 2 for d in low))
+        enough = F.sqrt(sum((F.col(f"_some.{q}") - F.col(p)) ** 2 for q, p in zip(place, at, strict=True)))
+        met = near.join(inner, cube).select(*CELL_KEYS, *at, *[F.col(f"{c}_in").alias(c) for c in cube],
+                                            least.alias("_least"), F.min(enough).over(of_cell).alias("_enough"))
+        # One metre more, as places at the same whole number of metres count too.
+        near = met.where(F.col("_least") <= F.col("_enough") + 1.01 / EARTH_METRES).drop("_least", "_enough")
+
     metres = F.round(distance_metres((F.col("cell_lat"), F.col("lat")), (F.col("cell_lon"), F.col("lon")))).cast("long")
-    found = wanted.join(places, ["_level", *key]).groupBy(*CELL_KEYS).agg(F.min(F.struct(metres.alias("distance_m"), "poi")).alias("_best"))
+    inside = places.select("lat", "lon", "poi", *named([F.floor(F.col(c) / WIDTHS[0]) for c in place], cube))
+    found = near.join(inside, cube).groupBy(*CELL_KEYS).agg(F.min(F.struct(metres.alias("distance_m"), "poi")).alias("_best"))
     return cells.join(found, CELL_KEYS, "left").select("grid_cell", "n_trips", "_best.poi", "_best.distance_m")

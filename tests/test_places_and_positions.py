@@ -36,6 +36,15 @@ def test_nearest_place_equals_a_comparison_with_all(spark):
     assert len(none) == len(found) and all(r.poi is None and r.distance_m is None for r in none)
 
 
+def test_many_places_far_away_need_no_pairs(spark):
+    # All pairs would be 2 * 10^9.
+    pois = spark.range(100_000).selectExpr("40 + rand(1) / 5 AS lat", "-74 + rand(2) / 5 AS lon", "'p' || id AS poi", "'' AS category")
+    cells = spark.range(20_000).selectExpr("42 + id % 200 / 1000 AS cell_lat", "-74 + floor(id / 200) / 1000 AS cell_lon",
+                                           "CAST(id AS string) AS grid_cell", "1L AS n_trips")
+    found = nearest.nearest_places(cells, pois).selectExpr("count(poi)", "min(distance_m) > 190000").first()
+    assert tuple(found) == (20_000, True)
+
+
 def test_ties_and_cells_with_places(spark):
     pois = spark.createDataFrame([(10.0, 20.0, "b", None), (10.0, 20.0, "a", None), (10.002, 20.0, "c", None)], POI)
     trips = spark.createDataFrame([("M", None, 20.0, lat) for lat in (10.0, 10.001, 10.001, 100.0)],
