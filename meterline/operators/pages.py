@@ -102,12 +102,15 @@ def find_phrases(index: DataFrame, phrases: list[str]) -> DataFrame:
 
     Phrases become words as the pages do; one without words is found nowhere. Each word found votes
     for the place where its phrase would start, and a start with the votes of all words is a match.
-    So a common word is spread over many tasks by its places."""
+    So a common word is spread over many tasks by its places, before the votes are counted: almost every
+    word votes for a start of its own, and the files of a common word would fill a task's memory."""
     asked = index.sparkSession.createDataFrame([(p,) for p in sorted(set(phrases))], "phrase string")
     words = asked.select("phrase", word_tokens(F.col("phrase")).alias("words")).select(
         "phrase", F.size("words").alias("n_words"), F.posexplode("words").alias("place", "word"))
     wanted = sorted({row.word for row in words.collect()})  # as few as the phrases have
     found = index.where(F.col("word").isin(wanted)).join(F.broadcast(words), "word")
-    starts = found.groupBy("phrase", "page_id", "text", "n_words", (F.col("pos") - F.col("place")).alias("start")).agg(
-        F.count(F.lit(1)).alias("votes"))
+    start = ["phrase", "page_id", "text", "n_words", "start"]
+    n_tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    votes = found.withColumn("start", F.col("pos") - F.col("place")).select(*start).repartition(n_tasks, *start)
+    starts = votes.groupBy(*start).agg(F.count(F.lit(1)).alias("votes"))
     return starts.where("votes = n_words").groupBy("phrase", "page_id").agg(F.count(F.lit(1)).alias("n"))

@@ -35,3 +35,9 @@ def test_index_answers_further_phrases(spark, scratch):
     index_phrases(spark, f"{scratch}/corpus", f"{scratch}/out")
     again = spark.read.parquet(f"{scratch}/out/index")
     assert [tuple(r) for r in find_phrases(again, ["two three", "two three"]).collect()] == [("two three", "7", 1)]
+
+
+def test_votes_are_spread_before_they_are_counted(spark):
+    found = find_phrases(page_word_index(corpus(spark, '<doc id="1">the the</doc>')).localCheckpoint(), ["the the"])
+    plan = found._jdf.queryExecution().executedPlan().toString()  # the last step first
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning(phrase")
