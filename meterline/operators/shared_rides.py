@@ -24,7 +24,7 @@ _RIDE = ["medallion", "start", *COORDINATES]
 _CELLS_PER_BAND = 10_000_000
 #: Width of the slots in which partners are looked for, in times and distances that count. Wide slots need
 #: few copies of each trip, and the first partner found in one ends the search there.
-_SLOT_REACHES = 4
+_SLOT_REACHES = 6
 
 
 def _degrees(metres: float) -> float:
