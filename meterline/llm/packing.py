@@ -9,18 +9,18 @@ task holds one group of tokens whatever the size of its partition.
 
 from __future__ import annotations
 
-import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.texts import as_bytes
+from meterline.llm.texts import array_slices, as_bytes
 from meterline.llm.token_counts import load_tokenizer
 
 SEQUENCE_TOKENS = 4096
@@ -28,48 +28,69 @@ GROUP_TOKENS = 512 * SEQUENCE_TOKENS
 #: Attention cost of a token pair, in units of the linear cost of a token.
 PAIR_COST = 1 / 2048
 MAX_CACHED_WORDS = 1_000_000
+#: Bytes of text encoded at once. The more there are, the more often a word repeats among them.
+ENCODED_BYTES = 16 << 20
+#: The full stops or commas after a word's last ASCII letter or digit are tokens of their own, so
+#: the word needs encoding only once with and without.
+STOPPED_WORD = r"(?s)^(?P<stem>.*[0-9A-Za-z])(?P<stop>[.,]+)$"
 
 
-def split_stop(word: bytes) -> tuple[bytes, ...]:
-    """A word and the full stops or commas after its last ASCII letter or digit. They are
-    tokens of their own there, so the word needs encoding only once with and without."""
-    stem = word.rstrip(b".,")
-    return (stem, word[len(stem):]) if len(stem) < len(word) and stem[-1:].isalnum() else (word,)
-
-
-def _id_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _id_bytes(ids: list[list[int]]) -> list[bytes]:
+    """Each list of ids as little-endian unsigned 32-bit bytes."""
+    ends = [0, *accumulate(4 * len(i) for i in ids)]
+    data = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1] // 4).tobytes()
+    return [data[start:end] for start, end in pairwise(ends)]
 
 
 class WordEncoder:
     """Encodes texts word by word and remembers the words.
 
-    Right for tokenizers that never join characters across white space and ignore case,
-    such as BPE with word ends. Ids are little-endian unsigned 32-bit bytes.
+    Right for tokenizers that never join characters across white space, ignore case and
+    give words of ASCII letters to their model as they are, such as BPE with word ends. Ids are little-endian unsigned 32-bit bytes. Arrow splits the
+    texts and puts the ids together, so Python looks up each distinct word of a call only once.
     """
 
     def __init__(self, tokenizer, limit: int = MAX_CACHED_WORDS):
         self.tokenizer, self.limit, self.known = tokenizer, limit, {}
-        self.special = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.lower() for t in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        lowered = [t.lower() for t in texts]
+        lowered = pc.ascii_lower(pa.array(texts, pa.large_string()))
         # Special strings are matched with their case, so their texts are encoded as they are.
-        plain = [not any(s in t for s in self.special) for t in lowered]
-        words = [t.split() if ok else [] for t, ok in zip(lowered, plain, strict=True)]
+        whole = np.zeros(len(texts), bool)
+        for special in self.special:
+            whole |= pc.match_substring(lowered, special).to_numpy(zero_copy_only=False)
+        words = pc.ascii_split_whitespace(pc.if_else(pa.array(whole), "", lowered))
+        coded = words.flatten().dictionary_encode()
+        ids = self._word_ids(coded.dictionary).take(coded.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
+        for i in np.flatnonzero(whole):
+            joined[i] = self._whole(texts[i])
+        return joined
+
+    def _word_ids(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The ids of each of these distinct words."""
+        stem, stop = pc.extract_regex(words, STOPPED_WORD).flatten()
+        parts = pa.concat_arrays([pc.coalesce(stem, words), pc.fill_null(stop, "")]).dictionary_encode()
+        names = parts.dictionary.cast(pa.large_binary()).to_pylist()
         if len(self.known) > self.limit:
             self.known = {}
-        split = {w: split_stop(w) for w in set(chain.from_iterable(words)).difference(self.known)}
-        new = list(set(chain.from_iterable(split.values())).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, _id_bytes(e.ids)) for w, e in zip(new, encoded, strict=True))
-        self.known.update((w, self.known[parts[0]] + self.known[parts[1]]) for w, parts in split.items() if len(parts) == 2)
-        look = self.known.__getitem__
-        return [b"".join(map(look, ws)) if ok else self._whole(t)
-                for t, ws, ok in zip(texts, words, plain, strict=True)]
+        ids = [self.known.get(name) for name in names]
+        new = [i for i, found in enumerate(ids) if found is None]
+        for i, found in zip(new, self._encode_words([names[i] for i in new]), strict=True):
+            ids[i] = self.known[names[i]] = found
+        ids = pa.array(ids, pa.large_binary()).take(parts.indices)
+        return pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], pa.scalar(b"", ids.type))
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Plain words go straight to the tokenizer's model, which takes a third of the time."""
+        tokenize = self.tokenizer.model.tokenize
+        others = [w.decode() for w in words if not w.isalpha()]
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return _id_bytes([[t.id for t in tokenize(w.decode())] if w.isalpha() else next(encoded).ids for w in words])
 
     def _whole(self, text: bytes) -> bytes:
-        return _id_bytes(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+        return _id_bytes([self.tokenizer.encode(text.decode(), add_special_tokens=False).ids])[0]
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -149,9 +170,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_i
         for batch in batches:
             id_kind = batch.schema.field(0).type
             names = batch.column(0).to_pylist()
-            texts = as_bytes(batch.column(1))
-            for at in range(0, len(texts), 256):
-                for name, encoded in zip(names[at:at + 256], encoder.encode(texts[at:at + 256]), strict=True):
+            for at, texts in array_slices(batch.column(1), ENCODED_BYTES):
+                for name, encoded in zip(names[at:at + len(texts)], encoder.encode(as_bytes(texts)), strict=True):
                     ids.append(name)
                     tokens.append(encoded + end)
                     held += len(encoded) // 4 + 1

@@ -185,6 +185,27 @@ def test_word_encoder_equals_the_tokenizer():
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_word_encoder_looks_up_a_repeated_word_once():
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+        def get(self, word):
+            self.lookups += 1
+            return super().get(word)
+
+    tokenizer = token_counts.load_tokenizer(tokenizer_path("word_bpe_49k.json"))
+    encoder = packing.WordEncoder(tokenizer)
+    encoder.known = Counted()
+    text = "One word, and another word. " * 500
+    want = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert encoder.encode([text.encode()] * 20) == [want] * 20
+    assert encoder.known.lookups < 20  # of 50,000 words
+
+
 def test_spliced_chunks_count_as_the_whole_text():
     path = tokenizer_path("byte_bpe_50k.json")
     tokenizer = token_counts.load_tokenizer(path)
