shareable_rides: send each trip to its slot once

Symptom: The query shuffled 875 MB for 0.05 GB of trips, as trips were put together five times and sent again for each later step.
Evidence: the profiler counted 14 exchanges and 3 sort-merge joins; the largest exchange held 4.1 million copies of trips, 264 MB.
Fix: A trip looks for partners in its own wide slot only, where small slots are checked too, and an anti join leaves the trips without a partner. Only possible partners are copied to slots around them, and wider slots need fewer copies.
Effect: at 1 GB of input CPU 1038 -> 639 s, shuffle 9.39 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 1.50 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 202 -> 193 MB; at 6 GB of input CPU 5008 -> 3598 s, shuffle 51.53 -> 21.57 GB, spill 0.00 -> 0.00 GB, read 14.34 -> 8.60 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 285 -> 268 MB; with hot keys, at 1 GB of input CPU 1054 -> 606 s, shuffle 8.80 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 1.50 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 202 -> 227 MB.

@@ -1,17 +1,18 @@
 """Trips that could have shared a taxi with another trip.
 
 Dense places would make too many pairs to look at, so pairs are looked for only where they
-are rare. Trips are first counted in slots so small that any two in one slot are close enough
-in time and at both ends: with a second taxi there, all trips of the slot have a partner. Only
-trips without one are then compared with the trips around them, and few slots around a trip
-can hold such trips, however many trips there are.
+are rare. Trips are sent to wide slots of time and place, each trip to its own. There they are first
+put into slots so small that any two in one are close enough in time and at both ends: with a second
+taxi there, all trips of the small slot have a partner. Only trips without one are then compared with
+the trips in and around their wide slot, and few small slots around a trip can hold such trips,
+however many trips there are.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.numbers import round_half_up
@@ -24,7 +25,7 @@ _RIDE = ["medallion", "start", *COORDINATES]
 _CELLS_PER_BAND = 10_000_000
 #: Width of the slots in which partners are looked for, in times and distances that count. Wide slots need
 #: few copies of each trip, and the first partner found in one ends the search there.
-_SLOT_REACHES = 6
+_SLOT_REACHES = 12
 
 
 def _degrees(metres: float) -> float:
@@ -45,18 +46,16 @@ def _cell(end: str, size: float) -> Column:
     return band * _CELLS_PER_BAND + F.floor((F.col(f"{end}_longitude") + 180) / 360 * n) % n
 
 
-def _cells_near(end: str, size: float, reach: float) -> Column:
-    """All cells with a point at most ``reach`` degrees of a great circle from the position."""
+def _with_cells_near(rides: DataFrame, name: str, end: str, size: float, reach: float) -> DataFrame:
+    """A row for each cell with a point at most ``reach`` degrees of a great circle from the position."""
     lat, lon = F.col(f"{end}_latitude"), F.col(f"{end}_longitude") + 180
     # Around a pole every longitude is near.
     aside = F.when(F.abs(lat) + reach < 90, F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(lat))))).otherwise(180)
-
-    def in_band(band: Column) -> Column:
-        n = _cells_around(band, size)
-        first, last = F.floor((lon - aside) / 360 * n), F.floor((lon + aside) / 360 * n)
-        return F.transform(F.sequence(first, F.least(last, first + n - 1)), lambda i: band * _CELLS_PER_BAND + F.pmod(i, n))
-
-    return F.flatten(F.transform(F.sequence(F.floor((lat - reach) / size), F.floor((lat + reach) / size)), in_band))
+    n = _cells_around(F.col("_band"), size)
+    first, last = F.floor((lon - aside) / 360 * n), F.floor((lon + aside) / 360 * n)
+    rides = rides.withColumn("_band", F.explode(F.sequence(F.floor((lat - reach) / size), F.floor((lat + reach) / size))))
+    rides = rides.withColumn("_place", F.explode(F.sequence(first, F.least(last, first + n - 1))))
+    return rides.withColumn(name, F.col("_band") * _CELLS_PER_BAND + F.pmod("_place", n)).drop("_band", "_place")
 
 
 def with_slots_near(rides: DataFrame, apart: int, max_metres: float) -> DataFrame:
@@ -65,8 +64,7 @@ def with_slots_near(rides: DataFrame, apart: int, max_metres: float) -> DataFram
     large, reach = _degrees(_SLOT_REACHES * max_metres), _degrees(1.001 * max_metres)
     time = lambda start: F.floor(start / (_SLOT_REACHES * apart))
     rides = rides.withColumn("_time", F.explode(F.sequence(time(F.col("start") - apart), time(F.col("start") + apart))))
-    rides = rides.withColumn("_from", F.explode(_cells_near("pickup", large, reach)))
-    return rides.withColumn("_to", F.explode(_cells_near("dropoff", large, reach)))
+    return _with_cells_near(_with_cells_near(rides, "_from", "pickup", large, reach), "_to", "dropoff", large, reach)
 
 
 def shareable_rides(trips: DataFrame, max_minutes: int = 5, max_metres: float = 500, precision: int = 2) -> DataFrame:
@@ -79,37 +77,34 @@ def shareable_rides(trips: DataFrame, max_minutes: int = 5, max_metres: float =
     located = trips.where(is_located("pickup") & is_located("dropoff") & F.col("pickup_datetime").isNotNull())
     for end in ("pickup", "dropoff"):
         located = located.where(F.col(f"{end}_latitude").between(-90, 90) & F.col(f"{end}_longitude").between(-180, 180))
-    rides = located.groupBy("medallion", epoch_micros(F.col("pickup_datetime")).alias("start"), *COORDINATES).agg(F.count(F.lit(1)).alias("n"))
+    trips = located.select("medallion", epoch_micros(F.col("pickup_datetime")).alias("start"), *COORDINATES)
+    rides = trips.where("medallion is not null").groupBy(*_RIDE).agg(F.count(F.lit(1)).alias("n"))
 
-    apart = max_minutes * 60_000_000
+    apart, slot = max_minutes * 60_000_000, ["_time", "_from", "_to"]
+    large, reach = _degrees(_SLOT_REACHES * max_metres), _degrees(1.001 * max_metres)
+    own = [F.floor(F.col("start") / (_SLOT_REACHES * apart)), _cell("pickup", large), _cell("dropoff", large)]
+    placed = rides.withColumns(dict(zip(slot, own, strict=True))).repartition(*slot)
     # The diagonal of such a cell is 0.99 times the distance that counts.
-    small, slot = _degrees(0.7 * max_metres), ["_time", "_from", "_to"]
-    placed = rides.withColumns({"_time": F.floor(F.col("start") / apart), "_from": _cell("pickup", small), "_to": _cell("dropoff", small)})
-    single = placed.groupBy(*slot).agg(F.min("medallion").alias("medallion"), F.max("medallion").alias("_last"))
-    alone = placed.join(single.where("medallion = _last").drop("_last"), [*slot, "medallion"]).drop(*slot)
+    small = _degrees(0.7 * max_metres)
+    close = Window.partitionBy(*slot, F.floor(F.col("start") / apart), _cell("pickup", small), _cell("dropoff", small))
+    alone = placed.withColumns({"_first": F.min("medallion").over(close), "_last": F.max("medallion").over(close)}).where("_first = _last")
 
-    looking = with_slots_near(alone.where(F.col("medallion").isNotNull()), apart, max_metres)
-    large, reach = _degrees(_SLOT_REACHES * max_metres), _degrees(1.001 * max_metres)
-    others = rides.where(F.col("medallion").isNotNull()).select(
-        *[F.col(c).alias(f"other_{c}") for c in _RIDE], F.floor(F.col("start") / (_SLOT_REACHES * apart)).alias("_time"),
-        _cell("pickup", large).alias("_from"), _cell("dropoff", large).alias("_to"))
+    others = with_slots_near(rides, apart, max_metres).select(*[F.col(c).alias(f"other_{c}") for c in _RIDE], *slot)
     near = (F.abs(F.col("start") - F.col("other_start")) <= apart) & (F.col("medallion") != F.col("other_medallion"))
     for end in ("pickup", "dropoff"):  # cheap to see, and most are too far
         near = near & (F.abs(F.col(f"{end}_latitude") - F.col(f"other_{end}_latitude")) <= reach)
     for end in ("pickup", "dropoff"):
         lat, lon = ((F.col(f"{end}_{c}"), F.col(f"other_{end}_{c}")) for c in ("latitude", "longitude"))
         near = near & (distance_metres(lat, lon) <= max_metres)
-    same_slot = [looking[c] == others[c] for c in slot]
-    found = looking.join(others, [*same_slot, near], "left_semi").select(*_RIDE, "n").distinct()
+    same_slot = [alone[c] == others[c] for c in slot]
+    unshared = alone.join(others, [*same_slot, near], "left_anti")
 
-    # All trips of known taxis count as shareable, less those alone in their slot, plus those that found a partner.
-    parts = [(rides, F.col("n"), F.when(F.col("medallion").isNotNull(), F.col("n")).otherwise(0)),
-             (alone, F.lit(0), -F.col("n")), (found, F.lit(0), F.col("n"))]
+    # All trips of known taxis count as shareable, less those without a partner.
     areas = [round_half_up(F.col(f"pickup_{c}"), precision).alias(c) for c in ("longitude", "latitude")]
     hour = F.hour(from_epoch_micros(F.col("start"))).alias("hour")
-    first, *rest = (rows.select(*areas, hour, n.cast("long").alias("n_trips"), shared.cast("long").alias("n_shareable"))
-                    for rows, n, shared in parts)
-    for rows in rest:
-        first = first.union(rows)
-    counts = first.groupBy("longitude", "latitude", "hour").agg(F.sum("n_trips").alias("n_trips"), F.sum("n_shareable").alias("n_shareable"))
+    known = F.when(F.col("medallion").isNotNull(), 1).otherwise(0)
+    parts = [rows.select(*areas, hour, n.cast("long").alias("n_trips"), shared.cast("long").alias("n_shareable"))
+             for rows, n, shared in ((trips, F.lit(1), known), (unshared, F.lit(0), -F.col("n")))]
+    counts = parts[0].union(parts[1]).groupBy("longitude", "latitude", "hour").agg(
+        F.sum("n_trips").alias("n_trips"), F.sum("n_shareable").alias("n_shareable"))
     return counts.select(grid_label(F.col("longitude"), F.col("latitude")).alias("grid_cell"), "hour", "n_trips", "n_shareable")

@@ -71,3 +71,20 @@ def test_looking_for_partners_takes_few_copies(spark):
         f"{at} + rand({i}) AS {end}_{axis}" for i, (end, axis, at) in enumerate(
             (end, axis, at) for end in ("pickup", "dropoff") for axis, at in (("latitude", 40), ("longitude", -74)))])
     assert 5000 < with_slots_near(rides, 300_000_000, 500).count() < 10 * 5000
+
+
+def test_a_trip_repeated_very_often(spark):
+    # Made up: one row very often, once with a partner and once without. Pairs of rows would be 4 * 10^10.
+    rows = spark.range(200_000).selectExpr(
+        "'A' AS medallion", "timestamp_ntz'2019-10-07 08:00:00' AS pickup_datetime", "40.7D AS pickup_latitude", "-73.9D AS pickup_longitude",
+        "40.8D AS dropoff_latitude", "-73.9D AS dropoff_longitude")
+    assert [tuple(r)[2:] for r in shareable_rides(rows).collect()] == [(200_000, 0)]
+    partner = rows.limit(1).selectExpr("'B' AS medallion", "pickup_datetime", "pickup_latitude + 0.004D AS pickup_latitude", "pickup_longitude",
+                                       "dropoff_latitude", "dropoff_longitude")
+    assert [tuple(r)[2:] for r in shareable_rides(rows.union(partner)).collect()] == [(200_001, 200_001)]
+
+
+def test_trips_are_sent_few_times(spark):
+    # Repeated rows are put together and sent to their slots, for each side of one join; then the counts are sent.
+    plan = shareable_rides(spark.createDataFrame([], TRIP))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 5 and plan.count("SortMergeJoin") <= 1
