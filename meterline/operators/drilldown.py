dropoff_drilldown: count each level of place in tasks of its own

Symptom: The query spilled to disk when memory was short: 181 MB for a million trips and 3742 MB for six million, with a 1 GB heap and six tasks at once.
Evidence: Each task counted trips per taxi for all twelve levels in one hash map, about eight groups a trip, which took up to 155 MB for an eighth of a million trips.
Fix: Each level of place is counted from its own scan of the four columns needed, so a task holds the three periods of one level only.
Effect: at 1 GB of input CPU 874 -> 658 s, shuffle 3.86 -> 3.85 GB, spill 1.69 -> 0.00 GB, read 0.29 -> 1.17 GB, longest task 66 -> 14 s, peak JVM execution memory of a task 1141 -> 436 MB; at 6 GB of input CPU 4562 -> 3465 s, shuffle 21.39 -> 22.53 GB, spill 14.38 -> 4.29 GB, read 1.69 -> 6.75 GB, longest task 116 -> 38 s, peak JVM execution memory of a task 2013 -> 671 MB; with hot keys, at 1 GB of input CPU 778 -> 633 s, shuffle 3.37 -> 3.38 GB, spill 1.46 -> 0.00 GB, read 0.29 -> 1.17 GB, longest task 57 -> 11 s, peak JVM execution memory of a task 1040 -> 436 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,26 +11,27 @@ from meterline.functions.numbers import round_half_up
 from meterline.operators.cleaning import located_dropoffs
 from meterline.operators.geo import grid_label
 
-PLACE_LEVELS = (3, 2, 1)
+PLACE_LEVELS = (3, 2, 1, 0)
 
 
 def dropoff_drilldown(trips: DataFrame) -> DataFrame:
     """Drop-offs and distinct taxis per place and period.
 
     ``place_level`` is the number of decimals of the cell, 0 for everywhere; a period is an hour,
-    a date or ``all``. Trips are counted per taxi first, in one scan for all levels. So the
-    largest groups, which hold all trips, reach their task as one row per taxi at most."""
-    lat, lon = F.col("dropoff_latitude"), F.col("dropoff_longitude")
-    cells = [F.struct(F.lit(n).alias("place_level"), round_half_up(lat, n).alias("lat"), round_half_up(lon, n).alias("lon"))
-             for n in PLACE_LEVELS]
-    nowhere = F.lit(None).cast("double")
-    cells.append(F.struct(F.lit(0).alias("place_level"), nowhere.alias("lat"), nowhere.alias("lon")))
+    a date or ``all``. Trips are counted per taxi first, so the largest groups, which hold all trips,
+    reach their task as one row per taxi at most. Hardly any two trips share a taxi, a fine cell and an hour,
+    so a task holds nearly as many counts as it makes rows; each level has tasks of its own to hold fewer."""
     time = F.col("dropoff_datetime").cast("string")
     periods = F.array(F.substring(time, 1, 13), F.substring(time, 1, 10), F.lit("all"))
-    timed = located_dropoffs(trips).where("dropoff_datetime is not null")
-    placed = timed.select("medallion", periods.alias("periods"), F.inline(F.array(*cells)))
+    timed = located_dropoffs(trips).where("dropoff_datetime is not null").withColumn("period", F.explode(periods))
     levels = ["place_level", "lat", "lon", "period"]
-    per_taxi = placed.withColumn("period", F.explode("periods")).groupBy(*levels, "medallion").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_taxi.groupBy(*levels).agg(F.sum("n").alias("n_dropoffs"), F.count(F.lit(1)).alias("n_taxis"))
+
+    def per_taxi(level: int) -> DataFrame:
+        lat, lon = (round_half_up(F.col(f"dropoff_{c}"), level) if level else F.lit(None).cast("double") for c in ("latitude", "longitude"))
+        placed = timed.select(F.lit(level).alias("place_level"), lat.alias("lat"), lon.alias("lon"), "period", "medallion")
+        return placed.groupBy(*levels, "medallion").agg(F.count(F.lit(1)).alias("n"))
+
+    counts = reduce(DataFrame.union, map(per_taxi, PLACE_LEVELS))
+    totals = counts.groupBy(*levels).agg(F.sum("n").alias("n_dropoffs"), F.count(F.lit(1)).alias("n_taxis"))
     place = F.when(F.col("place_level") == 0, "all").otherwise(grid_label(F.col("lat"), F.col("lon")))
     return totals.select("place_level", place.alias("place"), "period", "n_dropoffs", "n_taxis")

@@ -68,3 +68,15 @@ def test_cells_are_rounded_from_the_position_itself(spark):
     rows = [tuple(r) for r in dropoff_drilldown(trips).collect()]
     places = {3: "40.5_-73.945", 2: "40.5_-73.94", 1: "40.5_-73.9", 0: "all"}  # -73.945 would give -73.95
     assert sorted(rows) == sorted((n, p, t, 2, 1) for n, p in places.items() for t in ("2019-10-06 09", "2019-10-06", "all"))
+
+
+def test_levels_are_counted_apart(spark):
+    at = lambda hour: dt.datetime(2019, 10, 6, hour)
+    # A trip without a taxi counts like one of a taxi without a name; a repeated row counts again.
+    trips = spark.createDataFrame([("A", at(9), -73.94, 40.5), ("A", at(9), -73.94, 40.5), ("A", at(10), -73.94, 40.5), (None, at(9), -73.94, 40.5)],
+                                  "medallion string, dropoff_datetime timestamp_ntz, dropoff_longitude double, dropoff_latitude double")
+    found = dropoff_drilldown(trips)
+    assert {tuple(r)[2:] for r in found.collect()} == {("2019-10-06 09", 3, 2), ("2019-10-06 10", 1, 1), ("2019-10-06", 4, 2), ("all", 4, 2)}
+    # Counted together, the levels of a trip would all be held by one task. The totals are counted once more.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("partial_count(1)") == 4 + 1
