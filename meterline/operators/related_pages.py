@@ -48,17 +48,18 @@ def page_words(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def page_profiles(pages: DataFrame, block_profiles: int = BLOCK_PROFILES) -> DataFrame:
-    """``profile, first_page, n_pages, places, weights, block, n_blocks`` of each profile among :func:`page_words`.
+    """``profile, first_page, n_pages, places, weights, length, block, n_blocks`` of each profile among :func:`page_words`.
 
-    There are ``BLOCKS`` blocks, or as many more as it takes to hold about ``block_profiles`` each."""
+    There are ``BLOCKS`` blocks, or as many more as it takes to hold about ``block_profiles`` each. Weights are
+    not yet divided by the ``length``: so many pages share them, and they compress well when they are sent."""
     profiles = pages.groupBy("profile").agg(F.min("page_id").alias("first_page"), F.count(F.lit(1)).alias("n_pages"),
                                             F.any_value("words").alias("words"))
     length = F.sqrt(F.aggregate("words", F.lit(0.0), lambda total, w: total + w.weight * w.weight))
     n_blocks = F.greatest(F.lit(BLOCKS), F.ceil(F.count_distinct("profile") / block_profiles)).cast("int")
     # The number of blocks is a single row.
-    return profiles.withColumn("_length", length).join(F.broadcast(pages.agg(n_blocks.alias("n_blocks")))).select(
+    return profiles.withColumn("length", length).join(F.broadcast(pages.agg(n_blocks.alias("n_blocks")))).select(
         "profile", "first_page", "n_pages", F.col("words.place").alias("places"),
-        F.transform("words.weight", lambda w: w / F.col("_length")).alias("weights"),
+        F.col("words.weight").alias("weights"), "length",
         F.pmod(F.xxhash64("profile"), "n_blocks").cast("int").alias("block"), "n_blocks")
 
 
@@ -70,6 +71,7 @@ class _Vectors:
         places, weights = (self.rows[name].combine_chunks() for name in ("places", "weights"))
         self.starts = np.append(0, np.cumsum(places.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64))
         self.places, self.weights = places.flatten().to_numpy(), weights.flatten().to_numpy()
+        self.lengths = self.rows["length"].to_numpy()
 
     def tiles(self) -> list[slice]:
         n = self.rows.num_rows
@@ -79,7 +81,7 @@ class _Vectors:
         out = np.zeros((tile.stop - tile.start, self.width), kind)
         words = slice(self.starts[tile.start], self.starts[tile.stop])
         rows = np.repeat(np.arange(len(out)), np.diff(self.starts[tile.start:tile.stop + 1]))
-        out[rows, self.places[words]] = self.weights[words]
+        out[rows, self.places[words]] = self.weights[words] / self.lengths[tile][rows]
         return out
 
     def products(self, rows: np.ndarray, matrix: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -91,7 +93,8 @@ class _Vectors:
             sizes = self.starts[rows[some] + 1] - starts
             pair = np.repeat(np.arange(len(sizes)), sizes)
             words = np.arange(len(pair)) + (starts - np.cumsum(sizes) + sizes)[pair]
-            out[some] = np.bincount(pair, self.weights[words] * matrix[others[some][pair], self.places[words]], len(sizes))
+            weights = self.weights[words] / self.lengths[rows[some]][pair]
+            out[some] = np.bincount(pair, weights * matrix[others[some][pair], self.places[words]], len(sizes))
         return out
 
 
@@ -150,14 +153,14 @@ def matches_in_block(profiles: DataFrame, k: int, n_words: int) -> DataFrame:
             best.add(*pairs)
         return best.table(vectors.rows, vectors.rows)
 
-    return profiles.select("block", "profile", "first_page", "places", "weights").groupBy("block").applyInArrow(compare, _MATCH)
+    return profiles.select("block", "profile", "first_page", "places", "weights", "length").groupBy("block").applyInArrow(compare, _MATCH)
 
 
 def matches_beyond(profiles: DataFrame, near: DataFrame, k: int, n_words: int) -> DataFrame:
     """Matches in all other blocks that may be better than the last of ``near``, from :func:`matches_in_block`."""
     bounds = near.groupBy("profile").agg(F.when(F.count(F.lit(1)) > k, F.min("score")).otherwise(0.0).alias("bound"))
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("_other")
-    sent = profiles.join(bounds, "profile").select("block", "profile", "first_page", "places", "weights", "bound", other).where(
+    sent = profiles.join(bounds, "profile").select("block", "profile", "first_page", "places", "weights", "length", "bound", other).where(
         "block <> _other").withColumns({"_low": F.least("block", "_other"), "_high": F.greatest("block", "_other")}).drop("_other")
 
     def compare(key: tuple[pa.Scalar, ...], both: pa.Table) -> pa.Table:

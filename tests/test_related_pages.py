@@ -64,3 +64,11 @@ def test_more_pages_do_not_make_more_blocks(spark):
     pages = spark.range(20_000).selectExpr("CAST(id AS string) AS page_id", "CAST(CAST(id AS string) AS binary) AS profile",
                                            "array(named_struct('place', CAST(id % 50 AS int), 'weight', 1.0D)) AS words")
     assert related_pages.page_profiles(pages).select("block").distinct().count() == related_pages.BLOCKS
+
+
+def test_pages_of_any_length_share_weights(spark):
+    # Divided by the length of its page, nearly each weight would be a number of its own, and these are sent often.
+    pages = spark.createDataFrame([("1", b"a", [(0, 3.0), (1, 4.0)]), ("2", b"b", [(0, 3.0)])],
+                                  "page_id string, profile binary, words array<struct<place int, weight double>>")
+    found = related_pages.page_profiles(pages).select("first_page", "weights", "length").collect()
+    assert {tuple(r)[0]: tuple(r)[1:] for r in found} == {"1": ([3.0, 4.0], 5.0), "2": ([3.0], 3.0)}
